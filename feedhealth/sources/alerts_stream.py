@@ -1,0 +1,122 @@
+"""A landed alerts table read as a stream, with ``started_at`` positions as offsets.
+
+Offsets come from parquet footers (row-group statistics of ``started_at``),
+so planning a micro-batch reads no data. Each micro-batch covers the
+half-open range (previous offset - lookback, new offset]; the new offset is
+the largest ``started_at`` present, so every row at that instant is in the
+batch. One partition per overlapping row group is read in parallel tasks
+with Arrow. The lookback re-reads recent rows so late arrivals are not
+missed; the consumer drops the repeats with ``dropDuplicatesWithinWatermark``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import os
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from ..schemas import ALERT_COLUMNS, RESOURCE_DDL
+from ..session import local_path
+
+EPOCH = "0001-01-01T00:00:00+00:00"
+
+
+def _files(path: str) -> list[str]:
+    path = local_path(path)
+    if os.path.isfile(path):
+        return [path]
+    return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
+
+
+def _iso(value: dt.datetime) -> str:
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return value.astimezone(dt.timezone.utc).isoformat()
+
+
+def _parse(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)
+
+
+class RowGroupSlice(InputPartition):
+    def __init__(self, path: str, row_group: int, low: str, high: str, with_nulls: bool):
+        self.path, self.row_group = path, row_group
+        self.low, self.high, self.with_nulls = low, high, with_nulls
+
+
+def _row_group_stats(path: str):
+    import pyarrow.parquet as pq
+    meta = pq.ParquetFile(path).metadata
+    column = meta.schema.to_arrow_schema().get_field_index("started_at")
+    for i in range(meta.num_row_groups):
+        stats = meta.row_group(i).column(column).statistics
+        if stats is not None and stats.has_min_max:
+            yield i, stats.min, stats.max, stats.null_count
+        else:
+            yield i, None, None, None
+
+
+class AlertsTableStreamReader(DataSourceStreamReader):
+    def __init__(self, options):
+        self.path = options["path"]
+        self.lookback = dt.timedelta(seconds=int(options.get("lookback_seconds", "3600")))
+
+    def initialOffset(self):
+        return {"started_at": EPOCH}
+
+    def latestOffset(self, *args):
+        newest = None
+        for path in _files(self.path):
+            for _, _, high, _ in _row_group_stats(path):
+                if high is not None and (newest is None or high > newest):
+                    newest = high
+        return {"started_at": _iso(newest) if newest is not None else EPOCH}
+
+    def partitions(self, start, end):
+        first = start["started_at"] == EPOCH
+        low = _parse(start["started_at"])
+        low = low - self.lookback if not first else low
+        high = _parse(end["started_at"])
+        parts = []
+        for path in _files(self.path):
+            for i, lo, hi, nulls in _row_group_stats(path):
+                overlaps = lo is None or (_aware(hi) > low and _aware(lo) <= high)
+                if overlaps or (first and nulls):
+                    parts.append(RowGroupSlice(path, i, _iso(low), _iso(high), first))
+        return parts
+
+    def read(self, partition):
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+        table = pq.ParquetFile(partition.path).read_row_group(partition.row_group, columns=ALERT_COLUMNS)
+        ts = table.column("started_at")
+        low = _parse(partition.low)
+        high = _parse(partition.high)
+        keep = pc.and_(pc.greater(ts, low), pc.less_equal(ts, high))
+        if partition.with_nulls:
+            keep = pc.or_(pc.fill_null(keep, False), pc.is_null(ts))
+        for batch in table.filter(pc.fill_null(keep, False)).to_batches():
+            yield batch
+
+    def commit(self, end):
+        return None
+
+
+def _aware(value: dt.datetime) -> dt.datetime:
+    return value if value.tzinfo is not None else value.replace(tzinfo=dt.timezone.utc)
+
+
+class AlertsTableStream(DataSource):
+    """Data source ``alerts_table_stream``: a landed alerts table as an incremental stream."""
+
+    @classmethod
+    def name(cls):
+        return "alerts_table_stream"
+
+    def schema(self):
+        return RESOURCE_DDL["alerts"]
+
+    def streamReader(self, schema):
+        return AlertsTableStreamReader(self.options)
