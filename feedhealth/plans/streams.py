@@ -240,3 +240,51 @@ SELECT integration_point, type, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", t
   max_delay_seconds, latest_event_time AT TIME ZONE 'UTC' AS latest_event_time, lag_seconds,
   CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM telemetry"""
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_heartbeat_timeout(spark, tables_dir, root: str | None = None, source: str | None = None,
+                             max_files_per_trigger: int | None = None, timeout_seconds: int = 3600,
+                             watermark: str = "10 minutes") -> DataFrame:
+    """Silences longer than the timeout between consecutive events of each host.
+
+    The event stream runs through a stateful processor with event-time timers
+    (early warnings: an open silence when a host's timer fires, closed on its
+    next event) while the stream is landed per batch. The final result is the
+    exact pairing of consecutive distinct event times over the landed events,
+    which does not depend on arrival order.
+    """
+    from ..streaming.timeouts import SILENCE_SCHEMA, silence_gaps, silence_timers
+
+    root = root or work_path(spark, "stream_heartbeat_timeout")
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    stream = _events_stream(spark, tables_dir, source, max_files_per_trigger)
+    landed = BatchTable(f"{root}/events", stream="security_events")
+    live = BatchTable(f"{root}/live_silences", stream="security_events")
+    land = (stream.writeStream.foreachBatch(lambda df, batch_id: landed.write(df, batch_id))
+            .option("checkpointLocation", f"{root}/checkpoint_events").trigger(availableNow=True).start())
+    timers = (silence_timers(stream, timeout_seconds, watermark).writeStream
+              .foreachBatch(lambda df, batch_id: live.write(df, batch_id))
+              .option("checkpointLocation", f"{root}/checkpoint_timers").trigger(availableNow=True).start())
+    land.awaitTermination()
+    timers.awaitTermination()
+    events = landed.read(spark, schema=SECURITY_EVENTS_SCHEMA)
+    return silence_gaps(events, timeout_seconds)
+
+
+def live_silences(spark, root: str) -> DataFrame:
+    """Open and closed silences the stateful stream of :func:`stream_heartbeat_timeout` emitted."""
+    from ..streaming.timeouts import SILENCE_SCHEMA
+    return BatchTable(f"{root}/live_silences").read(spark, schema=SILENCE_SCHEMA)
+
+
+STREAM_HEARTBEAT_TIMEOUT_SQL = """
+WITH t AS (SELECT DISTINCT lower(trim(host)) AS host, "timestamp" AS ts FROM security_events
+           WHERE host IS NOT NULL AND "timestamp" IS NOT NULL),
+s AS (SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS prev FROM t)
+SELECT host, prev AT TIME ZONE 'UTC' AS silent_from, ts AT TIME ZONE 'UTC' AS silent_until,
+  date_sub('second', prev, ts) AS silent_seconds
+FROM s WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > 3600000000"""
