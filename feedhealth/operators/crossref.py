@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.time import as_of_column
 from ..schemas import ALERT_COLUMNS
-from .joins import join_null_safe
 
 
 def host_key(col: str) -> Column:
@@ -15,38 +14,54 @@ def host_key(col: str) -> Column:
     return F.lower(F.trim(F.col(col)))
 
 
+def row_key(columns) -> Column:
+    """A deterministic 128-bit identity of a whole row: two differently seeded 64-bit hashes.
+
+    Cheap to compute and to group by; a collision among even 10^12 distinct
+    rows has a probability below 10^-14.
+    """
+    cols = [F.col(c) for c in columns]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("row-key"), *cols).alias("h2"))
+
+
 def gap_events(alerts: DataFrame, events: DataFrame, as_of=None, bucket: str = "DAY") -> DataFrame:
     """Per distinct alert row: events its asset produced in [started_at, coalesce(resolved_at, as_of)).
 
-    An interval join: each gap is split into ``bucket``-sized pieces (clamped
-    to the time range the events cover), so the equi-join key is (host,
-    bucket) and a busy host's events spread over many join partitions; the
-    exact time range is then checked row by row. Alerts without matches keep
-    a row with zero counts.
+    An interval join in three equi-joins, none of them on the host alone:
+
+    1. an index of the (host, bucket) pairs that have events (``bucket`` is a
+       day by default), far smaller than the events;
+    2. each gap is matched to the index buckets of its host that it overlaps,
+       so only buckets with data are produced, however long the gap;
+    3. gap pieces join the events on (host, bucket) and the exact time range
+       is checked row by row, so a busy host's events are spread over its
+       buckets instead of meeting every alert of the host in one task.
+
+    A distinct alert row is identified by a hash of the whole row; alerts
+    without matches keep a row with zero counts.
     """
     now = as_of_column(as_of)
     gaps = (alerts.select(*ALERT_COLUMNS).distinct()
-            .withColumn("gap_end", F.coalesce(F.col("resolved_at"), now)))
+            .withColumn("gap_end", F.coalesce(F.col("resolved_at"), now))
+            .withColumn("_gap", row_key(ALERT_COLUMNS)))
     ev = (events.filter(F.col("host").isNotNull() & F.col("timestamp").isNotNull())
-          .select(host_key("host").alias("_key"), F.col("timestamp").alias("_ts"), "event_id"))
-    first = ev.agg(F.min(F.date_trunc(bucket, "_ts"))).scalar()
-    last = ev.agg(F.max(F.date_trunc(bucket, "_ts"))).scalar()
-    lo = F.greatest(F.date_trunc(bucket, "started_at"), first)
-    hi = F.least(F.date_trunc(bucket, F.col("gap_end") - F.expr("INTERVAL 1 MICROSECOND")), last)
-    step = F.expr(f"INTERVAL 1 {bucket}")
-    pieces = (gaps.filter((F.col("gap_end") > F.col("started_at")) & F.col("asset_identifier").isNotNull())
-              .select(*ALERT_COLUMNS, "gap_end", host_key("asset_identifier").alias("_key"),
-                      F.explode(F.when(lo <= hi, F.sequence(lo, hi, step))
-                                .otherwise(F.array().cast("array<timestamp>"))).alias("_bucket")))
-    ev_b = ev.withColumn("_bucket", F.date_trunc(bucket, "_ts"))
-    matched = (pieces.join(ev_b, ["_key", "_bucket"])
+          .select(host_key("host").alias("_key"), F.col("timestamp").alias("_ts"), "event_id",
+                  F.date_trunc(bucket, "timestamp").alias("_bucket")))
+    index = ev.select("_key", "_bucket").distinct()
+    spans = (gaps.filter((F.col("gap_end") > F.col("started_at")) & F.col("asset_identifier").isNotNull())
+             .select("_gap", host_key("asset_identifier").alias("_key"), "started_at", "gap_end",
+                     F.date_trunc(bucket, "started_at").alias("_lo"),
+                     F.date_trunc(bucket, F.col("gap_end") - F.expr("INTERVAL 1 MICROSECOND")).alias("_hi")))
+    pieces = (spans.join(index, (spans["_key"] == index["_key"])
+                         & (index["_bucket"] >= spans["_lo"]) & (index["_bucket"] <= spans["_hi"]))
+              .select("_gap", spans["_key"], index["_bucket"], "started_at", "gap_end"))
+    matched = (pieces.join(ev, ["_key", "_bucket"])
                .filter((F.col("_ts") >= F.col("started_at")) & (F.col("_ts") < F.col("gap_end"))))
-    counts = matched.groupBy(*ALERT_COLUMNS, "gap_end").agg(
+    counts = matched.groupBy("_gap").agg(
         F.count(F.lit(1)).alias("events_in_gap"),
         F.count_distinct("event_id").alias("distinct_event_ids"),
         F.min("_ts").alias("first_event_at"), F.max("_ts").alias("last_event_at"))
-    joined = join_null_safe(gaps, counts, [*ALERT_COLUMNS, "gap_end"], how="left")
-    return joined.select(
+    return gaps.join(counts, "_gap", "left").select(
         "id", "status", "asset_identifier", "started_at", "gap_end",
         F.coalesce("events_in_gap", F.lit(0)).alias("events_in_gap"),
         F.coalesce("distinct_event_ids", F.lit(0)).alias("distinct_event_ids"),
