@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import as_of_column, whole_units
-from .joins import join_null_safe
 from .sequence import with_previous
 
 SUBJECT = ["integration_point", "table_name"]
@@ -134,16 +133,25 @@ def _rule_rows(telemetry: DataFrame, max_null_rate: float) -> DataFrame:
 
 
 def _islands(rows: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Maximal runs of breaching rows: start at the first, resolve at the next non-breaching row."""
+    """Maximal runs of breaching rows: start at the first, resolve at the next non-breaching row.
+
+    Run starts (breach after no breach) and ends (no breach after breach)
+    alternate in time, so the row before an end, among starts and ends, is
+    its start; a run is still open when the last of them is a start. Both
+    steps are bucketed or aggregated, never one task per subject.
+    """
     keys = [*SUBJECT, "rule"]
     seq = with_previous(rows, keys, "timestamp", ["breach"], bucket_seconds=bucket_seconds)
     prev = F.coalesce(F.col("prev_breach"), F.lit(False))
-    starts = seq.filter(F.col("breach") & ~prev).select(*keys, F.col("timestamp").alias("started_at"))
-    ends = seq.filter(~F.col("breach") & prev).select(*keys, F.col("timestamp").alias("resolved_at"))
-    order = Window.partitionBy(*keys)
-    starts = starts.withColumn("_k", F.row_number().over(order.orderBy("started_at")))
-    ends = ends.withColumn("_k", F.row_number().over(order.orderBy("resolved_at")))
-    return join_null_safe(starts, ends, [*keys, "_k"], how="left").drop("_k")
+    edges = seq.filter(F.col("breach") != prev).select(*keys, "timestamp", F.col("breach").alias("is_start"))
+    paired = with_previous(edges, keys, "timestamp", ["is_start"], bucket_seconds=bucket_seconds)
+    closed = paired.filter(~F.col("is_start")).select(
+        *keys, F.col("prev_timestamp").alias("started_at"), F.col("timestamp").alias("resolved_at"))
+    last = edges.groupBy(*keys).agg(F.max(F.struct("timestamp", "is_start")).alias("_last"))
+    still_open = last.filter(F.col("_last.is_start")).select(
+        *keys, F.col("_last.timestamp").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("resolved_at"))
+    return closed.unionByName(still_open)
 
 
 def alert_lifecycle(telemetry: DataFrame, as_of=None, max_null_rate: float = DEFAULT_MAX_NULL_RATE,
