@@ -9,9 +9,11 @@ events for the result through an *emitter* and returns the result as is::
         return spark.read.parquet(...)
 
 Decorators stack and keep the function's name (the table name of the
-events). Reporting never raises: a failing observer is logged and the
-table is still returned. ``observed`` requests all four kinds at once and
-computes them from one profile, i.e. one pass over the data.
+events). Stacked observers are fused: the outermost one computes the
+events of the whole stack from one profile, so the data is read once
+however many observers there are. Reporting never raises: a failing
+observer is logged and the table is still returned. ``observed`` applies
+all four kinds at once.
 
 For a streaming DataFrame nothing can be counted when the table is
 defined: volume and freshness report a heartbeat without interval,
@@ -20,15 +22,18 @@ completeness reports an event without counts, heartbeat ignores assets.
 
 from __future__ import annotations
 
+import contextvars
 import functools
 import logging
-from typing import Callable, Protocol, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Protocol, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import report_time
-from .profile import Profile
+from .profile import EventRequest, Profile
 from .telemetry import event_fields, to_telemetry
 
 logger = logging.getLogger("feedhealth.observe")
@@ -84,15 +89,100 @@ def _streaming_event(result: DataFrame, integration_point: str, kind: str, table
     return to_telemetry(one)
 
 
-def _observer(build: Callable[[DataFrame, str], DataFrame], emitter: Emitter | None):
+@dataclass
+class _Request:
+    kind: str
+    integration_point: str
+    emitter: Emitter | None
+    asset_column: str | None = None
+    params: dict = field(default_factory=dict)
+
+
+#: Requests of the observers wrapping the call in progress, per result DataFrame.
+_pending: contextvars.ContextVar = contextvars.ContextVar("feedhealth_observe_pending", default=None)
+
+
+def _streaming_events(result: DataFrame, req: _Request, name: str) -> DataFrame:
+    if req.kind == "heartbeat":
+        return _streaming_event(result, req.integration_point, "heartbeat", name,
+                                req.params.get("interval_seconds"))
+    if req.kind == "completeness":
+        return _streaming_event(result, req.integration_point, "completeness", name)
+    return _streaming_event(result, req.integration_point, "heartbeat", name)
+
+
+def _events_for(result: DataFrame, name: str, requests: list[_Request]) -> DataFrame:
+    """Events of all requests on one result, from as few profiles as possible.
+
+    Requests share a profile per asset column; table-level requests join the
+    first asset profile (its table row is derived from the per-asset rows),
+    so stacked observers read the data once.
+    """
+    if result.isStreaming:
+        return reduce(DataFrame.unionByName, [_streaming_events(result, r, name) for r in requests])
+    assets = [r.asset_column for r in requests if r.asset_column]
+    default_asset = assets[0] if assets else None
+    expected = []
+    for r in requests:
+        for c in r.params.get("expected_columns", ()):
+            if c not in expected:
+                expected.append(c)
+    times = {r.params.get("event_time_column") for r in requests if r.params.get("event_time_column")}
+    event_time = times.pop() if len(times) == 1 else None
+    as_of = next((r.params["as_of"] for r in requests if r.params.get("as_of") is not None), None)
+    profiles: dict = {}
+    for r in requests:
+        asset = r.asset_column or default_asset
+        own_time = r.params.get("event_time_column")
+        key = (asset, own_time if own_time and own_time != event_time else event_time)
+        if key not in profiles:
+            profiles[key] = (Profile(result, r.integration_point, name, asset_column=asset,
+                                     expected_columns=expected, event_time_column=key[1], as_of=as_of), [])
+        profiles[key][1].append(EventRequest(
+            r.kind, per_asset=r.asset_column is not None, integration_point=r.integration_point,
+            interval_seconds=r.params.get("interval_seconds"), min_rows=r.params.get("min_rows"),
+            max_rows=r.params.get("max_rows"), exact=r.params.get("exact", False),
+            columns=r.params.get("expected_columns"),
+            max_delay_seconds=r.params.get("max_delay_seconds")))
+    parts = [prof.events(reqs) for prof, reqs in profiles.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _flush(result, name: str, requests: list[_Request]) -> None:
+    by_emitter: dict = {}
+    for r in requests:
+        by_emitter.setdefault(id(r.emitter), (r.emitter, []))[1].append(r)
+    for emitter, reqs in by_emitter.values():
+        try:
+            (emitter or default_emitter()).emit(_events_for(result, name, reqs))
+        except Exception:
+            logger.warning("telemetry for %s failed", name, exc_info=True)
+
+
+def _observer(request: _Request):
+    """Wrap a table function; the outermost observer of a stack reports for all of them."""
     def decorator(func):
         @functools.wraps(func)
         def wrapper(*args, **kwargs):
-            result = func(*args, **kwargs)
+            pending = _pending.get()
+            outermost = pending is None
+            token = _pending.set([]) if outermost else None
             try:
-                (emitter or default_emitter()).emit(build(result, func.__name__))
-            except Exception:
-                logger.warning("telemetry for %s failed", func.__name__, exc_info=True)
+                result = func(*args, **kwargs)
+                _pending.get().append((result, func.__name__, request))
+            finally:
+                collected = _pending.get()
+                if outermost:
+                    _pending.reset(token)
+            if outermost:
+                groups: dict = {}
+                for df, name, req in collected:
+                    groups.setdefault((id(df), name), (df, name, []))[2].append(req)
+                for df, name, reqs in groups.values():
+                    try:
+                        _flush(df, name, reqs)
+                    except Exception:
+                        logger.warning("telemetry for %s failed", name, exc_info=True)
             return result
         return wrapper
     return decorator
@@ -101,66 +191,53 @@ def _observer(build: Callable[[DataFrame, str], DataFrame], emitter: Emitter | N
 def heartbeat(*, integration_point: str, interval_seconds: int = 300,
               asset_column: str | None = None, emitter: Emitter | None = None):
     """One heartbeat for the table, or one per distinct asset (table if none)."""
-    def build(result, name):
-        if result.isStreaming:
-            return _streaming_event(result, integration_point, "heartbeat", name, interval_seconds)
-        prof = Profile(result, integration_point, name, asset_column=asset_column)
-        return prof.heartbeat(interval_seconds, per_asset=asset_column is not None)
-    return _observer(build, emitter)
+    return _observer(_Request("heartbeat", integration_point, emitter, asset_column,
+                              {"interval_seconds": interval_seconds}))
 
 
 def volume(*, integration_point: str, min_rows: int = 0, max_rows: int | None = None,
            asset_column: str | None = None, emitter: Emitter | None = None):
     """Row count with its limits, for the table or per asset (no event without assets)."""
-    def build(result, name):
-        if result.isStreaming:
-            return _streaming_event(result, integration_point, "heartbeat", name)
-        prof = Profile(result, integration_point, name, asset_column=asset_column)
-        return prof.volume(min_rows, max_rows, per_asset=asset_column is not None)
-    return _observer(build, emitter)
+    return _observer(_Request("volume", integration_point, emitter, asset_column,
+                              {"min_rows": min_rows, "max_rows": max_rows}))
 
 
 def completeness(*, integration_point: str, expected_columns: Sequence[str] | None = None,
                  asset_column: str | None = None, exact: bool = False,
                  emitter: Emitter | None = None):
     """Null counts of the expected columns and the total row count."""
-    def build(result, name):
-        if result.isStreaming:
-            return _streaming_event(result, integration_point, "completeness", name)
-        prof = Profile(result, integration_point, name, asset_column=asset_column,
-                       expected_columns=expected_columns or ())
-        return prof.completeness(per_asset=asset_column is not None, exact=exact)
-    return _observer(build, emitter)
+    return _observer(_Request("completeness", integration_point, emitter, asset_column,
+                              {"expected_columns": list(expected_columns or ()), "exact": exact}))
 
 
 def freshness(*, integration_point: str, max_delay_seconds: int = 3600,
               asset_column: str | None = None, event_time_column: str | None = None,
               as_of=None, emitter: Emitter | None = None):
     """Delay limit, newest event time and its lag, for the table or per asset."""
-    def build(result, name):
-        if result.isStreaming:
-            return _streaming_event(result, integration_point, "heartbeat", name)
-        prof = Profile(result, integration_point, name, asset_column=asset_column,
-                       event_time_column=event_time_column, as_of=as_of)
-        return prof.freshness(max_delay_seconds, per_asset=asset_column is not None)
-    return _observer(build, emitter)
+    return _observer(_Request("freshness", integration_point, emitter, asset_column,
+                              {"max_delay_seconds": max_delay_seconds,
+                               "event_time_column": event_time_column, "as_of": as_of}))
 
 
 def observed(*, integration_point: str, asset_column: str | None = None,
              interval_seconds: int = 300, min_rows: int = 0, max_rows: int | None = None,
              expected_columns: Sequence[str] = (), max_delay_seconds: int = 3600,
              event_time_column: str | None = None, as_of=None, emitter: Emitter | None = None):
-    """All four event kinds from one profile: one pass over the data, one emit."""
-    def build(result, name):
-        if result.isStreaming:
-            return _streaming_event(result, integration_point, "heartbeat", name)
-        prof = Profile(result, integration_point, name, asset_column=asset_column,
-                       expected_columns=expected_columns, event_time_column=event_time_column,
-                       as_of=as_of)
-        per = asset_column is not None
-        parts = [prof.heartbeat(interval_seconds, per), prof.volume(min_rows, max_rows, per),
-                 prof.freshness(max_delay_seconds, per)]
+    """All four event kinds, per asset when ``asset_column`` is given, in one pass."""
+    def decorator(func):
+        wrapped = func
+        kinds = [freshness(integration_point=integration_point, max_delay_seconds=max_delay_seconds,
+                           asset_column=asset_column, event_time_column=event_time_column,
+                           as_of=as_of, emitter=emitter),
+                 volume(integration_point=integration_point, min_rows=min_rows, max_rows=max_rows,
+                        asset_column=asset_column, emitter=emitter),
+                 heartbeat(integration_point=integration_point, interval_seconds=interval_seconds,
+                           asset_column=asset_column, emitter=emitter)]
         if expected_columns:
-            parts.append(prof.completeness(per))
-        return functools.reduce(lambda a, b: a.unionByName(b), parts)
-    return _observer(build, emitter)
+            kinds.insert(0, completeness(integration_point=integration_point,
+                                         expected_columns=expected_columns,
+                                         asset_column=asset_column, emitter=emitter))
+        for kind in kinds:
+            wrapped = kind(wrapped)
+        return wrapped
+    return decorator

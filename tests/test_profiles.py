@@ -120,3 +120,27 @@ def test_fused_equals_separate(spark, sf001):
     fused = {r.subject: r for r in p.profile_fused(spark, sf001).filter(F.col("scope") == "asset").collect()}
     vol = {r.table_name: r.row_count for r in p.profile_volume_asset(spark, sf001).collect()}
     assert vol == {k: v.row_count for k, v in fused.items()}
+
+
+def test_stacked_observers_read_once(spark, sf001):
+    df = p.observed_table_telemetry(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
+
+
+def test_nested_table_functions_report_separately(spark):
+    sink = observe.CollectingEmitter()
+
+    @observe.volume(integration_point="ip", emitter=sink)
+    def inner():
+        return spark.range(5)
+
+    @observe.volume(integration_point="ip", emitter=sink)
+    @observe.heartbeat(integration_point="ip", emitter=sink)
+    def outer():
+        return inner().union(spark.range(2))
+
+    outer()
+    rows = sorted((r.table_name, r.type, r.row_count) for r in sink.events().collect())
+    assert rows == [("inner", "volume", 5), ("outer", "heartbeat", None), ("outer", "volume", 7)]
