@@ -48,11 +48,14 @@ def silence_history(telemetry: DataFrame, bucket_seconds: int = 86400) -> DataFr
 
 
 def silence_current(telemetry: DataFrame, as_of=None) -> DataFrame:
-    """Subjects whose last heartbeat before as_of is older than their interval."""
+    """Subjects whose last heartbeat before as_of is older than their interval.
+
+    Built on :func:`heartbeat_times` (one row per subject and heartbeat time),
+    the same aggregation the gap history uses, so the two share one shuffle.
+    """
     now = as_of_column(as_of)
-    hb = telemetry.filter((F.col("type") == "heartbeat") & (F.col("timestamp") <= now))
-    last = hb.groupBy(*SUBJECT).agg(
-        F.max(F.struct("timestamp", "interval_seconds")).alias("_last"))
+    times = heartbeat_times(telemetry).filter(F.col("timestamp") <= now)
+    last = times.groupBy(*SUBJECT).agg(F.max(F.struct("timestamp", "interval_seconds")).alias("_last"))
     interval = F.coalesce(F.col("_last.interval_seconds"), F.lit(DEFAULT_INTERVAL)).cast("int")
     silent = whole_units("SECOND", F.col("_last.timestamp"), now)
     out = last.select(*SUBJECT, F.col("_last.timestamp").alias("last_heartbeat"),
@@ -109,26 +112,34 @@ def freshness_breaches(telemetry: DataFrame) -> DataFrame:
 
 
 def _rule_rows(telemetry: DataFrame, max_null_rate: float) -> DataFrame:
-    """(subject, rule, timestamp, breach) for every evaluated row of the run-based rules."""
-    vol = telemetry.filter((F.col("type") == "volume") & F.col("row_count").isNotNull())
-    low = vol.select(*SUBJECT, F.lit("volume_low").alias("rule"), "timestamp",
-                     F.coalesce(F.col("min_rows").isNotNull() & (F.col("row_count") < F.col("min_rows")),
-                                F.lit(False)).alias("breach"))
-    high = vol.select(*SUBJECT, F.lit("volume_high").alias("rule"), "timestamp",
-                      F.coalesce(F.col("max_rows").isNotNull() & (F.col("row_count") > F.col("max_rows")),
-                                 F.lit(False)).alias("breach"))
-    rate_breach = F.exists(F.map_values("null_counts"),
-                           lambda v: (v.cast("double") / F.col("total_rows").cast("double"))
-                           > F.lit(max_null_rate))
-    nulls = _null_rate_rows(telemetry).select(
-        *SUBJECT, F.lit("null_rate").alias("rule"), "timestamp",
-        F.coalesce(rate_breach, F.lit(False)).alias("breach"))
-    fresh_rows = telemetry.filter((F.col("type") == "freshness") & F.col("max_delay_seconds").isNotNull())
-    fresh = (fresh_rows.withColumn("_lag", _freshness_lag()).filter(F.col("_lag").isNotNull())
-             .select(*SUBJECT, F.lit("freshness").alias("rule"), "timestamp",
-                     (F.col("_lag") > F.col("max_delay_seconds")).alias("breach")))
-    rows = reduce(DataFrame.unionByName, [low, high, nulls, fresh])
-    rows = rows.filter(F.col("timestamp").isNotNull())
+    """(subject, rule, timestamp, breach) for every evaluated row of the run-based rules.
+
+    One projection of the telemetry yields the rows of all four rules (an
+    array of per-rule structs, exploded), so the table is read once.
+    """
+    kind = F.col("type")
+    rc, lo, hi = F.col("row_count"), F.col("min_rows"), F.col("max_rows")
+    is_volume = (kind == "volume") & rc.isNotNull()
+    is_nulls = (kind == "completeness") & F.col("null_counts").isNotNull() & (F.col("total_rows") > 0)
+    lag = _freshness_lag()
+    is_fresh = (kind == "freshness") & F.col("max_delay_seconds").isNotNull() & lag.isNotNull()
+    # The largest null count decides whether any column's rate is over the limit.
+    rate_breach = (F.array_max(F.map_values("null_counts")).cast("double")
+                   / F.col("total_rows").cast("double")) > F.lit(max_null_rate)
+
+    def rule(name, cond, breach):
+        return F.when(cond, F.struct(F.lit(name).alias("rule"),
+                                     F.coalesce(breach, F.lit(False)).alias("breach")))
+
+    rules = F.array(
+        rule("volume_low", is_volume, lo.isNotNull() & (rc < lo)),
+        rule("volume_high", is_volume, hi.isNotNull() & (rc > hi)),
+        rule("null_rate", is_nulls, rate_breach),
+        rule("freshness", is_fresh, lag > F.col("max_delay_seconds")))
+    rows = (telemetry.filter(F.col("timestamp").isNotNull()
+                             & kind.isin("volume", "completeness", "freshness"))
+            .select(*SUBJECT, "timestamp", F.explode(rules).alias("_r"))
+            .filter(F.col("_r").isNotNull()).select(*SUBJECT, "timestamp", "_r.*"))
     return rows.groupBy(*SUBJECT, "rule", "timestamp").agg(F.bool_or("breach").alias("breach"))
 
 
