@@ -31,6 +31,26 @@ class MetricViewSpec:
     measures: dict[str, str]
     comments: dict[str, str] = field(default_factory=dict)
 
+    version: str = "0.1"
+
+    @classmethod
+    def from_dict(cls, spec: dict) -> "MetricViewSpec":
+        """Build a spec from a mapping shaped like a metric-view YAML document:
+        ``{version, source, dimensions: [{name, expr, comment}], measures: [...]}``."""
+        def named(items):
+            return {item["name"]: item["expr"] for item in items or ()}
+        comments = {item["name"]: item["comment"] for key in ("dimensions", "measures")
+                    for item in spec.get(key) or () if item.get("comment")}
+        return cls(name=str(spec.get("name") or spec.get("source") or "metric_view"),
+                   dimensions=named(spec.get("dimensions")), measures=named(spec.get("measures")),
+                   comments=comments, version=str(spec.get("version", "0.1")))
+
+    @classmethod
+    def from_yaml(cls, text: str) -> "MetricViewSpec":
+        """Parse a metric-view YAML document (needs PyYAML)."""
+        import yaml
+        return cls.from_dict(yaml.safe_load(text))
+
     def bind(self, source: DataFrame, as_of=None) -> "MetricView":
         return MetricView(self, source.withColumn("as_of", as_of_column(as_of)))
 

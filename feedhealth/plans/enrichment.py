@@ -39,7 +39,7 @@ def alerts_enriched_table(spark, tables_dir, output_path: str | None = None,
 
 
 def enrich_alerts_silver(spark, tables_dir, output_path: str | None = None, classifier=None,
-                         extractor=None, emitter=None) -> DataFrame:
+                         extractor=None, emitter=None, bronze: DataFrame | None = None) -> DataFrame:
     """Silver step: every landed alert with alert_text, probable cause and insights.
 
     The silver table is written (replaced) and observed for freshness under
@@ -50,7 +50,8 @@ def enrich_alerts_silver(spark, tables_dir, output_path: str | None = None, clas
     @observe.freshness(integration_point="alerts-enriched", max_delay_seconds=3600,
                        event_time_column="started_at", emitter=emitter)
     def silver_alerts_enriched():
-        out = en.enrich_all_alerts(_alerts(spark, tables_dir), classifier, extractor)
+        alerts = bronze.select(*ALERT_COLUMNS) if bronze is not None else _alerts(spark, tables_dir)
+        out = en.enrich_all_alerts(alerts, classifier, extractor)
         out.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 

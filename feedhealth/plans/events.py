@@ -27,14 +27,19 @@ def approx_hosts_per_feed(spark, tables_dir, rsd: float = 0.02) -> DataFrame:
     return crossref.approx_hosts_per_feed(read_table(spark, tables_dir, "security_events"), rsd)
 
 
-def gold_events_hourly(spark, tables_dir, output_path: str | None = None, emitter=None) -> DataFrame:
-    """Gold table: events per event type and UTC hour, observed for freshness (limit 7200 s)."""
+def gold_events_hourly(spark, tables_dir, output_path: str | None = None, emitter=None,
+                       silver: DataFrame | None = None) -> DataFrame:
+    """Gold table: events per event type and UTC hour, observed for freshness (limit 7200 s).
+
+    Reads the silver events when given, else the security events table.
+    """
     path = output_path or work_path(spark, "gold_events_hourly")
 
     @observe.freshness(integration_point="siem-gold-hourly", max_delay_seconds=7200,
                        event_time_column="hour", emitter=emitter)
     def gold_events_hourly_table():
-        counts = crossref.events_per_type_hour(read_table(spark, tables_dir, "security_events"))
+        events = silver if silver is not None else read_table(spark, tables_dir, "security_events")
+        counts = crossref.events_per_type_hour(events)
         counts.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 

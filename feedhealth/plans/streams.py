@@ -133,7 +133,8 @@ def _heartbeat_events(batch_df: DataFrame, batch_id: int, integration_point: str
     return to_telemetry(one)
 
 
-def security_events_bronze(spark, tables_dir, root: str | None = None, fmt: str = "parquet") -> DataFrame:
+def security_events_bronze(spark, tables_dir, root: str | None = None, fmt: str = "parquet",
+                           source: str | None = None) -> DataFrame:
     """Land raw security events from a folder into the bronze table, with heartbeat telemetry.
 
     Both observers of the bronze table (heartbeat every 300 s, volume of at
@@ -148,8 +149,7 @@ def security_events_bronze(spark, tables_dir, root: str | None = None, fmt: str
     schema = SECURITY_EVENTS_SCHEMA
     if fmt in ("json", "csv"):
         schema = schema.add("_corrupt_record", "string")
-    stream = file_stream(spark, table_path(tables_dir, "security_events") if fmt == "parquet"
-                         else tables_dir, schema, fmt=fmt)
+    stream = file_stream(spark, source or table_path(tables_dir, "security_events"), schema, fmt=fmt)
     bad = (F.col("_corrupt_record").isNotNull() if "_corrupt_record" in stream.columns else F.lit(False))
     stream = stream.observe("bronze_schema", F.count_if(bad).alias("rejected_rows"),
                             F.count(F.lit(1)).alias("rows"))
@@ -252,27 +252,24 @@ def stream_heartbeat_timeout(spark, tables_dir, root: str | None = None, source:
 
     The event stream runs through a stateful processor with event-time timers
     (early warnings: an open silence when a host's timer fires, closed on its
-    next event) while the stream is landed per batch. The final result is the
-    exact pairing of consecutive distinct event times over the landed events,
-    which does not depend on arrival order.
+    next event). The final result is the exact pairing of consecutive
+    distinct event times over everything the stream consumed (its source
+    files), which does not depend on arrival order.
     """
-    from ..streaming.timeouts import SILENCE_SCHEMA, silence_gaps, silence_timers
+    from ..streaming.timeouts import silence_gaps, silence_timers
 
     root = root or work_path(spark, "stream_heartbeat_timeout")
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = _events_stream(spark, tables_dir, source, max_files_per_trigger)
-    landed = BatchTable(f"{root}/events", stream="security_events")
     live = BatchTable(f"{root}/live_silences", stream="security_events")
-    land = (stream.writeStream.foreachBatch(lambda df, batch_id: landed.write(df, batch_id))
-            .option("checkpointLocation", f"{root}/checkpoint_events").trigger(availableNow=True).start())
     timers = (silence_timers(stream, timeout_seconds, watermark).writeStream
               .foreachBatch(lambda df, batch_id: live.write(df, batch_id))
               .option("checkpointLocation", f"{root}/checkpoint_timers").trigger(availableNow=True).start())
-    land.awaitTermination()
     timers.awaitTermination()
-    events = landed.read(spark, schema=SECURITY_EVENTS_SCHEMA)
-    return silence_gaps(events, timeout_seconds)
+    consumed = spark.read.schema(SECURITY_EVENTS_SCHEMA).parquet(
+        source or table_path(tables_dir, "security_events"))
+    return silence_gaps(consumed, timeout_seconds)
 
 
 def live_silences(spark, root: str) -> DataFrame:
