@@ -16,6 +16,10 @@ from ..tables import read_table, table_path
 
 
 def register_sources(spark) -> None:
+    """Register the data sources; the API reader narrows requests by pushed filters, which
+    Spark allows only with ``spark.sql.python.filterPushdown.enabled``."""
+    if spark.conf.get("spark.sql.python.filterPushdown.enabled", "false") != "true":
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(MonitoringApiSource)
     spark.dataSource.register(AlertsTableStream)
 

@@ -76,3 +76,19 @@ def test_alerts_stream_resumes_and_reads_late_rows(spark, sf001, tmp_path):
     out = api_jobs.alerts_stream_read(spark, sf001, root=root, source=str(landing))
     assert first <= out.count()
     assert_same(out, sf001, api_jobs.ALERTS_STREAM_READ_SQL)
+
+
+def test_filters_become_request_params():
+    import datetime as dt
+
+    from pyspark.sql.datasource import EqualTo, GreaterThan, LessThanOrEqual
+
+    from feedhealth.sources.api import ApiBatchReader, request_params
+    t = dt.datetime(2026, 3, 5, 10, 0, 0, tzinfo=dt.timezone.utc)
+    params = request_params("alerts", [EqualTo(("status",), "active"), GreaterThan(("started_at",), t),
+                                       LessThanOrEqual(("started_at",), t), EqualTo(("id",), "x")])
+    assert params == {"status": "active", "started_after": "2026-03-05T09:59:59Z",
+                      "started_before": "2026-03-05T10:00:01Z"}
+    reader = ApiBatchReader({"url": "https://monitoring.invalid", "token": "t", "resource": "alerts"})
+    filters = [EqualTo(("severity",), "high")]
+    assert list(reader.pushFilters(filters)) == filters and reader.pushed == {"severity": "high"}
