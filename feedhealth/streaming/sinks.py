@@ -1,10 +1,12 @@
 """Replay-safe table sinks for micro-batches.
 
 A micro-batch can run twice (a restart replays the last batch). These sinks
-write each batch into partitions named by the batch id with dynamic
-partition overwrite, so a replay replaces exactly what the first attempt
-wrote and the table never holds a batch twice. Writes that fail raise, so
-Structured Streaming retries the batch instead of dropping it.
+write each batch into its own directory ``stream=<name>/sink_batch=<id>``
+(partitioned by date inside it where asked) and overwrite that directory,
+so a replay replaces everything the first attempt wrote, even when its rows
+carry other dates (a report time, say), and the table never holds a batch
+twice. Writes that fail raise, so Structured Streaming retries the batch
+instead of dropping it.
 """
 
 from __future__ import annotations
@@ -23,15 +25,17 @@ class BatchTable:
         self.stream = stream
         self.partition_by_date = partition_by_date
 
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path.rstrip('/')}/stream={self.stream}/sink_batch={int(batch_id)}"
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        out = df.withColumn("stream", F.lit(self.stream)).withColumn(
-            "sink_batch", F.lit(int(batch_id)).cast("bigint"))
-        parts = ["stream", "sink_batch"]
+        writer = df
         if self.partition_by_date:
-            out = out.withColumn("event_date", F.to_date(F.col(self.partition_by_date)))
-            parts = ["event_date", *parts]
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path))
+            writer = df.withColumn("event_date", F.to_date(F.col(self.partition_by_date)))
+            writer = writer.write.mode("overwrite").partitionBy("event_date")
+        else:
+            writer = writer.write.mode("overwrite")
+        writer.parquet(self.batch_path(batch_id))
 
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm

@@ -105,3 +105,20 @@ def test_events_to_alert_metrics_runs(spark, sf001, tmp_path):
     out = st.events_to_alert_metrics(spark, sf001, root=str(tmp_path)).collect()
     assert sum(r.total_alerts for r in out) >= 1
     assert {r.alert_type for r in out} <= {"silence", "degradation"}
+
+
+def test_replay_with_other_dates_replaces_the_batch(spark, tmp_path):
+    import datetime as dt
+
+    from feedhealth.schemas import TELEMETRY_SCHEMA
+    sink = TelemetryTable(str(tmp_path / "t"), stream="s")
+
+    def events(day):
+        row = [None] * len(TELEMETRY_SCHEMA.fields)
+        row[0], row[1], row[2], row[3] = "ip", "heartbeat", dt.datetime(2026, 3, day, 23, 59), "t"
+        return spark.createDataFrame([tuple(row)], TELEMETRY_SCHEMA)
+
+    sink.write(events(5), 7)
+    sink.write(events(6), 7)
+    stored = sink.events(spark).collect()
+    assert [(r.timestamp.day, r.event_date.day) for r in stored] == [(6, 6)]
