@@ -175,6 +175,15 @@ def first_words(text: Column, max_words: int) -> Column:
     return F.array_join(F.slice(words, 1, max_words), " ")
 
 
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from ..session import ship_package
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 @dataclass(frozen=True)
 class ModelClassifier:
     """Classify with an injected model: ``predict(texts, labels) -> labels``.
@@ -187,6 +196,7 @@ class ModelClassifier:
     labels: Sequence[str] = CAUSE_LABELS
 
     def __call__(self, text: Column) -> Column:
+        _ship()
         predict, labels = self.predict, tuple(self.labels)
 
         @F.pandas_udf(T.StringType())
@@ -208,6 +218,7 @@ class ModelText:
     complete: Callable[[list], list]
 
     def __call__(self, prompt: Column) -> Column:
+        _ship()
         complete = self.complete
 
         @F.pandas_udf(T.StringType())

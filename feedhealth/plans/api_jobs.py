@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import ALERT_COLUMNS, TELEMETRY_SCHEMA
-from ..session import ensure_utc, local_path, work_path
+from ..session import ensure_utc, local_path, ship_package, work_path
 from ..sources.alerts_stream import AlertsTableStream
 from ..sources.api import MonitoringApiSource
 from ..streaming.files import file_stream
@@ -18,6 +18,7 @@ from ..tables import read_table, table_path
 def register_sources(spark) -> None:
     """Register the data sources; the API reader narrows requests by pushed filters, which
     Spark allows only with ``spark.sql.python.filterPushdown.enabled``."""
+    ship_package(spark)
     if spark.conf.get("spark.sql.python.filterPushdown.enabled", "false") != "true":
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(MonitoringApiSource)

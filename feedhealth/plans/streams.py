@@ -22,7 +22,7 @@ from ..operators.metrics import ALERT_MEASURES, ALERT_VISIBILITY
 from ..operators.profile import Profile
 from ..operators.telemetry import to_telemetry
 from ..schemas import SECURITY_EVENTS_SCHEMA, TELEMETRY_SCHEMA
-from ..session import ensure_utc, work_path
+from ..session import ensure_utc, ship_package, work_path
 from ..streaming.files import file_stream
 from ..streaming.report import batch_events, report_and_append, streaming_sink
 from ..streaming.sinks import BatchTable, TelemetryTable
@@ -259,6 +259,7 @@ def stream_heartbeat_timeout(spark, tables_dir, root: str | None = None, source:
     from ..streaming.timeouts import silence_gaps, silence_timers
 
     root = root or work_path(spark, "stream_heartbeat_timeout")
+    ship_package(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = _events_stream(spark, tables_dir, source, max_files_per_trigger)

@@ -84,3 +84,40 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+_shipped: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedhealth`` importable on executors (once per application).
+
+    Data sources, stateful processors and pandas UDFs of this package run in
+    Python workers on the executors. When the package is not installed there,
+    this zips it on the driver and distributes it with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="feedhealth-pkg-"), "feedhealth.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    rel = os.path.relpath(path, os.path.dirname(package_dir))
+                    zf.write(path, rel)
+    sc.addPyFile(archive)
+    # Processes that do not receive the archive (the driver-side planner of a
+    # streaming Python data source) get this package's code pickled by value.
+    import sys
+
+    from pyspark import cloudpickle
+    for name, module in list(sys.modules.items()):
+        if name == "feedhealth" or name.startswith("feedhealth."):
+            cloudpickle.register_pickle_by_value(module)
+    _shipped.add(key)
