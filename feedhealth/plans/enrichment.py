@@ -163,22 +163,31 @@ def dash_insight_detail(spark, tables_dir, as_of=None, enriched: DataFrame | Non
             .orderBy("_rank", "started_at").drop("_rank"))
 
 
-def gold_root_cause_summary(spark, tables_dir, silver: DataFrame | None = None) -> DataFrame:
-    """Active silver alerts per cause, severity and group with count, first and last start."""
+def _write_gold(spark, df: DataFrame, path: str | None, name: str) -> DataFrame:
+    target = path or work_path(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def gold_root_cause_summary(spark, tables_dir, silver: DataFrame | None = None,
+                            output_path: str | None = None) -> DataFrame:
+    """Gold table: active silver alerts per cause, severity and group with count, first and last start."""
     df = silver if silver is not None else en.enrich_all_alerts(_alerts(spark, tables_dir))
-    return (en.active(df).groupBy("probable_cause", "severity", "asset_group_name")
-            .agg(F.count(F.lit(1)).alias("alert_count"),
-                 F.min("started_at").alias("earliest_alert"),
-                 F.max("started_at").alias("latest_alert")))
+    out = (en.active(df).groupBy("probable_cause", "severity", "asset_group_name")
+           .agg(F.count(F.lit(1)).alias("alert_count"),
+                F.min("started_at").alias("earliest_alert"),
+                F.max("started_at").alias("latest_alert")))
+    return _write_gold(spark, out, output_path, "gold_root_cause_summary")
 
 
 def gold_executive_summary(spark, tables_dir, silver: DataFrame | None = None,
-                           summarizer=None) -> DataFrame:
-    """One context text over active silver alerts and its executive summary."""
+                           summarizer=None, output_path: str | None = None) -> DataFrame:
+    """Gold table, refreshed per run: a context text over active silver alerts and its summary."""
     df = silver if silver is not None else en.enrich_all_alerts(_alerts(spark, tables_dir))
     ctx = en.executive_context(df)
     summary = summarizer(F.col("context")) if summarizer else E.first_words(F.col("context"), 50)
-    return ctx.select("context", summary.alias("executive_summary"))
+    return _write_gold(spark, ctx.select("context", summary.alias("executive_summary")),
+                       output_path, "gold_executive_summary")
 
 
 def _cause_sql(text: str) -> str:

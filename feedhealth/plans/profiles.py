@@ -6,12 +6,11 @@ The observed table is ``security_events`` reported under integration point
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from ..operators import observe
 from ..operators.profile import Profile
+from ..session import work_path
 from ..tables import read_table
 
 INTEGRATION_POINT = "siem-normalized"
@@ -100,14 +99,16 @@ OBSERVED_COLUMNS = ("integration_point", "type", "table_name", "interval_seconds
                     "latest_event_time", "lag_seconds")
 
 
-def observed_table_telemetry(spark, tables_dir, as_of=None, emitter=None) -> DataFrame:
+def observed_table_telemetry(spark, tables_dir, as_of=None, telemetry_path: str | None = None) -> DataFrame:
     """Run the security-events table function under stacked observers and return their events.
 
     The table function's own result is returned unchanged by the decorators;
-    this job returns what they emitted (heartbeat, per-host volume,
-    completeness and freshness).
+    the events they emit (heartbeat, per-host volume, completeness and
+    freshness, computed in one pass) are appended to the telemetry table at
+    ``telemetry_path``, and this job returns them from there.
     """
-    sink = emitter or observe.CollectingEmitter()
+    path = telemetry_path or work_path(spark, "telemetry")
+    sink = observe.TableEmitter(path)
 
     @observe.heartbeat(integration_point=INTEGRATION_POINT, interval_seconds=300, emitter=sink)
     @observe.volume(integration_point=INTEGRATION_POINT, min_rows=100, asset_column="host",
@@ -120,9 +121,7 @@ def observed_table_telemetry(spark, tables_dir, as_of=None, emitter=None) -> Dat
         return read_table(spark, tables_dir, TABLE)
 
     security_events()
-    batches = sink.batches if isinstance(sink, observe.CollectingEmitter) else []
-    events = reduce(lambda a, b: a.unionByName(b), batches)
-    return events.select(*OBSERVED_COLUMNS)
+    return spark.read.parquet(path).select(*OBSERVED_COLUMNS)
 
 
 _AS_OF = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"

@@ -123,7 +123,17 @@ def test_fused_equals_separate(spark, sf001):
 
 
 def test_stacked_observers_read_once(spark, sf001):
-    df = p.observed_table_telemetry(spark, sf001)
+    sink = observe.CollectingEmitter()
+
+    @observe.heartbeat(integration_point="ip", emitter=sink)
+    @observe.volume(integration_point="ip", min_rows=100, asset_column="host", emitter=sink)
+    @observe.completeness(integration_point="ip", expected_columns=list(p.EXPECTED), emitter=sink)
+    @observe.freshness(integration_point="ip", event_time_column="timestamp", emitter=sink)
+    def security_events():
+        return spark.read.parquet(f"{sf001}/security_events.parquet")
+
+    security_events()
+    df = sink.events()
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan parquet") == 1
