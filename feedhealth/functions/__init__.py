@@ -1,3 +1 @@
 """Column-level helpers built only from Spark SQL functions."""
-
-from .time import as_of_column, parse_as_of, whole_units, DEFAULT_AS_OF

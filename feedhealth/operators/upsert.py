@@ -82,27 +82,29 @@ def merge_registry(registry: DataFrame, items: DataFrame) -> DataFrame:
                          for c in ENTITY_COLUMNS])
 
 
-def latest_version(spark, root: str) -> str | None:
-    """Path of the highest ``version=<n>`` folder under ``root``, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = [st.getPath().getName() for st in fs.listStatus(path)
-                if st.isDirectory() and st.getPath().getName().startswith("version=")]
-    if not versions:
+def read_latest(spark, root: str) -> DataFrame | None:
+    """The newest version of a versioned table (folders ``version=<n>``), or None if none exists.
+
+    The version filter is a scalar subquery on the partition column, so only
+    the newest version's files are read.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        table = spark.read.parquet(root)
+    except AnalysisException:
         return None
-    best = max(versions, key=lambda name: int(name.split("=", 1)[1]))
-    return f"{root.rstrip('/')}/{best}"
+    newest = table.agg(F.max("version")).scalar()
+    return table.filter(F.col("version") == newest).drop("version")
 
 
 def write_version(spark, root: str, df: DataFrame) -> str:
     """Write ``df`` as the next version of a versioned table and return its path."""
-    current = latest_version(spark, root)
-    number = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-    target = f"{root.rstrip('/')}/version={number:08d}"
+    from pyspark.errors import AnalysisException
+    try:
+        current = spark.read.parquet(root).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        current = None
+    target = f"{root.rstrip('/')}/version={0 if current is None else int(current) + 1}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -110,9 +112,9 @@ def write_version(spark, root: str, df: DataFrame) -> str:
 def upsert_registry(spark, root: str, items: DataFrame, initial: DataFrame | None = None,
                     columns: Sequence[str] = ENTITY_COLUMNS) -> DataFrame:
     """Merge items into the latest registry version, write the next version and return it."""
-    current = latest_version(spark, root)
-    registry = spark.read.parquet(current) if current else initial
+    registry = read_latest(spark, root)
     if registry is None:
-        registry = spark.createDataFrame([], items.select(*columns).schema)
+        registry = initial if initial is not None else spark.createDataFrame(
+            [], items.select(*columns).schema)
     target = write_version(spark, root, merge_registry(registry, items))
     return spark.read.parquet(target)

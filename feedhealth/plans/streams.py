@@ -24,7 +24,7 @@ from ..operators.telemetry import to_telemetry
 from ..schemas import SECURITY_EVENTS_SCHEMA, TELEMETRY_SCHEMA
 from ..session import ensure_utc, ship_package, work_path
 from ..streaming.files import file_stream
-from ..streaming.report import batch_events, report_and_append, streaming_sink
+from ..streaming.report import report_and_append, streaming_sink
 from ..streaming.sinks import BatchTable, TelemetryTable
 from ..tables import table_path
 
@@ -214,11 +214,6 @@ def events_to_alert_metrics(spark, tables_dir, root: str | None = None, source:
     return ALERT_VISIBILITY.bind(alerts, when).query(["severity", "alert_type"], ALERT_MEASURES)
 
 
-def batch_report(batch_df: DataFrame, batch_id: int = 0) -> DataFrame:
-    """The per-host events one micro-batch of raw events would report (no stream needed)."""
-    return batch_events(batch_df, batch_id, **_raw_report_params("host"))
-
-
 STREAM_WINDOWED_VOLUME_SQL = """
 SELECT host, make_timestamp((epoch_us("timestamp") // 300000000) * 300000000) AS window_start,
   make_timestamp((epoch_us("timestamp") // 300000000) * 300000000 + 300000000) AS window_end,

@@ -37,17 +37,15 @@ class BatchTable:
             writer = writer.write.mode("overwrite")
         writer.parquet(self.batch_path(batch_id))
 
-    def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The stored rows; an empty frame of ``schema`` before the first batch."""
-        if not self.exists(spark) and schema is not None:
+        from pyspark.errors import AnalysisException
+        try:
+            return spark.read.option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            if schema is None:
+                raise
             return spark.createDataFrame([], schema)
-        return spark.read.option("basePath", self.path).parquet(self.path)
 
 
 class TelemetryTable(BatchTable):
@@ -60,8 +58,6 @@ class TelemetryTable(BatchTable):
         super().write(events.select(*TELEMETRY_COLUMNS), batch_id)
 
     def events(self, spark: SparkSession) -> DataFrame:
-        if not self.exists(spark):
-            empty = spark.createDataFrame([], TELEMETRY_SCHEMA)
-            return empty.withColumn("event_date", F.to_date("timestamp"))
-        df = self.read(spark)
+        empty = spark.createDataFrame([], TELEMETRY_SCHEMA).withColumn("event_date", F.to_date("timestamp"))
+        df = self.read(spark, schema=empty.schema)
         return df.select(*TELEMETRY_COLUMNS, F.col("event_date").cast("date").alias("event_date"))
