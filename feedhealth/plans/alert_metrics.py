@@ -6,7 +6,6 @@ shuffle is of pre-aggregated rows keyed by the dimension.
 
 from __future__ import annotations
 
-
 from pyspark.sql import SparkSession
 
 from ..operators.metrics import ALERT_MEASURES, ALERT_VISIBILITY
