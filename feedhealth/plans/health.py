@@ -72,3 +72,87 @@ b AS (
   FROM d)
 SELECT host, day, events, baseline, (1 - CAST(events AS DOUBLE) / baseline) * 100 AS drop_pct
 FROM b WHERE baseline > 0 AND (1 - CAST(events AS DOUBLE) / baseline) * 100 >= 80"""
+
+
+def telemetry_subject_health(spark, tables_dir, as_of=None, max_null_rate: float = 0.05) -> DataFrame:
+    """Current state of every (integration point, subject) from its latest telemetry up to as_of.
+
+    One aggregation per subject keeps the latest event of each type (the
+    greatest (timestamp, values) struct, so ties resolve the same way on any
+    run); flags follow the evaluation rules: silent (last heartbeat older than
+    its interval, or volume below its minimum), degraded (volume above its
+    maximum, a null rate above the limit, or stale data), else healthy.
+    """
+    from ..functions.time import as_of_column, whole_units
+
+    now = as_of_column(as_of)
+    tel = read_table(spark, tables_dir, "telemetry").filter(F.col("timestamp") <= now)
+    kind = F.col("type")
+    lag = F.coalesce(F.col("lag_seconds"),
+                     whole_units("SECOND", F.col("latest_event_time"), F.col("timestamp")))
+    rate = (F.array_max(F.map_values("null_counts")).cast("double")
+            / F.col("total_rows").cast("double"))
+    per = tel.groupBy("integration_point", "table_name").agg(
+        F.max("timestamp").alias("last_seen"),
+        F.max(F.when(kind == "heartbeat", F.struct("timestamp", "interval_seconds"))).alias("hb"),
+        F.max(F.when((kind == "volume") & F.col("row_count").isNotNull(),
+                     F.struct("timestamp", "row_count", "min_rows", "max_rows"))).alias("vol"),
+        F.max(F.when((kind == "completeness") & F.col("null_counts").isNotNull()
+                     & (F.col("total_rows") > 0), F.struct("timestamp", rate.alias("rate")))).alias("nul"),
+        F.max(F.when((kind == "freshness") & F.col("max_delay_seconds").isNotNull() & lag.isNotNull(),
+                     F.struct("timestamp", lag.alias("lag"), "max_delay_seconds"))).alias("fre"))
+    interval = F.coalesce(F.col("hb.interval_seconds"), F.lit(300))
+    silent = whole_units("SECOND", F.col("hb.timestamp"), now) > interval
+    volume_breach = (F.when(F.col("vol.row_count") < F.col("vol.min_rows"), "low")
+                     .when(F.col("vol.row_count") > F.col("vol.max_rows"), "high"))
+    high_nulls = F.col("nul.rate") > F.lit(max_null_rate)
+    stale = F.col("fre.lag") > F.col("fre.max_delay_seconds")
+    status = (F.when(F.coalesce(silent, F.lit(False)) | (volume_breach == "low"), "silent")
+              .when((volume_breach == "high") | F.coalesce(high_nulls, F.lit(False))
+                    | F.coalesce(stale, F.lit(False)), "degraded")
+              .otherwise("healthy"))
+    return per.select(
+        "integration_point", "table_name", "last_seen", F.col("hb.timestamp").alias("last_heartbeat"),
+        silent.alias("silent"), F.col("vol.row_count").alias("last_row_count"),
+        volume_breach.alias("volume_breach"), F.col("nul.rate").alias("max_null_rate"),
+        F.col("fre.lag").alias("lag_seconds"), stale.alias("stale"), status.alias("status"))
+
+
+_LATEST = """
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY integration_point, table_name
+                                             ORDER BY "timestamp" DESC, {order}) AS rn
+                 FROM t WHERE {cond}) WHERE rn = 1"""
+
+TELEMETRY_SUBJECT_HEALTH_SQL = """
+WITH t AS (
+  SELECT *, coalesce(lag_seconds, date_sub('second', latest_event_time, "timestamp")) AS lag,
+    CAST(list_max(map_values(null_counts)) AS DOUBLE) / CAST(total_rows AS DOUBLE) AS rate
+  FROM telemetry WHERE "timestamp" <= TIMESTAMPTZ '2026-03-30 00:00:00+00'),
+s AS (SELECT integration_point, table_name, max("timestamp") AS last_seen FROM t GROUP BY 1, 2),
+hb AS (""" + _LATEST.format(order="interval_seconds DESC NULLS LAST", cond="type = 'heartbeat'") + """),
+vol AS (""" + _LATEST.format(order="row_count DESC NULLS LAST, min_rows DESC NULLS LAST, max_rows DESC NULLS LAST",
+                             cond="type = 'volume' AND row_count IS NOT NULL") + """),
+nul AS (""" + _LATEST.format(order="rate DESC NULLS LAST",
+                             cond="type = 'completeness' AND null_counts IS NOT NULL AND total_rows > 0") + """),
+fre AS (""" + _LATEST.format(order="lag DESC NULLS LAST, max_delay_seconds DESC NULLS LAST",
+                             cond="type = 'freshness' AND max_delay_seconds IS NOT NULL AND lag IS NOT NULL") + """),
+j AS (
+  SELECT s.*, hb."timestamp" AS last_heartbeat,
+    date_sub('second', hb."timestamp", TIMESTAMPTZ '2026-03-30 00:00:00+00') > coalesce(hb.interval_seconds, 300)
+      AS silent,
+    vol.row_count AS last_row_count,
+    CASE WHEN vol.row_count < vol.min_rows THEN 'low' WHEN vol.row_count > vol.max_rows THEN 'high' END
+      AS volume_breach,
+    nul.rate AS max_null_rate, fre.lag AS lag_seconds, fre.lag > fre.max_delay_seconds AS stale
+  FROM s
+  LEFT JOIN hb ON s.integration_point = hb.integration_point AND s.table_name = hb.table_name
+  LEFT JOIN vol ON s.integration_point = vol.integration_point AND s.table_name = vol.table_name
+  LEFT JOIN nul ON s.integration_point = nul.integration_point AND s.table_name = nul.table_name
+  LEFT JOIN fre ON s.integration_point = fre.integration_point AND s.table_name = fre.table_name)
+SELECT integration_point, table_name, last_seen AT TIME ZONE 'UTC' AS last_seen,
+  last_heartbeat AT TIME ZONE 'UTC' AS last_heartbeat, silent, last_row_count, volume_breach,
+  max_null_rate, lag_seconds, stale,
+  CASE WHEN coalesce(silent, false) OR volume_breach = 'low' THEN 'silent'
+       WHEN volume_breach = 'high' OR coalesce(max_null_rate > 0.05, false) OR coalesce(stale, false)
+       THEN 'degraded' ELSE 'healthy' END AS status
+FROM j"""

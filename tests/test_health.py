@@ -27,3 +27,10 @@ def test_volume_drop_finds_a_quiet_day(spark, tmp_path):
     df.write.parquet(str(tmp_path / "security_events.parquet"))
     out = health.host_daily_volume_drop(spark, str(tmp_path)).collect()
     assert [(r.host, r.day.day, r.events, r.baseline) for r in out] == [("host-a", 8, 1, 10.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_subject_health_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(health.telemetry_subject_health(spark, tables_dir), tables_dir,
+                health.TELEMETRY_SUBJECT_HEALTH_SQL)
