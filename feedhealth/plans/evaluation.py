@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ..functions.time import parse_as_of
 from ..operators import evaluate as ev
+from ..operators.upsert import AlertStateLog
+from ..session import work_path
 from ..tables import read_table
 
 
@@ -37,9 +40,23 @@ def eval_freshness_breach(spark, tables_dir) -> DataFrame:
     return ev.freshness_breaches(_telemetry(spark, tables_dir))
 
 
-def eval_alert_lifecycle(spark, tables_dir, as_of=None) -> DataFrame:
-    """Alerts (start, end, status) per subject and rule from telemetry up to as_of."""
-    return ev.alert_lifecycle(_telemetry(spark, tables_dir), as_of)
+def eval_alert_lifecycle(spark, tables_dir, as_of=None, alerts_log: str | None = None) -> DataFrame:
+    """Alerts (start, end, status) per subject and rule from telemetry up to as_of.
+
+    The alerts are also written in the alerts schema to the alert-state log
+    at ``alerts_log`` as the batch of this ``as_of``; an alert keeps its id
+    across evaluations, so re-evaluating later turns an active alert into a
+    resolved one in the log's current view (:func:`current_evaluated_alerts`).
+    """
+    lifecycle = ev.alert_lifecycle(_telemetry(spark, tables_dir), as_of)
+    log = AlertStateLog(spark, alerts_log or work_path(spark, "evaluated_alerts"))
+    log.append(ev.lifecycle_to_alerts(lifecycle), int(parse_as_of(as_of).timestamp()))
+    return lifecycle
+
+
+def current_evaluated_alerts(spark, alerts_log: str) -> DataFrame:
+    """One row per evaluated alert id, its latest state across all evaluations."""
+    return AlertStateLog(spark, alerts_log).current()
 
 
 _AS_OF = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"

@@ -78,3 +78,20 @@ def test_silence_gap_and_current(spark):
     cur = ev.silence_current(tel, as_of=t0 + dt.timedelta(seconds=500)).collect()
     assert len(cur) == 1 and cur[0].silent_seconds == 70
     assert ev.silence_current(tel, as_of=t0 + dt.timedelta(seconds=480)).count() == 0
+
+
+def test_reevaluation_resolves_alerts(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 1)
+    folder = tmp_path / "tables"
+    rows = [dict(integration_point="ip", type="volume", table_name="t",
+                 timestamp=t0 + dt.timedelta(hours=i), row_count=rc, min_rows=10)
+            for i, rc in enumerate([50, 5, 60])]
+    _tel(spark, rows).write.parquet(str(folder / "telemetry.parquet"))
+    log = str(tmp_path / "log")
+    first = e.eval_alert_lifecycle(spark, str(folder), as_of=t0 + dt.timedelta(hours=1, minutes=30),
+                                   alerts_log=log).collect()
+    assert [(r.rule, r.status) for r in first] == [("volume_low", "active")]
+    e.eval_alert_lifecycle(spark, str(folder), as_of=t0 + dt.timedelta(hours=3), alerts_log=log)
+    current = e.current_evaluated_alerts(spark, log).collect()
+    assert [(r.status, r.started_at, r.resolved_at) for r in current] == [
+        ("resolved", t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=2))]
