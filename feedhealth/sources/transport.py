@@ -93,7 +93,10 @@ class ArchiveTransport:
         if not queue:
             return Response(404, json.dumps({"error": "no recorded response"}))
         row = queue.pop(0) if len(queue) > 1 else queue[0]
-        return Response(int(row["status_code"]), row.get("body"))
+        body = row.get("body")
+        if "started_after" in params or "started_before" in params:
+            body = _window(body, params.get("started_after"), params.get("started_before"))
+        return Response(int(row["status_code"]), body)
 
     @staticmethod
     def fetches(root: str, resource: str) -> list[int]:
@@ -101,6 +104,35 @@ class ArchiveTransport:
         return sorted(int(d.rsplit("=", 1)[1]) for d in dirs)
 
 
+def _instant(text):
+    import datetime as dt
+    try:
+        value = dt.datetime.fromisoformat(str(text).replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def _window(body, after, before):
+    """Keep the items of a recorded page whose started_at lies in (after, before]."""
+    try:
+        doc = json.loads(body)
+    except (TypeError, ValueError):
+        return body
+    low, high = (_instant(after) if after else None), (_instant(before) if before else None)
+
+    def keep(item):
+        start = _instant(item.get("started_at")) if isinstance(item, dict) and item.get("started_at") else None
+        return start is not None and (low is None or start > low) and (high is None or start <= high)
+
+    if isinstance(doc, list):
+        return json.dumps([i for i in doc if keep(i)])
+    if isinstance(doc, dict) and isinstance(doc.get("data"), list):
+        doc = dict(doc, data=[i for i in doc["data"] if keep(i)])
+        return json.dumps(doc)
+    return body
+
+
 class OutboxTransport:
     """Writes every posted payload as one JSON file into a folder."""
 

@@ -92,3 +92,24 @@ def test_filters_become_request_params():
     reader = ApiBatchReader({"url": "https://monitoring.invalid", "token": "t", "resource": "alerts"})
     filters = [EqualTo(("severity",), "high")]
     assert list(reader.pushFilters(filters)) == filters and reader.pushed == {"severity": "high"}
+
+
+def test_pull_stream_reads_alerts_by_time_range(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from feedhealth.streaming.sinks import BatchTable
+    api_jobs.register_sources(spark)
+    archive = api_jobs.archive_responses(spark.read.parquet(f"{sf001}/api_pages.parquet"),
+                                         str(tmp_path / "archive"))
+    batch = api_jobs.pull_alerts_source(spark, sf001, archive=archive)
+    landed = BatchTable(str(tmp_path / "landed"), stream="alerts")
+    stream = (spark.readStream.format("monitoring_api").option("transport", "archive")
+              .option("archive_path", archive).option("fetch_id", "all").option("resource", "alerts")
+              .option("backoff_seconds", "0").option("invalid_page", "stop").load())
+    query = (stream.writeStream.foreachBatch(lambda df, i: landed.write(df, i))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).start())
+    query.processAllAvailable()
+    query.stop()
+    got = landed.read(spark).drop("stream", "sink_batch")
+    want = batch.filter(F.col("started_at").isNotNull())
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
