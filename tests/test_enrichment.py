@@ -33,6 +33,7 @@ def _alerts(spark, rows):
 
 
 def _row(**kw):
+    # A made-up alert for the test.
     base = dict(id="a1", flow_pulse_id="fp", asset_id="e1", status="active", alert_type="silence",
                 severity="high", started_at=dt.datetime(2026, 3, 5, 10, 0, 0, 120000),
                 resolved_at=None, tenant_id="t", asset_identifier="h1", pulse_label="EDR",

@@ -42,6 +42,7 @@ def test_with_previous_matches_plain_lag(spark):
 
 
 def _tel(spark, rows):
+    # Telemetry rows made up by each test, widened to the telemetry schema.
     full = []
     for r in rows:
         d = {f.name: None for f in TELEMETRY_SCHEMA.fields}

@@ -216,6 +216,7 @@ def test_alert_merge_order_independent_and_idempotent(spark, sf001, tmp_path):
 
 
 def test_registry_merge_rules(spark, tmp_path):
+    # Made-up registry rows and entity items for the test.
     schema = RESOURCE_DDL["entities"]
     t = dt.datetime(2026, 3, 1)
     registry = spark.createDataFrame([

@@ -37,6 +37,7 @@ def test_heartbeats(spark, sf001):
 
 
 def _mock_frame(spark):
+    # Made-up rows for the test: three hosts with 40, 35 and 25 rows, and three without a host.
     rows = [("h1", "a")] * 40 + [("h2", None)] * 35 + [("h3", "c")] * 25 + [(None, None)] * 3
     return spark.createDataFrame(rows, "host string, message string")
 

@@ -108,6 +108,7 @@ def test_events_to_alert_metrics_runs(spark, sf001, tmp_path):
 
 
 def test_replay_with_other_dates_replaces_the_batch(spark, tmp_path):
+    # Made-up heartbeat events for the test, on two different dates.
     import datetime as dt
 
     from feedhealth.schemas import TELEMETRY_SCHEMA
