@@ -43,15 +43,19 @@ def eval_freshness_breach(spark, tables_dir) -> DataFrame:
 def eval_alert_lifecycle(spark, tables_dir, as_of=None, alerts_log: str | None = None) -> DataFrame:
     """Alerts (start, end, status) per subject and rule from telemetry up to as_of.
 
-    The alerts are also written in the alerts schema to the alert-state log
+    The lifecycle is computed once and stored; from it the alerts are
+    written in the alerts schema to the alert-state log
     at ``alerts_log`` as the batch of this ``as_of``; an alert keeps its id
     across evaluations, so re-evaluating later turns an active alert into a
     resolved one in the log's current view (:func:`current_evaluated_alerts`).
     """
     lifecycle = ev.alert_lifecycle(_telemetry(spark, tables_dir), as_of)
+    stored_path = work_path(spark, "alert_lifecycle")
+    lifecycle.write.parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
     log = AlertStateLog(spark, alerts_log or work_path(spark, "evaluated_alerts"))
-    log.append(ev.lifecycle_to_alerts(lifecycle), int(parse_as_of(as_of).timestamp()))
-    return lifecycle
+    log.append(ev.lifecycle_to_alerts(stored), int(parse_as_of(as_of).timestamp()))
+    return stored
 
 
 def current_evaluated_alerts(spark, alerts_log: str) -> DataFrame:
