@@ -238,3 +238,32 @@ def test_registry_merge_rules(spark, tmp_path):
     assert first.count() == 4
     second = upsert_registry(spark, str(tmp_path / "reg"), items)
     assert sorted(second.collect()) == sorted(first.collect())
+
+
+def test_registry_upsert_matches_brute_force(spark, sf001, tmp_path):
+    raw = pq.read_table(os.path.join(sf001, "api_pages.parquet")).to_pylist()
+    items = brute_force_rows(raw, "entities")
+    registry = {r["id"]: r for r in pq.read_table(os.path.join(sf001, "entities.parquet")).to_pylist()}
+    names = [f.split()[0] for f in RESOURCE_DDL["entities"].split(", ")]
+    best = {}
+    for fetch_id, page, *values in items:
+        item = dict(zip(names, values))
+        if item["id"] is None:
+            continue
+        key = (item["updated_at"] is not None, item["updated_at"] or dt.datetime.min, fetch_id, page)
+        if item["id"] not in best or key > best[item["id"]][0]:
+            best[item["id"]] = (key, item)
+    want = {k: tuple(norm(v) for v in (r[n] for n in names)) for k, r in registry.items()}
+    for key, (_, item) in best.items():
+        reg = registry.get(key)
+        if reg is None or reg["updated_at"] is None or (
+                item["updated_at"] is not None and norm(item["updated_at"]) > norm(reg["updated_at"])):
+            want[key] = tuple(norm(v) for v in (item[n] for n in names))
+    got = ingest.entities_registry_upsert(spark, sf001, registry_path=str(tmp_path / "registry"))
+    got_rows = {r.id: tuple(norm(v) for v in r) for r in got.collect()}
+
+    def plain(row):
+        return tuple(json.dumps(json.loads(v), sort_keys=True) if isinstance(v, str) and v[:1] == "{"
+                     else v[1] if isinstance(v, tuple) and v and v[0] == "json" else v for v in row)
+
+    assert {k: plain(v) for k, v in got_rows.items()} == {k: plain(v) for k, v in want.items()}

@@ -123,3 +123,11 @@ def test_replay_with_other_dates_replaces_the_batch(spark, tmp_path):
     sink.write(events(6), 7)
     stored = sink.events(spark).collect()
     assert [(r.timestamp.day, r.event_date.day) for r in stored] == [(6, 6)]
+
+
+def test_failing_batch_never_raises(spark, tmp_path):
+    from feedhealth.streaming.report import report_batch, streaming_sink
+    broken = spark.range(3).select(F.raise_error(F.lit("source unavailable")).alias("host"))
+    sink = TelemetryTable(str(tmp_path / "t"), stream="s")
+    assert report_batch(broken, 1, sink, integration_point="ip", asset_column="host") is False
+    streaming_sink(sink, integration_point="ip")(broken, 2)
