@@ -131,3 +131,20 @@ def test_failing_batch_never_raises(spark, tmp_path):
     sink = TelemetryTable(str(tmp_path / "t"), stream="s")
     assert report_batch(broken, 1, sink, integration_point="ip", asset_column="host") is False
     streaming_sink(sink, integration_point="ip")(broken, 2)
+
+
+def test_bronze_restart_resumes_without_loss_or_repeats(spark, sf001, landing, tmp_path):
+    import shutil
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    parts = sorted(os.listdir(landing))
+    for name in parts[:2]:
+        shutil.copy(os.path.join(landing, name), folder / name)
+    root = str(tmp_path / "run")
+    first = st.security_events_bronze(spark, sf001, root=root, source=str(folder) + "/").count()
+    again = st.security_events_bronze(spark, sf001, root=root, source=str(folder) + "/").count()
+    assert again == first
+    for name in parts[2:]:
+        shutil.copy(os.path.join(landing, name), folder / name)
+    out = st.security_events_bronze(spark, sf001, root=root, source=str(folder) + "/")
+    assert_same(out, sf001, st.SECURITY_EVENTS_BRONZE_SQL)
