@@ -25,7 +25,8 @@ logger = logging.getLogger("feedhealth.streaming")
 
 
 def _event_structs(subject: Column, batch_id: int, row_count: Column, min_rows, max_rows,
-                   nulls: Column | None, total_rows: Column | None, max_delay_seconds) -> Column:
+                   nulls: Column | None, total_rows: Column | None, max_delay_seconds,
+                   as_array: bool = False) -> Column:
     def event(kind, **fields):
         values = {"type": F.lit(kind), "table_name": subject,
                   "batch_id": F.lit(int(batch_id)).cast("bigint"),
@@ -44,7 +45,7 @@ def _event_structs(subject: Column, batch_id: int, row_count: Column, min_rows,
         events.append(event("completeness", null_counts=nulls, total_rows=total_rows.cast("bigint")))
     if max_delay_seconds is not None:
         events.append(event("freshness", max_delay_seconds=F.lit(max_delay_seconds).cast("int")))
-    return F.explode(F.array(*events))
+    return F.array(*events) if as_array else F.explode(F.array(*events))
 
 
 def batch_events(batch_df: DataFrame, batch_id: int, *, integration_point: str,
@@ -72,24 +73,36 @@ def batch_events(batch_df: DataFrame, batch_id: int, *, integration_point: str,
                                           max_rows, nulls, F.col("_rows"), max_delay_seconds).alias("e"))
     else:
         asset = F.col(asset_column).cast("string")
-        per = base.groupBy(asset.alias("_asset")).agg(
-            F.count(F.lit(1)).alias("_rows"), F.count(asset).alias("_asset_rows"), *null_aggs)
+        per = base.groupBy(asset.alias("_asset")).agg(F.count(F.lit(1)).alias("_rows"), *null_aggs)
         totals = per.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("_all_rows"),
-            F.coalesce(F.sum(F.when(F.col("_asset_rows") > 0, F.col("_rows"))), F.lit(0)).alias("_asset_total"),
-            F.count_if(F.col("_asset_rows") > 0).alias("_assets"), *sum_nulls)
-        # ``totals`` is a global aggregate: exactly one row, safe to broadcast.
-        shared = totals.select("_asset_total", nulls.alias("_nulls") if nulls is not None
-                               else F.lit(None).cast("map<string,bigint>").alias("_nulls"))
-        assets = per.filter(F.col("_asset_rows") > 0).select("_asset", "_rows").join(
-            F.broadcast(shared), how="cross")
-        asset_ev = assets.select(_event_structs(
-            F.col("_asset"), batch_id, F.col("_rows"), min_rows, max_rows,
-            F.col("_nulls") if want_nulls else None, F.col("_asset_total"), max_delay_seconds).alias("e"))
-        fallback = totals.filter(F.col("_assets") == 0).select(_event_structs(
-            F.lit(integration_point), batch_id, F.col("_all_rows"), min_rows, max_rows, nulls,
-            F.col("_all_rows"), max_delay_seconds).alias("e"))
-        ev = asset_ev.unionByName(fallback)
+            F.coalesce(F.sum(F.when(F.col("_asset").isNotNull(), F.col("_rows"))), F.lit(0))
+            .alias("_asset_total"),
+            F.count("_asset").alias("_assets"), *sum_nulls)
+        null_cols = [f"_null_{i}" for i in range(len(cols))]
+        shared = totals.select("_all_rows", "_asset_total", "_assets",
+                               *[F.col(c).alias(f"_t{c}") for c in null_cols])
+        # One union of the totals row and every per-asset row (the null asset
+        # included, skipped when events are unpacked). Each row carries its own
+        # null counts, which the table row's events use, so both branches keep
+        # the same per-asset aggregation and the micro-batch is read once.
+        # ``totals`` is a global aggregate, exactly one row, safe to broadcast.
+        common = ["_all_rows", "_asset_total", "_assets", *[f"_t{c}" for c in null_cols]]
+        rows = shared.select(F.lit(True).alias("_table"), F.lit(None).cast("string").alias("_asset"),
+                             F.col("_all_rows").alias("_rows"),
+                             *[F.col(f"_t{c}").alias(c) for c in null_cols], *common).unionByName(
+            per.join(F.broadcast(shared), how="cross")
+            .select(F.lit(False).alias("_table"), "_asset", "_rows", *null_cols, *common))
+        own_nulls = null_count_map(cols, [F.col(c) for c in null_cols]) if want_nulls else None
+        batch_nulls = null_count_map(cols, [F.col(f"_t{c}") for c in null_cols]) if want_nulls else None
+        asset_ev = _event_structs(F.col("_asset"), batch_id, F.col("_rows"), min_rows, max_rows,
+                                  batch_nulls, F.col("_asset_total"), max_delay_seconds, as_array=True)
+        table_ev = _event_structs(F.lit(integration_point), batch_id, F.col("_all_rows"), min_rows,
+                                  max_rows, own_nulls, F.col("_all_rows"), max_delay_seconds,
+                                  as_array=True)
+        chosen = (F.when(~F.col("_table") & F.col("_asset").isNotNull(), asset_ev)
+                  .when(F.col("_table") & (F.col("_assets") == 0), table_ev))
+        ev = rows.select(F.explode(chosen).alias("e"))
     out = ev.select(F.lit(integration_point).alias("integration_point"),
                     report_time().alias("timestamp"), "e.*")
     return to_telemetry(out.select("integration_point", "timestamp", "type", "table_name", "batch_id",

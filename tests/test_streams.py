@@ -148,3 +148,12 @@ def test_bronze_restart_resumes_without_loss_or_repeats(spark, sf001, landing, t
         shutil.copy(os.path.join(landing, name), folder / name)
     out = st.security_events_bronze(spark, sf001, root=root, source=str(folder) + "/")
     assert_same(out, sf001, st.SECURITY_EVENTS_BRONZE_SQL)
+
+
+def test_batch_report_reads_the_batch_once(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/security_events.parquet")
+    out = batch_events(events, 1, integration_point="ip", asset_column="host", min_rows=10,
+                       expected_columns=["host", "timestamp"], max_delay_seconds=600)
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1
