@@ -130,6 +130,8 @@ def _events_for(result: DataFrame, name: str, requests: list[_Request]) -> DataF
     times = {r.params.get("event_time_column") for r in requests if r.params.get("event_time_column")}
     event_time = times.pop() if len(times) == 1 else None
     as_of = next((r.params["as_of"] for r in requests if r.params.get("as_of") is not None), None)
+    missing = next((r.params["missing"] for r in requests
+                    if r.params.get("missing", "skip") != "skip"), "skip")
     profiles: dict = {}
     for r in requests:
         asset = r.asset_column or default_asset
@@ -137,7 +139,8 @@ def _events_for(result: DataFrame, name: str, requests: list[_Request]) -> DataF
         key = (asset, own_time if own_time and own_time != event_time else event_time)
         if key not in profiles:
             profiles[key] = (Profile(result, r.integration_point, name, asset_column=asset,
-                                     expected_columns=expected, event_time_column=key[1], as_of=as_of), [])
+                                     expected_columns=expected, event_time_column=key[1], as_of=as_of,
+                                     missing=missing), [])
         profiles[key][1].append(EventRequest(
             r.kind, per_asset=r.asset_column is not None, integration_point=r.integration_point,
             interval_seconds=r.params.get("interval_seconds"), min_rows=r.params.get("min_rows"),
@@ -203,11 +206,17 @@ def volume(*, integration_point: str, min_rows: int = 0, max_rows: int | None =
 
 
 def completeness(*, integration_point: str, expected_columns: Sequence[str] | None = None,
-                 asset_column: str | None = None, exact: bool = False,
+                 asset_column: str | None = None, exact: bool = False, missing: str = "skip",
                  emitter: Emitter | None = None):
-    """Null counts of the expected columns and the total row count."""
+    """Null counts of the expected columns and the total row count.
+
+    Expected columns absent from the table are skipped (``missing="skip"``),
+    counted as null in every row (``"all_null"``) or make reporting fail and
+    be logged (``"error"``).
+    """
     return _observer(_Request("completeness", integration_point, emitter, asset_column,
-                              {"expected_columns": list(expected_columns or ()), "exact": exact}))
+                              {"expected_columns": list(expected_columns or ()), "exact": exact,
+                               "missing": missing}))
 
 
 def freshness(*, integration_point: str, max_delay_seconds: int = 3600,

@@ -29,6 +29,11 @@ TYPES = {f.name: f.dataType for f in TELEMETRY_SCHEMA.fields}
 _MAP_TYPE = T.MapType(T.StringType(), T.LongType())
 
 
+def column(name: str) -> Column:
+    """A top-level column by its exact name (dots and spaces are part of the name)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def present_columns(df: DataFrame, expected: Sequence[str]) -> list[str]:
     """Expected columns that exist in ``df``; absent ones are skipped."""
     names = set(df.columns)
@@ -49,7 +54,9 @@ class Profile:
 
     ``asset_column`` values are compared as text, exactly (case and spaces
     distinguish); rows whose asset is null belong to no asset but count for
-    the table.
+    the table. Expected columns missing from ``df`` are skipped
+    (``missing="skip"``), rejected (``"error"``) or counted as null in every
+    row (``"all_null"``).
     """
 
     df: DataFrame
@@ -59,10 +66,16 @@ class Profile:
     expected_columns: Sequence[str] = ()
     event_time_column: str | None = None
     as_of: object = None
+    missing: str = "skip"
     _cols: list[str] = field(init=False, default_factory=list)
 
     def __post_init__(self):
-        self._cols = present_columns(self.df, self.expected_columns)
+        present = present_columns(self.df, self.expected_columns)
+        absent = [c for c in self.expected_columns if c not in set(present)]
+        if absent and self.missing == "error":
+            raise ValueError(f"expected columns missing from {self.table_name}: {', '.join(absent)}")
+        self._absent = set(absent) if self.missing == "all_null" else set()
+        self._cols = [c for c in self.expected_columns if c in set(present) | self._absent]
         if self.event_time_column and self.event_time_column not in self.df.columns:
             self.event_time_column = None
         self._now = as_of_column(self.as_of)
@@ -70,9 +83,10 @@ class Profile:
     # -- aggregations ---------------------------------------------------
     def _base_aggs(self) -> list[Column]:
         aggs = [F.count(F.lit(1)).alias("row_count")]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(self._cols)]
+        aggs += [(F.count(F.lit(1)) if c in self._absent else F.count_if(column(c).isNull()))
+                 .alias(f"_null_{i}") for i, c in enumerate(self._cols)]
         if self.event_time_column:
-            aggs.append(F.max(F.col(self.event_time_column)).alias("latest_event_time"))
+            aggs.append(F.max(column(self.event_time_column)).alias("latest_event_time"))
         else:
             aggs.append(F.lit(None).cast("timestamp").alias("latest_event_time"))
         return aggs
@@ -84,8 +98,8 @@ class Profile:
         keep = {self.asset_column, *self._cols}
         if self.event_time_column:
             keep.add(self.event_time_column)
-        src = self.df.select(*[c for c in self.df.columns if c in keep])
-        asset = F.col(self.asset_column).cast("string")
+        src = self.df.select(*[column(c) for c in self.df.columns if c in keep])
+        asset = column(self.asset_column).cast("string")
         return src.groupBy(asset.alias("asset")).agg(*self._base_aggs())
 
     def table(self) -> DataFrame:
@@ -101,7 +115,7 @@ class Profile:
         keep = set(self._cols)
         if self.event_time_column:
             keep.add(self.event_time_column)
-        src = self.df.select(*[c for c in self.df.columns if c in keep]) if keep else self.df.select()
+        src = self.df.select(*[column(c) for c in self.df.columns if c in keep]) if keep else self.df.select()
         return src.agg(*self._base_aggs()).withColumn("assets", F.lit(None).cast("bigint"))
 
     def _nulls(self, columns: Sequence[str] | None = None, prefix: str = "") -> Column:

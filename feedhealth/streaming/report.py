@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import report_time
-from ..operators.profile import null_count_map, present_columns
+from ..operators.profile import column, null_count_map, present_columns
 from ..operators.telemetry import to_telemetry
 from .sinks import TelemetryTable
 
@@ -62,17 +62,17 @@ def batch_events(batch_df: DataFrame, batch_id: int, *, integration_point: str,
     """
     cols = present_columns(batch_df, expected_columns or ())
     want_nulls = bool(expected_columns)
-    null_aggs = [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)]
+    null_aggs = [F.count_if(column(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)]
     sum_nulls = [F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).alias(f"_null_{i}") for i in range(len(cols))]
     nulls = null_count_map(cols, [F.col(f"_null_{i}") for i in range(len(cols))]) if want_nulls else None
-    base = batch_df.select(*[c for c in batch_df.columns if c in set(cols) | {asset_column}])
+    base = batch_df.select(*[column(c) for c in batch_df.columns if c in set(cols) | {asset_column}])
 
     if not asset_column:
         totals = base.agg(F.count(F.lit(1)).alias("_rows"), *null_aggs)
         ev = totals.select(_event_structs(F.lit(integration_point), batch_id, F.col("_rows"), min_rows,
                                           max_rows, nulls, F.col("_rows"), max_delay_seconds).alias("e"))
     else:
-        asset = F.col(asset_column).cast("string")
+        asset = column(asset_column).cast("string")
         per = base.groupBy(asset.alias("_asset")).agg(F.count(F.lit(1)).alias("_rows"), *null_aggs)
         totals = per.agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("_all_rows"),

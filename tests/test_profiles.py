@@ -155,3 +155,23 @@ def test_nested_table_functions_report_separately(spark):
     outer()
     rows = sorted((r.table_name, r.type, r.row_count) for r in sink.events().collect())
     assert rows == [("inner", "volume", 5), ("outer", "heartbeat", None), ("outer", "volume", 7)]
+
+
+def test_missing_expected_columns(spark):
+    df = spark.createDataFrame([("h1", None), ("h2", "x")], "host string, message string")
+    skip = Profile(df, "ip", "t", expected_columns=["message", "absent"]).completeness().first()
+    assert skip.null_counts == {"message": 1}
+    all_null = Profile(df, "ip", "t", expected_columns=["message", "absent"],
+                       missing="all_null").completeness().first()
+    assert all_null.null_counts == {"message": 1, "absent": 2}
+    with pytest.raises(ValueError, match="absent"):
+        Profile(df, "ip", "t", expected_columns=["absent"], missing="error")
+
+
+def test_names_with_dots_and_spaces(spark):
+    # Made-up rows with awkward column names, for the test.
+    df = spark.createDataFrame([("a", 1), ("a", None), (None, 3)], "`asset.name` string, `row value` int")
+    prof = Profile(df, "ip", "t", asset_column="asset.name", expected_columns=["row value"])
+    rows = {r.table_name: (r.null_counts, r.total_rows)
+            for r in prof.completeness(per_asset=True, exact=True).collect()}
+    assert rows == {"a": ({"row value": 1}, 2)}
