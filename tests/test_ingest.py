@@ -37,7 +37,7 @@ def _typed(value, type_name):
 
 
 def brute_force_rows(api_pages, resource):
-    """Reference reading of landed pages in plain Python, one response at a time."""
+    """The landed pages read in plain Python, one response at a time, by the same rules."""
     fields = [f.split() for f in RESOURCE_DDL[resource].split(", ")]
     chosen = {}
     for r in sorted(api_pages, key=lambda r: r["response_id"]):
