@@ -111,6 +111,9 @@ def stream_windowed_volume(spark, tables_dir, root: str | None = None, source: s
     batch id), and the stored count of a window is the sum of its partial
     counts. A late row, however late, adds to its window's count in the batch
     that delivers it; nothing is held in streaming state, so state never grows.
+    For telemetry emitted once per closed window, with state bounded by an
+    event-time watermark, see
+    :func:`feedhealth.streaming.windows.windowed_volume_events`.
     """
     root = root or work_path(spark, "stream_windowed_volume")
     deltas = BatchTable(f"{root}/window_deltas", stream="security_events")

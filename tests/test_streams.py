@@ -157,3 +157,26 @@ def test_batch_report_reads_the_batch_once(spark, sf001):
     out.collect()
     final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan parquet") == 1
+
+
+def test_windowed_volume_events_close_with_the_watermark(spark, sf001, tmp_path):
+    from feedhealth.schemas import SECURITY_EVENTS_SCHEMA
+    from feedhealth.streaming.files import file_stream
+    from feedhealth.streaming.windows import windowed_volume_events
+    table = pq.read_table(os.path.join(sf001, "security_events.parquet")).sort_by("timestamp")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    step = table.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), landing / f"p{i}.parquet")
+    stream = file_stream(spark, str(landing), SECURITY_EVENTS_SCHEMA, max_files_per_trigger=1)
+    store = BatchTable(str(tmp_path / "windows"), stream="w")
+    query = (windowed_volume_events(stream, "ip").writeStream.outputMode("append")
+             .foreachBatch(lambda df, i: store.write(df, i))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    emitted = {(r.table_name, r.timestamp): r.row_count for r in store.read(spark).collect()}
+    exact = {(r.host, r.window_end): r.events for r in st.window_counts(
+        spark.read.parquet(str(landing))).withColumn(
+        "window_end", F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).collect()}
+    assert emitted and all(exact[key] == n for key, n in emitted.items())
