@@ -104,21 +104,38 @@ def window_counts(batch_df: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 def stream_windowed_volume(spark, tables_dir, root: str | None = None, source: str | None = None,
-                           max_files_per_trigger: int | None = None, minutes: int = 5) -> DataFrame:
+                           max_files_per_trigger: int | None = None, minutes: int = 5,
+                           watermark: str = "10 minutes") -> DataFrame:
     """Events per host in tumbling five-minute event-time windows, late rows included.
 
-    Each micro-batch contributes its partial counts per window (keyed by
-    batch id), and the stored count of a window is the sum of its partial
-    counts. A late row, however late, adds to its window's count in the batch
-    that delivers it; nothing is held in streaming state, so state never grows.
-    For telemetry emitted once per closed window, with state bounded by an
-    event-time watermark, see
-    :func:`feedhealth.streaming.windows.windowed_volume_events`.
+    Two streams over the same events:
+
+    * the stored window counts: each micro-batch contributes its partial
+      counts per window (keyed by batch id) and a window's count is the sum
+      of its partial counts, so a late row, however late, adds to its window
+      in the batch that delivers it (this is the returned result);
+    * window telemetry: a watermarked aggregation that emits one volume
+      event per (host, window) when the watermark closes the window, with
+      state bounded by the watermark delay
+      (:func:`feedhealth.streaming.windows.windowed_volume_events`), written
+      to the telemetry table.
     """
+    from ..streaming.windows import windowed_volume_events
+
     root = root or work_path(spark, "stream_windowed_volume")
     deltas = BatchTable(f"{root}/window_deltas", stream="security_events")
-    _run(_events_stream(spark, tables_dir, source, max_files_per_trigger),
-         lambda df, batch_id: deltas.write(window_counts(df, minutes), batch_id), f"{root}/checkpoint")
+    telemetry = TelemetryTable(f"{root}/telemetry", stream="security_events_windows")
+    counts = (_events_stream(spark, tables_dir, source, max_files_per_trigger).writeStream
+              .foreachBatch(lambda df, batch_id: deltas.write(window_counts(df, minutes), batch_id))
+              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    windows = (windowed_volume_events(_events_stream(spark, tables_dir, source, max_files_per_trigger),
+                                      RAW_POINT, minutes=minutes, watermark=watermark)
+               .writeStream.outputMode("append")
+               .foreachBatch(lambda df, batch_id: telemetry.write(df, batch_id))
+               .option("checkpointLocation", f"{root}/checkpoint_windows").trigger(availableNow=True)
+               .start())
+    counts.awaitTermination()
+    windows.awaitTermination()
     stored = deltas.read(spark, schema="host string, window_start timestamp, events bigint")
     totals = stored.groupBy("host", "window_start").agg(F.sum("events").cast("bigint").alias("events"))
     return totals.select("host", "window_start",
