@@ -3,9 +3,9 @@
 Two views of the same rule:
 
 * :func:`silence_gaps` is exact over any set of events (batch or landed
-  stream), whatever order they arrived in; it pairs each host's distinct
-  event times with :func:`with_previous`, bucketed by hour so a busy host is
-  spread over many tasks.
+  stream), whatever order they arrived in; it reduces each host's events
+  to first and last times per timeout-wide bucket before pairing, so its
+  ordering work grows with hosts x buckets, not with events.
 * :class:`SilenceTimer` is a stateful stream processor for early warning:
   per host it keeps the newest event time and an event-time timer at
   ``newest + timeout``. When the watermark passes the timer it emits an
@@ -39,15 +39,27 @@ def normalized_events(events: DataFrame) -> DataFrame:
             .select(F.lower(F.trim("host")).alias("host"), "timestamp"))
 
 
-def silence_gaps(events: DataFrame, timeout_seconds: int = 3600, bucket_seconds: int = 3600) -> DataFrame:
-    """Every pair of consecutive distinct event times of a host more than the timeout apart."""
-    times = normalized_events(events).distinct()
-    seq = with_previous(times, ["host"], "timestamp", bucket_seconds=bucket_seconds)
-    gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    out = seq.filter(F.col("prev_timestamp").isNotNull() & (gap > F.lit(timeout_seconds * 1_000_000)))
-    return out.select("host", F.col("prev_timestamp").alias("silent_from"),
-                      F.col("timestamp").alias("silent_until"),
-                      F.timestamp_diff("SECOND", F.col("prev_timestamp"), F.col("timestamp"))
+def silence_gaps(events: DataFrame, timeout_seconds: int = 3600) -> DataFrame:
+    """Every pair of consecutive distinct event times of a host more than the timeout apart.
+
+    Events are first reduced to the first and last time per host and
+    timeout-wide bucket (a partial aggregation, so a host with a third of the
+    events shrinks to one row per bucket before any shuffle): two times in
+    one bucket are less than the timeout apart, so a silence can only run
+    from the last time of a non-empty bucket to the first time of the host's
+    next non-empty bucket. Those bucket rows are then paired in time order.
+    """
+    width = timeout_seconds * 1_000_000
+    rows = normalized_events(events)
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(width)).cast("bigint")
+    spans = rows.groupBy("host", bucket.alias("_b")).agg(F.min("timestamp").alias("first"),
+                                                          F.max("timestamp").alias("last"))
+    seq = with_previous(spans.select("host", "first", "last"), ["host"], "first", ["last"])
+    gap = F.unix_micros("first") - F.unix_micros("prev_last")
+    out = seq.filter(F.col("prev_last").isNotNull() & (gap > F.lit(width)))
+    return out.select("host", F.col("prev_last").alias("silent_from"),
+                      F.col("first").alias("silent_until"),
+                      F.timestamp_diff("SECOND", F.col("prev_last"), F.col("first"))
                       .alias("silent_seconds"))
 
 

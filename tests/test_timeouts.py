@@ -30,3 +30,20 @@ def test_live_timers_agree_on_ordered_input(spark, sf001, tmp_path):
     assert closed and closed <= exact
     opened = {(r.host, r.silent_from) for r in live if r.status == "open"}
     assert opened
+
+
+def test_gap_boundaries(spark):
+    import datetime as dt
+
+    from feedhealth.streaming.timeouts import silence_gaps
+    t0 = dt.datetime(2026, 3, 1, 0, 59, 59)
+    hour = dt.timedelta(hours=1)
+    # Made-up events for the test: exactly one timeout apart, then one microsecond more,
+    # then a gap spanning several empty buckets, plus a repeat and a blank-padded host name.
+    times = [t0, t0 + hour, t0 + 2 * hour + dt.timedelta(microseconds=1),
+             t0 + 2 * hour + dt.timedelta(microseconds=1), t0 + 7 * hour]
+    rows = [("h1" if i != 3 else " H1 ", t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "host string, timestamp timestamp")
+    got = sorted((r.silent_from, r.silent_until, r.silent_seconds) for r in silence_gaps(df).collect())
+    assert got == [(t0 + hour, times[2], 3600),
+                   (times[2], t0 + 7 * hour, 17999)]
