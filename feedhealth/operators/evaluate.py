@@ -32,7 +32,7 @@ def heartbeat_times(telemetry: DataFrame) -> DataFrame:
     return hb.groupBy(*SUBJECT, "timestamp").agg(F.max("interval_seconds").alias("interval_seconds"))
 
 
-def silence_history(telemetry: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def silence_history(telemetry: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Gaps between consecutive heartbeats of a subject longer than its interval."""
     seq = with_previous(heartbeat_times(telemetry), SUBJECT, "timestamp", ["interval_seconds"],
                         bucket_seconds=bucket_seconds)
@@ -166,7 +166,7 @@ def _islands(rows: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def alert_lifecycle(telemetry: DataFrame, as_of=None, max_null_rate: float = DEFAULT_MAX_NULL_RATE,
-                    bucket_seconds: int = 86400) -> DataFrame:
+                    bucket_seconds: int = 3600) -> DataFrame:
     """Alerts with start, end and status per subject and rule, from telemetry up to ``as_of``.
 
     Rules: ``silence`` (heartbeat gaps and current silences), ``volume_low``,
