@@ -69,7 +69,19 @@ class TableEmitter:
          .write.mode("append").partitionBy("event_date").parquet(self.path))
 
 
-_default: list[Emitter] = [CollectingEmitter()]
+class UnconfiguredEmitter:
+    """Default before :func:`set_default_emitter`: warns once and discards the events."""
+
+    def __init__(self):
+        self.warned = False
+
+    def emit(self, events: DataFrame) -> None:
+        if not self.warned:
+            logger.warning("no telemetry emitter configured; events are discarded")
+            self.warned = True
+
+
+_default: list[Emitter] = [UnconfiguredEmitter()]
 
 
 def set_default_emitter(emitter: Emitter) -> None:

@@ -46,6 +46,7 @@ def enrich_alerts_silver(spark, tables_dir, output_path: str | None = None, clas
     integration point ``alerts-enriched`` (limit 3600 s).
     """
     path = output_path or work_path(spark, "silver_alerts_enriched")
+    emitter = emitter or observe.TableEmitter(f"{path}_telemetry")
 
     @observe.freshness(integration_point="alerts-enriched", max_delay_seconds=3600,
                        event_time_column="started_at", emitter=emitter)

@@ -34,6 +34,7 @@ def gold_events_hourly(spark, tables_dir, output_path: str | None = None, emitte
     Reads the silver events when given, else the security events table.
     """
     path = output_path or work_path(spark, "gold_events_hourly")
+    emitter = emitter or observe.TableEmitter(f"{path}_telemetry")
 
     @observe.freshness(integration_point="siem-gold-hourly", max_delay_seconds=7200,
                        event_time_column="hour", emitter=emitter)

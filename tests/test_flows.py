@@ -80,3 +80,21 @@ def test_api_stream_offsets():
     end = reader.latestOffset()
     assert start == {"started_at": "1970-01-01T00:00:00Z"}
     assert end["started_at"] > start["started_at"]
+
+
+def test_gold_hourly_persists_its_freshness_event(spark, sf001, tmp_path):
+    from feedhealth.plans import events
+    events.gold_events_hourly(spark, sf001, output_path=str(tmp_path / "gold"))
+    stored = spark.read.parquet(str(tmp_path / "gold_telemetry")).collect()
+    assert [(r.integration_point, r.type, r.max_delay_seconds) for r in stored] == [
+        ("siem-gold-hourly", "freshness", 7200)]
+
+
+def test_unconfigured_emitter_keeps_nothing(spark):
+    emitter = observe.UnconfiguredEmitter()
+
+    @observe.volume(integration_point="ip", emitter=emitter)
+    def some_table():
+        return spark.range(2)
+
+    assert some_table().count() == 2 and emitter.warned
