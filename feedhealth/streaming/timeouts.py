@@ -125,9 +125,36 @@ class SilenceTimer(StatefulProcessor):
         return None
 
 
+def _bucket_spans(timeout_seconds: int):
+    """Per input partition: first and last time per (host, timeout-wide bucket)."""
+    width = timeout_seconds * 1_000_000_000
+
+    def spans(frames):
+        for frame in frames:
+            if frame.empty:
+                yield frame[["host", "timestamp"]]
+                continue
+            stamps = pd.to_datetime(frame["timestamp"])
+            keys = [frame["host"], stamps.astype("int64") // width]
+            grouped = stamps.groupby(keys)
+            first, last = grouped.min(), grouped.max()
+            hosts = first.index.get_level_values(0)
+            yield pd.DataFrame({"host": list(hosts) * 2,
+                                "timestamp": list(first.values) + list(last.values)})
+    return spans
+
+
 def silence_timers(events: DataFrame, timeout_seconds: int = 3600, watermark: str = "10 minutes") -> DataFrame:
-    """Streaming early warning: open and closed silences per host from a stream of events."""
-    rows = normalized_events(events).withWatermark("timestamp", watermark)
+    """Streaming early warning: open and closed silences per host from a stream of events.
+
+    Each partition of a micro-batch is first reduced to the first and last
+    time per (host, timeout-wide bucket) with an Arrow-batched, stateless
+    ``mapInPandas``; no silence fits inside one bucket, so the processor sees
+    the same gaps while a busy host sends a few rows per bucket to its state.
+    """
+    reduced = normalized_events(events).mapInPandas(_bucket_spans(timeout_seconds),
+                                                    "host string, timestamp timestamp")
+    rows = reduced.withWatermark("timestamp", watermark)
     return rows.groupBy("host").transformWithStateInPandas(
         statefulProcessor=SilenceTimer(timeout_seconds), outputStructType=SILENCE_SCHEMA,
         outputMode="Append", timeMode="EventTime")
