@@ -156,3 +156,49 @@ SELECT integration_point, table_name, last_seen AT TIME ZONE 'UTC' AS last_seen,
        WHEN volume_breach = 'high' OR coalesce(max_null_rate > 0.05, false) OR coalesce(stale, false)
        THEN 'degraded' ELSE 'healthy' END AS status
 FROM j"""
+
+
+def alert_reopen_by_flow(spark, tables_dir, window_minutes: int = 60) -> DataFrame:
+    """Per flow: alerts, and those that re-open within ``window_minutes`` of the previous resolution.
+
+    Alerts are keyed by asset (trimmed, lower-cased) and alert type; repeated
+    states of one start collapse to one alert (latest resolution, largest
+    flow name). An alert re-opens when it starts at or after the previous
+    alert of its key resolved and at most ``window_minutes`` later: the
+    flapping that makes an alert feed noisy. Ordering per key uses hourly
+    buckets, so one flapping asset is not one task.
+    """
+    from ..operators.sequence import with_previous
+
+    alerts = read_table(spark, tables_dir, "alerts").select(
+        "asset_identifier", "alert_type", "started_at", "resolved_at", "flow_name")
+    keyed = (alerts.filter(F.col("asset_identifier").isNotNull() & F.col("alert_type").isNotNull()
+                           & F.col("started_at").isNotNull())
+             .groupBy(host_key("asset_identifier").alias("asset"), "alert_type", "started_at")
+             .agg(F.max("resolved_at").alias("resolved_at"), F.max("flow_name").alias("flow_name")))
+    seq = with_previous(keyed, ["asset", "alert_type"], "started_at", ["resolved_at"],
+                        bucket_seconds=3600)
+    after = F.unix_micros("started_at") - F.unix_micros("prev_resolved_at")
+    reopened = (F.col("prev_resolved_at").isNotNull() & (after >= 0)
+                & (after <= F.lit(window_minutes * 60 * 1_000_000)))
+    per_flow = seq.groupBy("flow_name").agg(F.count(F.lit(1)).alias("alerts"),
+                                            F.count_if(reopened).alias("reopened"))
+    return per_flow.withColumn("reopen_pct",
+                               F.col("reopened").cast("double") * 100 / F.col("alerts"))
+
+
+ALERT_REOPEN_BY_FLOW_SQL = """
+WITH k AS (
+  SELECT lower(trim(asset_identifier)) AS asset, alert_type, started_at,
+    max(resolved_at) AS resolved_at, max(flow_name) AS flow_name
+  FROM alerts
+  WHERE asset_identifier IS NOT NULL AND alert_type IS NOT NULL AND started_at IS NOT NULL
+  GROUP BY 1, 2, 3),
+s AS (SELECT *, lag(resolved_at) OVER (PARTITION BY asset, alert_type ORDER BY started_at) AS prev FROM k)
+SELECT flow_name, count(*) AS alerts,
+  count(*) FILTER (WHERE prev IS NOT NULL AND epoch_us(started_at) - epoch_us(prev) >= 0
+                   AND epoch_us(started_at) - epoch_us(prev) <= 3600000000) AS reopened,
+  CAST(count(*) FILTER (WHERE prev IS NOT NULL AND epoch_us(started_at) - epoch_us(prev) >= 0
+                        AND epoch_us(started_at) - epoch_us(prev) <= 3600000000) AS DOUBLE) * 100
+    / count(*) AS reopen_pct
+FROM s GROUP BY flow_name"""

@@ -34,3 +34,10 @@ def test_subject_health_matches_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same(health.telemetry_subject_health(spark, tables_dir), tables_dir,
                 health.TELEMETRY_SUBJECT_HEALTH_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_alert_reopen_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(health.alert_reopen_by_flow(spark, tables_dir), tables_dir,
+                health.ALERT_REOPEN_BY_FLOW_SQL)
