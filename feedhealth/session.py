@@ -50,8 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the directory already set
-    on the SparkContext). Only when neither is set, as in local tests, a new
-    private folder is created and registered as the checkpoint directory.
+    on the SparkContext). Only when neither is set and Spark runs in local
+    mode (tests, a laptop) a new private folder is created and registered;
+    on a cluster a shared folder must be configured.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and executors")
     local = tempfile.mkdtemp(prefix="feedhealth-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
