@@ -40,20 +40,6 @@ def whole_units(unit: str, start: Column, end: Column) -> Column:
     return F.timestamp_diff(unit, start, end)
 
 
-def utc_day(ts: Column) -> Column:
-    """Timestamp truncated to 00:00 UTC of its day."""
-    return F.date_trunc("DAY", ts)
-
-
-def utc_week(ts: Column) -> Column:
-    """Timestamp truncated to Monday 00:00 UTC of its week."""
-    return F.date_trunc("WEEK", ts)
-
-
-def utc_hour(ts: Column) -> Column:
-    return F.date_trunc("HOUR", ts)
-
-
 def report_time() -> Column:
     """The time a telemetry event is reported: now, in whole seconds."""
     return F.date_trunc("SECOND", F.current_timestamp())
