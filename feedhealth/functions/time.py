@@ -43,8 +43,3 @@ def whole_units(unit: str, start: Column, end: Column) -> Column:
 def report_time() -> Column:
     """The time a telemetry event is reported: now, in whole seconds."""
     return F.date_trunc("SECOND", F.current_timestamp())
-
-
-def ts_text(ts: Column) -> Column:
-    """UTC text ``yyyy-MM-dd HH:mm:ss[.fraction]`` (trailing zeros dropped)."""
-    return ts.cast("string")
