@@ -57,7 +57,16 @@ class TelemetryTable(BatchTable):
     def write(self, events: DataFrame, batch_id: int) -> None:
         super().write(events.select(*TELEMETRY_COLUMNS), batch_id)
 
-    def events(self, spark: SparkSession) -> DataFrame:
+    def events(self, spark: SparkSession, since=None, until=None) -> DataFrame:
+        """Stored events, optionally of UTC dates ``since`` .. ``until`` (inclusive).
+
+        The date bounds filter the ``event_date`` partition column, so only
+        those dates' folders are read.
+        """
         empty = spark.createDataFrame([], TELEMETRY_SCHEMA).withColumn("event_date", F.to_date("timestamp"))
         df = self.read(spark, schema=empty.schema)
+        if since is not None:
+            df = df.filter(F.col("event_date") >= F.lit(str(since)).cast("date"))
+        if until is not None:
+            df = df.filter(F.col("event_date") <= F.lit(str(until)).cast("date"))
         return df.select(*TELEMETRY_COLUMNS, F.col("event_date").cast("date").alias("event_date"))

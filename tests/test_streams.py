@@ -180,3 +180,14 @@ def test_windowed_volume_events_close_with_the_watermark(spark, sf001, tmp_path)
         spark.read.parquet(str(landing))).withColumn(
         "window_end", F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).collect()}
     assert emitted and all(exact[key] == n for key, n in emitted.items())
+
+
+def test_telemetry_date_range_prunes_partitions(spark, sf001, tmp_path):
+    import datetime as dt
+    out = st.telemetry_stream_sink(spark, sf001, root=str(tmp_path))
+    sink = TelemetryTable(str(tmp_path / "telemetry"), stream="telemetry")
+    day = dt.date(2026, 3, 10)
+    recent = sink.events(spark, since=day, until=day)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert recent.count() == out.filter(F.col("event_date") == F.lit(day)).count() > 0
