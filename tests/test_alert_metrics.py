@@ -60,3 +60,21 @@ def test_rollup_levels_add_up(spark, sf001):
 def test_trend_has_every_day(spark, sf001):
     rows = q.ask_silent_trend_30d(spark, sf001).collect()
     assert len(rows) == 30 and len({r.day for r in rows}) == 30
+
+
+OTHER_AS_OF = "2026-03-15 12:00:00"
+AS_OF_CASES = [
+    (am.alert_metrics_by_severity, am.ALERT_METRICS_BY_SEVERITY_SQL),
+    (am.alert_metrics_rollup, am.ALERT_METRICS_ROLLUP_SQL),
+    (am.weekly_blind_spot_trend, am.WEEKLY_BLIND_SPOT_TREND_SQL),
+    (q.ask_silent_last_24h, q.ASK_SILENT_LAST_24H_SQL),
+    (q.ask_top_blind_spot_groups, q.ASK_TOP_BLIND_SPOT_GROUPS_SQL),
+    (q.ask_open_high_alerts, q.ASK_OPEN_HIGH_ALERTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", AS_OF_CASES, ids=[c[0].__name__ for c in AS_OF_CASES])
+def test_other_as_of(spark, sf001, job, sql):
+    shifted = sql.replace("2026-03-30 00:00:00+00", OTHER_AS_OF + "+00")
+    assert shifted != sql
+    assert_same(job(spark, sf001, as_of=OTHER_AS_OF), sf001, shifted)
