@@ -105,3 +105,43 @@ def test_enriched_table_written(spark, sf001, tmp_path):
     first = out.count()
     again = p.alerts_enriched_table(spark, sf001, output_path=str(tmp_path / "enriched"))
     assert again.count() == first
+
+
+def _lines(text):
+    return dict(line.split(": ", 1) if ": " in line else (line, "") for line in text.split("\n"))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_context_values_match_sql(spark, request, folder):
+    from tests.compare import duckdb_rows
+    tables_dir = request.getfixturevalue(folder)
+    got = _lines(p.alert_context_summary(spark, tables_dir).first().context)
+    _, [(total, high, medium, low, oldest)] = duckdb_rows(tables_dir, """
+        SELECT count(*), count(*) FILTER (WHERE severity = 'high'),
+          count(*) FILTER (WHERE severity = 'medium'), count(*) FILTER (WHERE severity = 'low'),
+          min(started_at) AT TIME ZONE 'UTC' FROM alerts WHERE status = 'active'""")
+    assert (got["Total active alerts"], got["High severity"], got["Medium severity"],
+            got["Low severity"]) == (str(total), str(high), str(medium), str(low))
+    assert got["Oldest unresolved alert"].startswith(oldest.strftime("%Y-%m-%d %H:%M:%S"))
+    for label, column in [("Affected asset groups", "asset_group_name"), ("Affected flows", "flow_name"),
+                          ("Alert types", "alert_type")]:
+        _, rows = duckdb_rows(tables_dir, f"SELECT DISTINCT {column} FROM alerts "
+                                          f"WHERE status = 'active' AND {column} IS NOT NULL")
+        assert set(filter(None, got[label].split(", "))) == {r[0] for r in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_risk_context_values_match_sql(spark, request, folder):
+    from tests.compare import duckdb_rows
+    tables_dir = request.getfixturevalue(folder)
+    got = _lines(p.risk_assessment_prompt(spark, tables_dir).first().context)
+    _, [(silence, degradation, high, gap)] = duckdb_rows(tables_dir, """
+        SELECT count(*) FILTER (WHERE status = 'active' AND alert_type = 'silence'),
+          count(*) FILTER (WHERE status = 'active' AND alert_type = 'degradation'),
+          count(*) FILTER (WHERE status = 'active' AND severity = 'high'),
+          max(date_sub('hour', started_at, coalesce(resolved_at, TIMESTAMPTZ '2026-03-30 00:00:00+00')))
+        FROM alerts""")
+    assert got["- Active silence alerts"] == str(silence)
+    assert got["- Active degradation alerts"] == str(degradation)
+    assert got["- High severity count"] == str(high)
+    assert got["- Longest gap"] == f"{gap} hours"
