@@ -145,3 +145,17 @@ def test_risk_context_values_match_sql(spark, request, folder):
     assert got["- Active degradation alerts"] == str(degradation)
     assert got["- High severity count"] == str(high)
     assert got["- Longest gap"] == f"{gap} hours"
+
+
+def test_executive_context_values_match_sql(spark, sf001):
+    from tests.compare import duckdb_rows
+    got = _lines(p.gold_executive_summary(spark, sf001).first().context)
+    _, [(total, high)] = duckdb_rows(sf001, """
+        SELECT count(*), count(*) FILTER (WHERE severity = 'high') FROM alerts WHERE status = 'active'""")
+    _, groups = duckdb_rows(sf001, "SELECT DISTINCT asset_group_name FROM alerts "
+                                   "WHERE status = 'active' AND asset_group_name IS NOT NULL")
+    assert got["Total active alerts"] == str(total) and got["By severity"] == f"high={high}"
+    assert set(filter(None, got["Affected groups"].split(", "))) == {r[0] for r in groups}
+    silver = en.enrich_all_alerts(spark.read.parquet(f"{sf001}/alerts.parquet"))
+    causes = {r.probable_cause for r in silver.filter(F.col("status") == "active").collect()}
+    assert set(filter(None, got["By cause"].split(", "))) == causes - {None}
