@@ -159,3 +159,20 @@ def test_executive_context_values_match_sql(spark, sf001):
     silver = en.enrich_all_alerts(spark.read.parquet(f"{sf001}/alerts.parquet"))
     causes = {r.probable_cause for r in silver.filter(F.col("status") == "active").collect()}
     assert set(filter(None, got["By cause"].split(", "))) == causes - {None}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_detailed_text_matches_sql(spark, request, folder):
+    from tests.compare import duckdb_rows
+    tables_dir = request.getfixturevalue(folder)
+    got = sorted((r.id, r.alert_text) for r in p.alerts_extracted(spark, tables_dir).collect())
+    _, want = duckdb_rows(tables_dir, """
+        SELECT id, 'Alert ID ' || id || ': Security feed "' || flow_name || '" for asset group "'
+          || asset_group_name || '" has been in "' || status || '" state since '
+          || CAST(started_at AT TIME ZONE 'UTC' AS VARCHAR)
+          || CASE WHEN resolved_at IS NOT NULL
+                  THEN ', resolved at ' || CAST(resolved_at AT TIME ZONE 'UTC' AS VARCHAR)
+                  ELSE ', still unresolved' END
+          || '. Severity: ' || severity || '. Alert type: ' || alert_type || '.'
+        FROM alerts WHERE status = 'active'""")
+    assert got == sorted(want, key=lambda r: (r[0] is None, r))
