@@ -191,3 +191,23 @@ def test_telemetry_date_range_prunes_partitions(spark, sf001, tmp_path):
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert recent.count() == out.filter(F.col("event_date") == F.lit(day)).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_single_batch_report_matches_sql(spark, request, folder, tmp_path):
+    tables_dir = request.getfixturevalue(folder)
+    out = st.stream_report_table(spark, tables_dir, root=str(tmp_path)).drop("timestamp")
+    nulls = ("MAP(['host', 'timestamp', 'event_type'], [count(*) FILTER (WHERE host IS NULL), "
+             'count(*) FILTER (WHERE "timestamp" IS NULL), count(*) FILTER (WHERE event_type IS NULL)])')
+    head = "'siem-raw-events' AS integration_point"
+    sql = f"""
+        SELECT {head}, 'heartbeat' AS type, 'siem-raw-events' AS table_name, CAST(0 AS BIGINT) AS batch_id,
+          CAST(NULL AS BIGINT) AS row_count, CAST(NULL AS BIGINT) AS min_rows, CAST(NULL AS BIGINT) AS max_rows,
+          CAST(NULL AS MAP(VARCHAR, BIGINT)) AS null_counts, CAST(NULL AS BIGINT) AS total_rows,
+          CAST(NULL AS INTEGER) AS max_delay_seconds
+        UNION ALL SELECT {head}, 'volume', 'siem-raw-events', 0, count(*), 10, NULL, NULL, NULL, NULL
+          FROM security_events
+        UNION ALL SELECT {head}, 'completeness', 'siem-raw-events', 0, NULL, NULL, NULL, {nulls}, count(*), NULL
+          FROM security_events
+        UNION ALL SELECT {head}, 'freshness', 'siem-raw-events', 0, NULL, NULL, NULL, NULL, NULL, 600"""
+    assert_same(out, tables_dir, sql)
