@@ -175,3 +175,17 @@ def test_names_with_dots_and_spaces(spark):
     rows = {r.table_name: (r.null_counts, r.total_rows)
             for r in prof.completeness(per_asset=True, exact=True).collect()}
     assert rows == {"a": ({"row value": 1}, 2)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_heartbeats_match_sql_apart_from_report_time(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same(p.profile_heartbeat_asset(spark, tables_dir).drop("timestamp"), tables_dir, """
+        WITH h AS (SELECT DISTINCT host FROM security_events WHERE host IS NOT NULL)
+        SELECT 'siem-normalized' AS integration_point, 'heartbeat' AS type, host AS table_name,
+          CAST(300 AS INTEGER) AS interval_seconds FROM h
+        UNION ALL SELECT 'siem-normalized', 'heartbeat', 'security_events', 300
+        WHERE NOT EXISTS (SELECT 1 FROM h)""")
+    assert_same(p.profile_heartbeat_table(spark, tables_dir).drop("timestamp"), tables_dir, """
+        SELECT 'siem-normalized' AS integration_point, 'heartbeat' AS type,
+          'security_events' AS table_name, CAST(300 AS INTEGER) AS interval_seconds""")
