@@ -113,3 +113,15 @@ def test_pull_stream_reads_alerts_by_time_range(spark, sf001, tmp_path):
     got = landed.read(spark).drop("stream", "sink_batch")
     want = batch.filter(F.col("started_at").isNotNull())
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_archive_window_filter_shapes():
+    from feedhealth.sources.transport import _window
+    # Made-up recorded pages for the test.
+    items = [{"id": "a", "started_at": "2026-03-01T00:00:00Z"}, {"id": "b", "started_at": "2026-03-02T00:00:00Z"},
+             {"id": "c"}]
+    after, before = "2026-03-01T00:00:00Z", "2026-03-02T00:00:00Z"
+    assert [i["id"] for i in json.loads(_window(json.dumps(items), after, before))] == ["b"]
+    page = json.loads(_window(json.dumps({"data": items, "total_pages": 1}), None, after))
+    assert [i["id"] for i in page["data"]] == ["a"] and page["total_pages"] == 1
+    assert _window('{"data": [', after, before) == '{"data": ['
