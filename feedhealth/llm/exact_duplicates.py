@@ -37,7 +37,8 @@ def duplicate_members(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = (hashes.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1"))
     members = written(hashes.join(groups, "hash"), "duplicate_members")
-    member_texts = written(texts.join(members, "id"), "duplicate_texts")
+    # The list of members grows with the corpus, so it is never broadcast.
+    member_texts = written(texts.join(members.hint("merge"), "id"), "duplicate_texts")
 
     kept = member_texts.where("id = keep_id").select("keep_id", "hash", F.col("content").alias("kept_content"))
     mixed = written(member_texts.join(kept.dropDuplicates(["keep_id", "hash"]), ["keep_id", "hash"])
@@ -54,7 +55,7 @@ def duplicate_members(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the smallest id of each text only; columns unchanged."""
     dropped = duplicate_members(docs, id_column, text_column).where("id != keep_id").select(F.col("id").alias(id_column))
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), id_column, "left_anti").select(docs.columns)
 
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     members = duplicate_members(docs).withColumnRenamed("id", "doc_id")
     digests = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    return digests.join(members.dropDuplicates(["doc_id", "keep_id"]), "doc_id", "left").select(
+    return digests.join(members.dropDuplicates(["doc_id", "keep_id"]).hint("merge"), "doc_id", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "text_sha256")
