@@ -38,7 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """
     labels = read_table(spark, tables_dir, "labels").select("doc_id", mixing.label_domain().alias("domain"))
     rates = mixing.mix(docs, labels, surplus=1.1).where("copies > 0").select(F.col("id").alias("doc_id"))
-    return docs.join(rates.distinct(), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(rates.distinct().hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

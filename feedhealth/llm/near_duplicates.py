@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = written(keyed.join(leaders, "key"), "index_buckets")
     involved = buckets.select(F.col("node").alias("id")).distinct()
     texts = written(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-                    .join(involved, "id").dropDuplicates(["id"]), "candidate_texts")
+                    .join(involved.hint("merge"), "id").dropDuplicates(["id"]), "candidate_texts")
 
     def close(pairs: DataFrame) -> DataFrame:
         """Distinct pairs whose signatures are within the threshold."""
@@ -205,7 +205,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """``docs`` with the smallest id of each group of near duplicates only; columns unchanged."""
     dropped = near_duplicates(docs, id_column, text_column, width, similarity).where("id != component_id").select(
         F.col("id").alias(id_column)).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), id_column, "left_anti").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

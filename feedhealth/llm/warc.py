@@ -79,7 +79,7 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0, rec
         .otherwise(""),
         F.lit(f"{CRLF}Content-Type: application/http;msgtype=response{CRLF}Content-Length: "), F.octet_length(block),
         F.lit(CRLF * 2), block)
-    (records.join(marks, ["page_id", "digest"]).select(record.alias("value")).write.option("lineSep", CRLF * 2)
+    (records.join(marks.hint("merge"), ["page_id", "digest"]).select(record.alias("value")).write.option("lineSep", CRLF * 2)
      .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
 
 
