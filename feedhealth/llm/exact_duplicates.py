@@ -34,9 +34,10 @@ def duplicate_members(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), normalised(F.col(text_column)).alias("content"))
     hashes = texts.select("id", digest(F.col("content")).alias("hash"))
-    groups = (hashes.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
-    members = written(hashes.join(groups, "hash"), "duplicate_members")
+    # Written apart, so that the join below reads a hot group's rows in several tasks.
+    groups = written(hashes.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+                     .where("group_size > 1"), "duplicate_groups")
+    members = written(hashes.join(groups.hint("merge"), "hash"), "duplicate_members")
     # The list of members grows with the corpus, so it is never broadcast.
     member_texts = written(texts.join(members.hint("merge"), "id"), "duplicate_texts")
 
