@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -27,6 +27,8 @@ CHUNKS = 8
 ENTRIES = 5
 #: Signatures of linked documents may differ in so many entries.
 MOST_DIFFERENCES = 2 * CHUNKS - 1
+#: Members of a family that are compared at a time, on either side.
+CELL = 1000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
                  0xC4CEB9FE1A85EC53, 0x2545F4914F6CDD1D, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -125,6 +127,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: int)
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _links_in_cells(members: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Links between members of a family that are in different parts.
+
+    ``members`` has ``leader``, ``node``, ``part`` and ``home``, the part of the
+    leader. Members outside the home part are compared with all members. A
+    family is cut into cells of at most ``CELL`` members on either side, and a
+    cell returns one link for each member and part it is linked with.
+    """
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        sets = shingle_sets(cell.column("text").combine_chunks(), width)
+        sizes = np.array([len(s) for s in sets])
+        coded = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        asks = cell.column("asks").to_numpy()
+        rows = np.flatnonzero(~asks)
+        part = np.array(cell.column("part").combine_chunks().dictionary_encode().indices)
+        mark = np.zeros(coded.max(initial=0) + 1, np.int32)
+        links = []
+        for k in np.flatnonzero(asks):
+            own = coded[starts[k]:starts[k] + sizes[k]]
+            mark[own] = 1
+            common = np.add.reduceat(mark[coded], starts)[rows]
+            mark[own] = 0
+            near = rows[(100 * common >= similarity * (sizes[rows] + sizes[k] - common)) & (part[rows] != part[k])]
+            links += [(k, near[i]) for i in np.unique(part[near], return_index=True)[1]]
+        a, b = (pa.array([x[side] for x in links], pa.int64()) for side in (0, 1))
+        return pa.table({"a": cell.column("node").take(a), "b": cell.column("node").take(b)})
+
+    cells = F.ceil(F.count("*").over(Window.partitionBy("leader")) / CELL).cast("int")
+    own = F.pmod(F.hash("node"), F.col("cells"))
+    every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
+    members = members.withColumn("cells", cells)
+    placed = (members.select("leader", "node", "part", own.alias("row"), every.alias("column"), F.lit(False).alias("asks"))
+              .unionByName(members.where("part != home").select(
+                  "leader", "node", "part", every.alias("row"), own.alias("column"), F.lit(True).alias("asks"))))
+    kind = members.schema["node"].dataType.simpleString()
+    return (placed.join(texts.withColumnRenamed("id", "node"), "node").groupBy("leader", "row", "column")
+            .applyInArrow(compare, f"a {kind}, b {kind}"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
                     similarity: int = 80) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` (the smallest linked id) of every document.
@@ -132,9 +175,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents with ``100 * intersection >= similarity * union`` of their
     shingle sets are linked, and links are followed. Documents with equal sets
     are represented by the smallest id. Within an index bucket, members are
-    first compared with the bucket's smallest id only; whatever that leaves in
-    different components is then compared in full, so no link is lost and a
-    group of copies isn't spread into all its pairs.
+    first compared with its leader only, the member with the most neighbours.
+    The buckets of a leader are its family. Members that this leaves outside
+    the leader's component are then compared with the whole family, so no link
+    is lost and a group of copies isn't spread into all its pairs.
 
     Null, empty and wordless texts have no shingles and link with nothing;
     rows without an id are left out of the links and keep a null id; rows that
@@ -149,32 +193,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min_by("keys", "id").alias("keys")), "set_classes")
 
     keyed = classes.select("node", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = written(keyed.join(leaders, "key"), "index_buckets")
-    involved = buckets.select(F.col("node").alias("id")).distinct()
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(keyed.join(sizes, "key"), "shared_keys")
+    central = shared.groupBy("node").agg(F.sum("n").alias("neighbours"))
+    leaders = written(shared.join(central, "node").groupBy("key").agg(
+        F.max(F.struct("neighbours", "node")).alias("most")).select("key", F.col("most.node").alias("leader")), "bucket_leaders")
+    families = written(shared.select("key", "node").join(leaders, "key").select("leader", "node").distinct(), "families")
     texts = written(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-                    .join(involved.hint("merge"), "id").dropDuplicates(["id"]), "candidate_texts")
-
-    def close(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs whose signatures are within the threshold."""
-        signs = classes.select("node", "signature")
-        return (pairs.distinct()
-                .join(signs.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")), "a")
-                .join(signs.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")), "b")
-                .where(differences("sign_a", "sign_b") <= MOST_DIFFERENCES).select("a", "b"))
-
-    stars = buckets.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    links = written(_confirmed(close(stars), texts, width, similarity), "near_links")
-    found = components(links)
-
-    placed = buckets.join(found.withColumnRenamed("id", "node"), "node", "left").select(
-        "key", "node", F.coalesce("component_id", "node").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    open_buckets = written(placed.join(split.select("key"), "key"), "open_buckets")
-    others = open_buckets.select("key", F.col("node").alias("other"), F.col("part").alias("other_part"))
-    across = open_buckets.join(others, "key").where("part < other_part").select(
-        F.col("node").alias("a"), F.col("other").alias("b"))
-    more = written(_confirmed(close(across), texts, width, similarity), "near_links")
+                    .join(families.select(F.col("node").alias("id")).distinct().hint("merge"), "id")
+                    .dropDuplicates(["id"]), "candidate_texts")
+
+    signs = classes.select("node", "signature")
+    stars = (families.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+             .join(signs.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")), "a")
+             .join(signs.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")), "b")
+             .where(differences("sign_a", "sign_b") <= MOST_DIFFERENCES).select("a", "b"))
+    links = written(_confirmed(stars, texts, width, similarity), "near_links")
+    parts = written(components(links).withColumnRenamed("id", "node"), "near_parts")
+
+    placed = families.join(parts, "node", "left").select("leader", "node", F.coalesce("component_id", "node").alias("part"))
+    homes = placed.where("leader = node").select("leader", F.col("part").alias("home"))
+    open_families = placed.join(homes, "leader").where("part != home").select("leader", "home").distinct()
+    members = written(placed.join(open_families, "leader"), "open_families")
+    more = written(_links_in_cells(members, texts, width, similarity), "near_links")
     found = components(links.unionByName(more))
 
     nodes = usable.join(classes.select("set_key", "node"), "set_key").select("id", "node").join(
