@@ -26,7 +26,7 @@ from ..tables import read_table
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Documents encoded at a time within a task.
-SLICE = 2500
+SLICE = 2000
 
 
 def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
@@ -224,9 +224,9 @@ class PieceModel:
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
-def _mapped(df: DataFrame, columns: list[str], schema: str, work) -> DataFrame:
+def _mapped(df: DataFrame, columns: list[str], schema: str, work, drop: list[str] = ()) -> DataFrame:
     """``df`` with new columns that ``work`` computes from slices of each Arrow batch."""
-    names = [c for c in df.columns if c not in columns]
+    names = [c for c in df.columns if c not in columns and c not in drop]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,10 +258,20 @@ def default_model() -> PieceModel:
 
 
 def encoded_documents(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: its piece ids, their number, and whether decoding them gives the text back."""
-    coded = decode(encode(docs.select(id_column, text_column), model, text_column), model)
-    return coded.select(id_column, "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-                        F.col("decoded").eqNullSafe(F.col(text_column)).alias("restored"))
+    """Per document: its piece ids, their number, and whether decoding them gives the text back.
+
+    A null text has null ids, no pieces, and counts as restored.
+    """
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def both_ways(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = shared.value.encode(batch.column("_text"))
+        same = pc.equal(shared.value.decode(ids), batch.column("_text"))
+        return [ids, pc.fill_null(pc.list_value_length(ids), 0), pc.fill_null(same, True)]
+
+    return _mapped(docs.select(id_column, F.col(text_column).alias("_text")), ["piece_ids", "n_pieces", "restored"],
+                   "piece_ids array<int>, n_pieces int, restored boolean", both_ways, drop=["_text"])
 
 
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
