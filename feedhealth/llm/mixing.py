@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..tables import read_table
-from .text import batch_words, written
+from .text import batch_words, slices, written
 
 BUCKETS = 1 << 16
 DOMAINS = ("clean", "junk", "toxic")
@@ -64,7 +64,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((BUCKETS + 1, len(DOMAINS)))
-        for batch in batches:
+        for batch in slices(batches):
             domain = np.array([DOMAINS.index(d) for d in batch.column(1).to_pylist()], np.int64)
             buckets, owner = hashed_features(batch.column(0))
             np.add.at(totals, (buckets, domain[owner]), 1)
@@ -91,7 +91,7 @@ def memberships(docs: DataFrame, model: np.ndarray, id_column: str = "doc_id", t
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = len(batch)
             buckets, owner = hashed_features(batch.column(1))
             logs = np.column_stack([np.bincount(owner, model[buckets, k], minlength=rows) for k in range(len(DOMAINS))]) + model[-1]
