@@ -21,6 +21,7 @@ def row_key(columns) -> Column:
     rows has a probability below 10^-14.
     """
     cols = [F.col(c) for c in columns]
+    cols.append(F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in cols]))  # which values are null
     return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("row-key"), *cols).alias("h2"))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import ALERT_COLUMNS, TELEMETRY_SCHEMA
+from ..operators.crossref import row_key
+from ..schemas import ALERT_COLUMNS, TELEMETRY_SCHEMA, resource_schema
 from ..session import ensure_utc, local_path, ship_package, work_path
-from ..sources.alerts_stream import AlertsTableStream
 from ..sources.api import MonitoringApiSource
 from ..streaming.files import file_stream
 from ..streaming.sinks import BatchTable
@@ -22,7 +22,6 @@ def register_sources(spark) -> None:
     if spark.conf.get("spark.sql.python.filterPushdown.enabled", "false") != "true":
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(MonitoringApiSource)
-    spark.dataSource.register(AlertsTableStream)
 
 
 def archive_responses(api_pages: DataFrame, root: str) -> str:
@@ -75,31 +74,31 @@ def telemetry_http_push(spark, tables_dir, outbox: str | None = None, batch_size
     return events.select(*cols, "post_size")
 
 
-def alerts_stream_read(spark, tables_dir, root: str | None = None, lookback_seconds: int = 3600,
-                       source: str | None = None) -> DataFrame:
-    """Read the alerts table incrementally by ``started_at`` and land every distinct alert state.
+def alerts_stream_read(spark, tables_dir, root: str | None = None, source: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the alerts table as a stream and land every distinct alert state once.
 
-    Repeated states within the lookback are dropped with
-    ``dropDuplicatesWithinWatermark``; the landed table is written per batch
-    id, and the checkpoint lets a restarted stream resume without loss or
-    repeats.
+    Spark's checkpoint keeps which files were read, so a restarted stream takes
+    only new ones. Of each micro-batch, the rows that differ in any column from
+    all landed before are appended in the order of ``started_at``. A later state
+    of an alert is thus landed however long after its start it arrives.
     """
     ensure_utc(spark)
-    register_sources(spark)
     root = root or work_path(spark, "alerts_stream_read")
     landed = BatchTable(f"{root}/landed", stream="alerts")
-    stream = (spark.readStream.format("alerts_table_stream")
-              .option("path", local_path(source or table_path(tables_dir, "alerts")))
-              .option("lookback_seconds", str(lookback_seconds)).load()
-              .withWatermark("started_at", f"{lookback_seconds} seconds")
-              .dropDuplicatesWithinWatermark(ALERT_COLUMNS))
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: landed.write(df, batch_id))
-             .option("checkpointLocation", f"{root}/checkpoint").start())
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return landed.read(spark, schema=stream.schema).select(*ALERT_COLUMNS)
+    schema = resource_schema("alerts").add("sink_batch", T.IntegerType())
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        before = landed.read(spark, schema=schema).where(F.col("sink_batch") != batch_id)
+        new = (batch.distinct().withColumn("_state", row_key(ALERT_COLUMNS))
+               .join(before.select(row_key(ALERT_COLUMNS).alias("_state")), "_state", "left_anti"))
+        landed.write(new.select(*ALERT_COLUMNS).sortWithinPartitions("started_at"), batch_id)
+
+    stream = file_stream(spark, source or table_path(tables_dir, "alerts"), resource_schema("alerts"),
+                         max_files_per_trigger=max_files_per_trigger)
+    (stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return landed.read(spark, schema=resource_schema("alerts")).select(*ALERT_COLUMNS)
 
 
 ALERTS_STREAM_READ_SQL = """

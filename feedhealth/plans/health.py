@@ -33,13 +33,21 @@ def host_daily_volume_drop(spark, tables_dir, min_drop_pct: float = 80.0, days:
     """Host-days whose event count fell at least ``min_drop_pct`` below the host's trailing average.
 
     The baseline is the host's events over the ``days`` calendar days before
-    (days without events count as zero) divided by ``days``. Windows run over
-    one row per host and day, so a busy host is one small partition.
+    (days without events count as zero) divided by ``days``. Days on which a
+    host sent nothing are reported with zero events, up to the last day on which
+    any event arrived. Windows run over one row per host and day, so a busy host
+    is one small partition.
     """
-    events = read_table(spark, tables_dir, "security_events").select("host", "timestamp")
+    table = read_table(spark, tables_dir, "security_events")
+    last_day = table.agg(F.to_date(F.max("ingested_at")).alias("last_day"))
+    events = table.select("host", "timestamp")
     daily = (events.filter(F.col("host").isNotNull() & F.col("timestamp").isNotNull())
              .groupBy(host_key("host").alias("host"), F.to_date("timestamp").alias("day"))
              .agg(F.count(F.lit(1)).alias("events")))
+    silent = (daily.select("host", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("day"))
+              .distinct().join(F.broadcast(last_day), F.col("day") <= F.col("last_day"))
+              .select("host", "day", F.lit(0).cast("long").alias("events")))
+    daily = daily.unionByName(silent).groupBy("host", "day").agg(F.sum("events").alias("events"))
     day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
     trailing = Window.partitionBy("host").orderBy("_n").rangeBetween(-days, -1)
     with_base = (daily.withColumn("_n", day_number)
@@ -65,11 +73,18 @@ HOST_DAILY_VOLUME_DROP_SQL = """
 WITH d AS (
   SELECT lower(trim(host)) AS host, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS events
   FROM security_events WHERE host IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2),
+a AS (
+  SELECT host, day, CAST(sum(events) AS BIGINT) AS events FROM (
+    SELECT * FROM d
+    UNION ALL
+    SELECT DISTINCT host, day + CAST(n AS INTEGER), 0 FROM d, range(1, 8) AS r(n)
+    WHERE day + CAST(n AS INTEGER) <= (SELECT CAST(max(ingested_at) AT TIME ZONE 'UTC' AS DATE) FROM security_events))
+  GROUP BY host, day),
 b AS (
   SELECT *, CAST(coalesce(sum(events) OVER (PARTITION BY host ORDER BY day
                  RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS DOUBLE) / 7
     AS baseline
-  FROM d)
+  FROM a)
 SELECT host, day, events, baseline, (1 - CAST(events AS DOUBLE) / baseline) * 100 AS drop_pct
 FROM b WHERE baseline > 0 AND (1 - CAST(events AS DOUBLE) / baseline) * 100 >= 80"""
 

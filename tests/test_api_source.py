@@ -78,6 +78,30 @@ def test_alerts_stream_resumes_and_reads_late_rows(spark, sf001, tmp_path):
     assert_same(out, sf001, api_jobs.ALERTS_STREAM_READ_SQL)
 
 
+def test_alert_states_that_arrive_weeks_later_are_landed(spark, sf001, tmp_path):
+    alerts = spark.read.parquet(f"{sf001}/alerts.parquet")
+    landing, root = str(tmp_path / "alerts.parquet"), str(tmp_path / "run")
+    alerts.where("status = 'active'").repartition(3).write.parquet(landing)
+    api_jobs.alerts_stream_read(spark, sf001, root=root, source=landing)
+    alerts.where("status != 'active'").unionByName(alerts.limit(20)).repartition(3).write.mode("append").parquet(landing)
+    out = api_jobs.alerts_stream_read(spark, sf001, root=root, source=landing, max_files_per_trigger=1)
+    assert_same(out, sf001, api_jobs.ALERTS_STREAM_READ_SQL)
+
+
+@pytest.mark.parametrize("size", [1, 3, 10])
+def test_an_unreadable_page_ends_the_pull_however_pages_are_split(spark, size, tmp_path):
+    # Made-up responses for the test: the third of five pages is cut off.
+    rows = [(p, 1, "alerts", p, 200, '{"data": [{"id": "a' if p == 3 else f'{{"data": [{{"id": "a{p}"}}], "total_pages": 5}}')
+            for p in range(1, 6)]
+    pages = spark.createDataFrame(
+        rows, "response_id bigint, fetch_id bigint, resource string, page int, status_code int, body string")
+    api_jobs.register_sources(spark)
+    read = (spark.read.format("monitoring_api").option("transport", "archive").option("resource", "alerts")
+            .option("archive_path", api_jobs.archive_responses(pages, str(tmp_path / "archive")))
+            .option("backoff_seconds", "0").option("invalid_page", "stop").option("pages_per_partition", str(size)).load())
+    assert sorted(r.id for r in read.collect()) == ["a1", "a2"]
+
+
 def test_filters_become_request_params():
     import datetime as dt
 

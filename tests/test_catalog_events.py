@@ -1,3 +1,4 @@
+import json
 import datetime as dt
 
 import pytest
@@ -69,3 +70,15 @@ def test_sync_registry_upserts(spark, sf001):
     counts = {r.action: r.assets for r in inv.sync_counts(again).collect()}
     assert counts["created"] == 0
     assert after.count() == tables("entities").count() + plan.filter(F.col("action") == "created").count()
+
+
+def test_sync_keeps_other_traits(spark):
+    from pyspark.sql import functions as F
+
+    from feedhealth.operators.inventory import with_fingerprint
+    # Made-up traits for the test.
+    rows = [('{"kind": "VIEW", "fingerprint": "old", "n": {"a": 1}}',), ('{"kind": "VIEW"}',), ("{}",), (None,), ("junk",)]
+    got = spark.createDataFrame(rows, "traits string").select(with_fingerprint(F.col("traits"), F.lit("new")).alias("t")).collect()
+    assert [json.loads(r.t) for r in got] == [
+        {"kind": "VIEW", "fingerprint": "new", "n": {"a": 1}}, {"kind": "VIEW", "fingerprint": "new"},
+        *[{"fingerprint": "new"}] * 3]

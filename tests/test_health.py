@@ -18,15 +18,17 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 def test_volume_drop_finds_a_quiet_day(spark, tmp_path):
     import datetime as dt
-    # Made-up events for the test: a host with 10 events a day, then 1.
+    # Made-up events for the test: a host with 10 events a day, then 1, and one that falls silent.
     rows = []
     for day in range(8):
         n = 10 if day < 7 else 1
         rows += [(f"e{day}-{i}", dt.datetime(2026, 3, 1 + day, 12, i), "Host-A ") for i in range(n)]
-    df = spark.createDataFrame(rows, "event_id string, timestamp timestamp, host string")
+        rows += [(f"s{day}-{i}", dt.datetime(2026, 3, 1 + day, 13, i), "host-b") for i in range(10) if day < 7]
+    df = spark.createDataFrame(rows, "event_id string, timestamp timestamp, host string").selectExpr(
+        "*", "timestamp AS ingested_at")
     df.write.parquet(str(tmp_path / "security_events.parquet"))
     out = health.host_daily_volume_drop(spark, str(tmp_path)).collect()
-    assert [(r.host, r.day.day, r.events, r.baseline) for r in out] == [("host-a", 8, 1, 10.0)]
+    assert sorted((r.host, r.day.day, r.events, r.baseline) for r in out) == [("host-a", 8, 1, 10.0), ("host-b", 8, 0, 10.0)]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

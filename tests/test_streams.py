@@ -211,3 +211,13 @@ def test_single_batch_report_matches_sql(spark, request, folder, tmp_path):
           FROM security_events
         UNION ALL SELECT {head}, 'freshness', 'siem-raw-events', 0, NULL, NULL, NULL, NULL, NULL, 600"""
     assert_same(out, tables_dir, sql)
+
+
+@pytest.mark.parametrize("job", ["stream_report_table", "stream_windowed_volume", "security_events_bronze"])
+def test_streams_read_tables_of_several_files(spark, sf0001, job, tmp_path):
+    events = spark.read.parquet(f"{sf0001}/security_events.parquet")
+    events.repartition(4).write.parquet(str(tmp_path / "security_events.parquet"))
+    run = getattr(st, job)
+    total = {"stream_report_table": "sum(row_count)"}.get(job, "count(*)")
+    one, four = (run(spark, d).selectExpr(total).first()[0] for d in (sf0001, str(tmp_path)))
+    assert one == four and four
