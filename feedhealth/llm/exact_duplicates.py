@@ -41,8 +41,9 @@ def duplicate_members(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # The list of members grows with the corpus, so it is never broadcast.
     member_texts = written(texts.join(members.hint("merge"), "id"), "duplicate_texts")
 
-    kept = member_texts.where("id = keep_id").select("keep_id", "hash", F.col("content").alias("kept_content"))
-    mixed = written(member_texts.join(kept.dropDuplicates(["keep_id", "hash"]), ["keep_id", "hash"])
+    kept = written(member_texts.where("id = keep_id").select("keep_id", "hash", F.col("content").alias("kept_content"))
+                   .dropDuplicates(["keep_id", "hash"]), "kept_texts")
+    mixed = written(member_texts.join(kept, ["keep_id", "hash"])
                     .where("content != kept_content").select("hash").distinct(), "mixed_hashes")
     result = members.select("id", "keep_id", "group_size")
     if mixed.count() == 0:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -130,8 +130,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: int)
 def _links_in_cells(members: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
     """Links between members of a family that are in different parts.
 
-    ``members`` has ``leader``, ``node``, ``part`` and ``home``, the part of the
-    leader. Members outside the home part are compared with all members. A
+    ``members`` has ``leader``, ``node``, ``part``, ``home`` (the part of the
+    leader) and ``cells``, the number of cells on a side. Members outside the home part are compared with all members. A
     family is cut into cells of at most ``CELL`` members on either side, and a
     cell returns one link for each member and part it is linked with.
     """
@@ -156,10 +156,8 @@ def _links_in_cells(members: DataFrame, texts: DataFrame, width: int, similarity
         a, b = (pa.array([x[side] for x in links], pa.int64()) for side in (0, 1))
         return pa.table({"a": cell.column("node").take(a), "b": cell.column("node").take(b)})
 
-    cells = F.ceil(F.count("*").over(Window.partitionBy("leader")) / CELL).cast("int")
     own = F.pmod(F.hash("node"), F.col("cells"))
     every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
-    members = members.withColumn("cells", cells)
     placed = (members.select("leader", "node", "part", own.alias("row"), every.alias("column"), F.lit(False).alias("asks"))
               .unionByName(members.where("part != home").select(
                   "leader", "node", "part", every.alias("row"), own.alias("column"), F.lit(True).alias("asks"))))
@@ -213,7 +211,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     placed = families.join(parts, "node", "left").select("leader", "node", F.coalesce("component_id", "node").alias("part"))
     homes = placed.where("leader = node").select("leader", F.col("part").alias("home"))
-    open_families = placed.join(homes, "leader").where("part != home").select("leader", "home").distinct()
+    cells = families.groupBy("leader").agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells"))
+    open_families = written(placed.join(homes, "leader").where("part != home").select("leader", "home").distinct()
+                            .join(cells, "leader"), "open_leaders")
     members = written(placed.join(open_families, "leader"), "open_families")
     more = written(_links_in_cells(members, texts, width, similarity), "near_links")
     found = components(links.unionByName(more))
