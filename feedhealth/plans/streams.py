@@ -44,6 +44,16 @@ def _events_stream(spark, tables_dir, source: str | None = None, max_files_per_t
                        SECURITY_EVENTS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
 
+def _not_ahead(stream: DataFrame, tolerance: str = "10 MINUTES") -> DataFrame:
+    """Events whose time isn't past their arrival by more than the tolerance.
+
+    One event dated far ahead would push a watermark past every event after it.
+    Live outputs leave such events out; the stored results include them.
+    """
+    limit = F.col("ingested_at") + F.expr(f"INTERVAL {tolerance}")
+    return stream.where(F.coalesce(F.col("timestamp") <= limit, F.lit(True)))
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -128,7 +138,7 @@ def stream_windowed_volume(spark, tables_dir, root: str | None = None, source: s
     counts = (_events_stream(spark, tables_dir, source, max_files_per_trigger).writeStream
               .foreachBatch(lambda df, batch_id: deltas.write(window_counts(df, minutes), batch_id))
               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    windows = (windowed_volume_events(_events_stream(spark, tables_dir, source, max_files_per_trigger),
+    windows = (windowed_volume_events(_not_ahead(_events_stream(spark, tables_dir, source, max_files_per_trigger)),
                                       RAW_POINT, minutes=minutes, watermark=watermark)
                .writeStream.outputMode("append")
                .foreachBatch(lambda df, batch_id: telemetry.write(df, batch_id))
@@ -275,14 +285,18 @@ def stream_heartbeat_timeout(spark, tables_dir, root: str | None = None, source:
 
     root = root or work_path(spark, "stream_heartbeat_timeout")
     ship_package(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = _events_stream(spark, tables_dir, source, max_files_per_trigger)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB)
+    stream = _not_ahead(_events_stream(spark, tables_dir, source, max_files_per_trigger))
     live = BatchTable(f"{root}/live_silences", stream="security_events")
     timers = (silence_timers(stream, timeout_seconds, watermark).writeStream
               .foreachBatch(lambda df, batch_id: live.write(df, batch_id))
               .option("checkpointLocation", f"{root}/checkpoint_timers").trigger(availableNow=True).start())
-    timers.awaitTermination()
+    try:
+        timers.awaitTermination()
+    finally:
+        spark.conf.set(provider, before) if before else spark.conf.unset(provider)
     consumed = spark.read.schema(SECURITY_EVENTS_SCHEMA).parquet(
         source or table_path(tables_dir, "security_events"))
     return silence_gaps(consumed, timeout_seconds)

@@ -221,3 +221,22 @@ def test_streams_read_tables_of_several_files(spark, sf0001, job, tmp_path):
     total = {"stream_report_table": "sum(row_count)"}.get(job, "count(*)")
     one, four = (run(spark, d).selectExpr(total).first()[0] for d in (sf0001, str(tmp_path)))
     assert one == four and four
+
+
+def test_an_event_dated_ahead_does_not_stop_live_windows(spark, sf0001, tmp_path):
+    from feedhealth.schemas import SECURITY_EVENTS_SCHEMA
+    events = spark.read.schema(SECURITY_EVENTS_SCHEMA).parquet(f"{sf0001}/security_events.parquet")
+    counts = []
+    for name in ("plain", "ahead"):
+        folder = str(tmp_path / name / "events")
+        first = events.orderBy("timestamp").limit(200)
+        if name == "ahead":  # made up for the test: an event a year after it arrived
+            late = first.limit(1).withColumn("timestamp", F.expr("ingested_at + INTERVAL 1 YEAR"))
+            first = first.unionByName(late)
+        first.coalesce(1).write.parquet(folder)
+        root = str(tmp_path / name / "run")
+        st.stream_windowed_volume(spark, sf0001, root=root, source=folder)
+        events.coalesce(1).write.mode("append").parquet(folder)
+        st.stream_windowed_volume(spark, sf0001, root=root, source=folder)
+        counts.append(TelemetryTable(f"{root}/telemetry", stream="security_events_windows").events(spark).count())
+    assert counts[0] == counts[1] > 0
