@@ -217,3 +217,54 @@ SELECT flow_name, count(*) AS alerts,
                         AND epoch_us(started_at) - epoch_us(prev) <= 3600000000) AS DOUBLE) * 100
     / count(*) AS reopen_pct
 FROM s GROUP BY flow_name"""
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def flow_blind_time_daily(spark, tables_dir, as_of=None) -> DataFrame:
+    """Per flow and UTC day: how long its assets were blind, with overlapping alerts counted once.
+
+    An alert's rows are one gap, from its earliest start to its latest end, or
+    to as_of while it is open. Gaps are cut at midnight first, so the overlaps
+    of an asset are settled within one day, and a long gap is spread over tasks.
+    """
+    from ..functions.time import as_of_column
+
+    now = F.unix_micros(as_of_column(as_of))
+    gaps = (read_table(spark, tables_dir, "alerts").filter(F.col("flow_name").isNotNull())
+            .groupBy("flow_name", "asset_identifier", "id")
+            .agg(F.unix_micros(F.min("started_at")).alias("s"),
+                 F.least(F.coalesce(F.unix_micros(F.max("resolved_at")), now), now).alias("e"))
+            .filter(F.col("e") > F.col("s")))
+    day = lambda micros: F.floor(micros / DAY_MICROS)
+    cut = (gaps.withColumn("d", F.explode(F.sequence(day(F.col("s")), day(F.col("e") - 1))))
+           .withColumns({"s": F.greatest("s", F.col("d") * DAY_MICROS), "e": F.least("e", (F.col("d") + 1) * DAY_MICROS)}))
+    earlier = (Window.partitionBy("flow_name", "asset_identifier", "d").orderBy("s", "e", "id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    seen = F.greatest("s", F.coalesce(F.max("e").over(earlier), F.col("s")))
+    per_asset = (cut.withColumn("fresh", F.greatest(F.lit(0), F.col("e") - seen))
+                 .groupBy("flow_name", "asset_identifier", "d")
+                 .agg(F.sum("fresh").alias("blind"), F.count(F.lit(1)).alias("alerts")))
+    return (per_asset.groupBy("flow_name", F.date_from_unix_date(F.col("d").cast("int")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("blind_assets"),
+                 F.floor(F.sum("blind") / 1_000_000).alias("blind_seconds"), F.sum("alerts").alias("alerts")))
+
+
+FLOW_BLIND_TIME_DAILY_SQL = """
+WITH a AS (SELECT epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') AS now),
+g AS (
+  SELECT flow_name, asset_identifier, id, epoch_us(min(started_at)) AS s,
+    least(coalesce(epoch_us(max(resolved_at)), any_value(now)), any_value(now)) AS e
+  FROM alerts, a WHERE flow_name IS NOT NULL GROUP BY flow_name, asset_identifier, id),
+p AS (
+  SELECT flow_name, asset_identifier, id, d, greatest(s, d * 86400000000) AS s, least(e, (d + 1) * 86400000000) AS e
+  FROM (SELECT *, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM g WHERE e > s)),
+m AS (
+  SELECT *, max(e) OVER (PARTITION BY flow_name, asset_identifier, d ORDER BY s, e, id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM p)
+SELECT flow_name, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, count(DISTINCT asset_identifier) AS blind_assets,
+  CAST(sum(greatest(0, e - greatest(s, coalesce(earlier, s)))) // 1000000 AS BIGINT) AS blind_seconds,
+  count(*) AS alerts
+FROM m GROUP BY flow_name, d"""

@@ -43,3 +43,11 @@ def test_alert_reopen_matches_sql(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same(health.alert_reopen_by_flow(spark, tables_dir), tables_dir,
                 health.ALERT_REOPEN_BY_FLOW_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_blind_time_matches_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    out = health.flow_blind_time_daily(spark, tables_dir)
+    assert_same(out, tables_dir, health.FLOW_BLIND_TIME_DAILY_SQL)
+    assert out.where("blind_seconds > 86400 * blind_assets").count() == 0
