@@ -41,3 +41,41 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_col: str,
     out = joined.select(*[F.col(c) for c in df.columns],
                         *[prev.getField(c).alias(prefix + c) for c in carried])
     return out
+
+
+def place_among(points: DataFrame, times: DataFrame, key: str, at: str, sums: Sequence[str] = (),
+                bucket_seconds: int = 3600) -> DataFrame:
+    """Place each point among its key's times, however many of either a key has.
+
+    Adds to every point the ``sums`` over the times before it, and the nearest
+    times ``last_before`` (earlier than the point) and ``first_from`` (at the
+    point or later), null where there are none. Points and times are sorted
+    together per key and time bucket; what lies in other buckets comes from one
+    summary row per bucket. ``key`` and ``at`` must be non-null.
+    """
+    payload = [c for c in points.columns if c not in (key, at)]
+    p = points.select(key, at, F.struct(*payload).alias("_point"), F.lit(False).alias("_is_time"))
+    t = times.select(key, at, F.lit(True).alias("_is_time"), F.col(at).alias("_time"), *sums)
+    bucket = F.floor(F.unix_micros(at) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    rows = p.unionByName(t, allowMissingColumns=True).withColumn("_bucket", bucket)
+
+    near = Window.partitionBy(key, "_bucket")
+    upto = near.orderBy(at, "_is_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = near.orderBy(F.col(at).desc(), F.col("_is_time").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = rows.select(key, at, "_bucket", "_is_time", "_point", F.max("_time").over(upto).alias("_last"),
+                         F.min("_time").over(onward).alias("_first"),
+                         *[F.sum(s).over(upto).alias(f"_near_{s}") for s in sums]).where(~F.col("_is_time"))
+
+    per_bucket = rows.groupBy(key, "_bucket").agg(F.max("_time").alias("_max"), F.min("_time").alias("_min"),
+                                                  *[F.sum(s).alias(s) for s in sums])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    far = per_bucket.select(key, "_bucket", F.max("_max").over(earlier).alias("_far_last"),
+                            F.min("_min").over(later).alias("_far_first"),
+                            *[F.sum(s).over(earlier).alias(f"_far_{s}") for s in sums])
+    return placed.join(far, [key, "_bucket"]).select(
+        key, at, *[F.col(f"_point.{c}").alias(c) for c in payload],
+        F.coalesce("_last", "_far_last").alias("last_before"),
+        F.coalesce("_first", "_far_first").alias("first_from"),
+        *[(F.coalesce(f"_near_{s}", F.lit(0)) + F.coalesce(f"_far_{s}", F.lit(0))).alias(s) for s in sums])
