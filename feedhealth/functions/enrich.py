@@ -2,7 +2,7 @@
 
 The built-in classifier and extractor are rule-based and run as native
 Spark expressions (no Python per row). A language model can be injected
-instead: :class:`ModelClassifier` and :class:`ModelText` wrap a Python
+instead: :class:`ModelClassifier`, :class:`ModelExtractor` and :class:`ModelText` wrap a Python
 callable that takes a whole batch of texts, and run it through an
 Arrow-batched pandas UDF, so calls are batched per partition.
 """
@@ -230,3 +230,38 @@ class ModelText:
             return out
 
         return generate(prompt)
+
+
+@dataclass(frozen=True)
+class ModelExtractor:
+    """Extract several fields with an injected model: ``extract(texts, fields) -> dicts``.
+
+    Runs as an Arrow-batched pandas UDF. A field that an answer lacks, or gives as
+    anything but text, becomes null and adds to ``faulty_fields`` of that text.
+    """
+
+    extract: Callable[[list, Sequence[str]], list]
+    fields: Sequence[str] = INSIGHT_FIELDS
+
+    def schema(self) -> T.StructType:
+        return T.StructType([*[T.StructField(f, T.StringType()) for f in self.fields],
+                             T.StructField("faulty_fields", T.IntegerType())])
+
+    def __call__(self, text: Column) -> Column:
+        _ship()
+        extract, fields = self.extract, tuple(self.fields)
+
+        @F.pandas_udf(self.schema())
+        def fill(texts: pd.Series) -> pd.DataFrame:
+            known = texts.notna()
+            answers = iter(extract(texts[known].tolist(), fields) if known.any() else [])
+            rows = []
+            for has_text in known:
+                answer = next(answers) if has_text else {}
+                answer = answer if isinstance(answer, dict) else {}
+                values = [answer.get(f) if isinstance(answer.get(f), str) else None for f in fields]
+                rows.append([*values, sum(v is None and (f not in answer or answer[f] is not None)
+                                          for f, v in zip(fields, values)) if has_text else 0])
+            return pd.DataFrame(rows, columns=[*fields, "faulty_fields"])
+
+        return fill(text)

@@ -192,8 +192,7 @@ def alert_lifecycle(telemetry: DataFrame, as_of=None, max_null_rate: float = DEF
 
 def lifecycle_to_alerts(lifecycle: DataFrame, tenant_id: str = "default") -> DataFrame:
     """Shape evaluated alerts like the alerts resource, with a stable id per (subject, rule, start)."""
-    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
-                             [*SUBJECT, "rule", "started_at"]])
+    key = F.to_json(F.struct(*SUBJECT, "rule", F.unix_micros("started_at").alias("started_at")))
     severity = F.when(F.col("rule") == "silence", "high").otherwise("medium")
     return lifecycle.select(
         F.sha2(key, 256).substr(1, 32).alias("id"),

@@ -9,13 +9,14 @@ with one aggregation by id; no table is rewritten in place.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import ALERT_COLUMNS, ENTITY_COLUMNS
+from ..schemas import ALERT_COLUMNS, ENTITY_COLUMNS, resource_schema
 
 
 def _alert_priority():
@@ -40,8 +41,7 @@ class AlertStateLog:
 
     ``append`` writes a batch under ``batch_id=<n>`` with dynamic partition
     overwrite, so re-running a batch replaces it. ``current`` merges the
-    whole log by id. ``compact`` writes the current view as one batch that
-    supersedes the batches it covers (same result, smaller log).
+    whole log by id.
     """
 
     def __init__(self, spark, path: str):
@@ -60,6 +60,56 @@ class AlertStateLog:
         return merge_alert_states(self.log())
 
 
+class EvaluatedAlertLog:
+    """Alert states of successive evaluations, of which only the changes are stored.
+
+    ``record`` compares an evaluation's alerts with the current ones and appends
+    those that are new or changed, and as withdrawn those that the evaluation no
+    longer finds (late telemetry disproved or moved them). ``compact`` stores the
+    current alerts as a new base, and readers open nothing older than the newest
+    base. Files of earlier entries stay for the table's own retention to remove.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _entries(self) -> DataFrame:
+        from pyspark.errors import AnalysisException
+        schema = resource_schema("alerts").add("withdrawn", "boolean").add("kind", "string").add("entry", "long")
+        try:
+            return self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def _write(self, kind: str, rows: DataFrame) -> None:
+        # Numbered by folder, not by rows: an evaluation without changes leaves an empty entry.
+        taken = [int(n) for f in self._entries().inputFiles() for n in re.findall(r"/entry=(\d+)/", f)]
+        number = max(taken, default=-1) + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/kind={kind}/entry={number}")
+
+    def current(self) -> DataFrame:
+        """One row per alert that the newest evaluation found, in its state then."""
+        entries = self._entries()
+        base = F.coalesce(entries.where("kind = 'base'").agg(F.max("entry")).scalar(), F.lit(0))
+        newest = (entries.where(F.col("entry") >= base).groupBy("id")
+                  .agg(F.max_by(F.struct(*ALERT_COLUMNS, "withdrawn"), "entry").alias("_state")))
+        return newest.where("not _state.withdrawn").select("_state.*").drop("withdrawn")
+
+    def record(self, alerts: DataFrame) -> None:
+        """Append what differs between ``alerts``, one row per id, and the current alerts."""
+        def state(name):
+            return F.struct(*ALERT_COLUMNS).alias(name)
+        both = (alerts.select("id", state("_new")).join(self.current().select("id", state("_old")), "id", "full_outer")
+                .where(~F.col("_new").eqNullSafe(F.col("_old"))))
+        self._write("changes", both.select(F.coalesce("_new", "_old").alias("_state"),
+                                           F.col("_new").isNull().alias("withdrawn")).select("_state.*", "withdrawn"))
+
+    def compact(self) -> None:
+        """Store the current alerts as the new base of the log."""
+        self._write("base", self.current().withColumn("withdrawn", F.lit(False)))
+
+
 def merge_registry(registry: DataFrame, items: DataFrame) -> DataFrame:
     """Merge entity items (with fetch_id and page) into the registry keyed by id.
 

@@ -80,6 +80,11 @@ def alerts_extracted(spark, tables_dir, extractor=None) -> DataFrame:
             .drop("severity", "started_at"))
 
 
+def remediation_worklist(spark, tables_dir, as_of=None, extractor=None, faults=None) -> DataFrame:
+    """All open alerts as tasks: one per affected component and recommended action."""
+    return en.remediation_worklist(_alerts(spark, tables_dir), as_of, extractor, faults)
+
+
 def alert_context_summary(spark, tables_dir, summarizer=None) -> DataFrame:
     """Eight-line context over active alerts and an executive summary of at most 50 words."""
     ctx = en.alert_context(_alerts(spark, tables_dir))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.time import parse_as_of
 from ..operators import evaluate as ev
-from ..operators.upsert import AlertStateLog
+from ..operators.upsert import AlertStateLog, EvaluatedAlertLog
 from ..session import work_path
-from ..tables import read_table
+from ..tables import read_table, table_path
 
 
 def _telemetry(spark, tables_dir) -> DataFrame:
@@ -63,6 +66,27 @@ def current_evaluated_alerts(spark, alerts_log: str) -> DataFrame:
     return AlertStateLog(spark, alerts_log).current()
 
 
+def evaluated_alerts_current(spark, tables_dir, as_of=None, root: str | None = None, earlier_hours=(24, 6)) -> DataFrame:
+    """Current state of all alerts evaluated from telemetry, over successive evaluations.
+
+    Telemetry is evaluated ``earlier_hours`` before ``as_of`` and at ``as_of``, as a
+    scheduler would; each evaluation adds its changes to the log under ``root``,
+    which is then compacted. The current alerts are also written as
+    ``<root>/alerts.parquet``, so every alert metric runs on ``root``.
+    """
+    root = (root or work_path(spark, "evaluated_alerts")).rstrip("/")
+    telemetry = _telemetry(spark, tables_dir)
+    log = EvaluatedAlertLog(spark, f"{root}/alert_log")
+    until = parse_as_of(as_of)
+    for hours in (*sorted(earlier_hours, reverse=True), 0):
+        log.record(ev.lifecycle_to_alerts(ev.alert_lifecycle(telemetry, until - dt.timedelta(hours=hours))))
+    log.compact()
+    log.current().write.mode("overwrite").parquet(table_path(root, "alerts"))
+    return read_table(spark, root, "alerts").select(
+        "id", "flow_name", "asset_identifier", F.col("pulse_label").alias("rule"), "alert_type", "severity", "status",
+        "started_at", "resolved_at", "pulse_label")
+
+
 _AS_OF = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
 _SAME = ("a.integration_point IS NOT DISTINCT FROM b.integration_point "
          "AND a.table_name IS NOT DISTINCT FROM b.table_name")

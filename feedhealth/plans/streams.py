@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 import logging
 
-from ..functions.time import report_time
+from ..functions.time import as_of_column, report_time
 from ..operators import evaluate as ev
+from ..operators.clean_events import CLEAN_COLUMNS, cleaned, merge_deliveries
 from ..operators.metrics import ALERT_MEASURES, ALERT_VISIBILITY
 from ..operators.profile import Profile
+from ..operators.staleness import fresh_spans, stale_alerts
 from ..operators.telemetry import to_telemetry
 from ..schemas import SECURITY_EVENTS_SCHEMA, TELEMETRY_SCHEMA
 from ..session import ensure_utc, ship_package, work_path
 from ..streaming.files import file_stream
-from ..streaming.report import report_and_append, streaming_sink
+from ..streaming.report import report_and_append, report_batch, streaming_sink
 from ..streaming.sinks import BatchTable, TelemetryTable
 from ..tables import table_path
 
@@ -244,6 +246,50 @@ def events_to_alert_metrics(spark, tables_dir, root: str | None = None, source:
     return ALERT_VISIBILITY.bind(alerts, when).query(["severity", "alert_type"], ALERT_MEASURES)
 
 
+def security_events_deduplicated(spark, tables_dir, root: str | None = None, source: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One clean row per event from a stream that delivers events more than once.
+
+    Each micro-batch is cleaned and merged by event id, and the merged batches are
+    merged again into the clean table, so a repeat counts however late it comes and
+    no state is kept between batches.
+    """
+    root = root or work_path(spark, "security_events_deduplicated")
+    merged = BatchTable(f"{root}/deliveries", stream="security_events")
+    _run(_events_stream(spark, tables_dir, source, max_files_per_trigger),
+         lambda batch, batch_id: merged.write(merge_deliveries(cleaned(batch)), batch_id), f"{root}/checkpoint")
+    clean = merge_deliveries(merged.read(spark, schema=cleaned(spark.createDataFrame([], SECURITY_EVENTS_SCHEMA)).schema))
+    clean.select("event_id", *CLEAN_COLUMNS, "first_ingested_at", "deliveries").write.mode("overwrite").parquet(
+        f"{root}/security_events_clean")
+    return spark.read.parquet(f"{root}/security_events_clean")
+
+
+def stream_freshness_alerts(spark, tables_dir, root: str | None = None, source: str | None = None,
+                            max_files_per_trigger: int | None = None, max_delay_seconds: int = 3600,
+                            as_of=None) -> DataFrame:
+    """Stale-data alerts per feed, raised and resolved by the event times of the stream.
+
+    Each micro-batch reports every feed's newest event and its lag as telemetry, and
+    stores the spans in which its events keep feeds fresh. The alerts are the gaps
+    between all spans stored so far: an active alert resolves once its feed recovers.
+    """
+    root = root or work_path(spark, "stream_freshness_alerts")
+    telemetry = TelemetryTable(f"{root}/telemetry", stream=RAW_POINT)
+    spans = BatchTable(f"{root}/fresh_spans", stream="security_events")
+    arrived = _events_stream(spark, tables_dir, source, max_files_per_trigger).where(
+        F.col("ingested_at") <= as_of_column(as_of))
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        report_batch(batch, batch_id, telemetry, integration_point=RAW_POINT, asset_column="feed",
+                     event_time_column="timestamp", max_delay_seconds=max_delay_seconds)
+        spans.write(fresh_spans(batch, max_delay_seconds), batch_id)
+
+    _run(arrived, handler, f"{root}/checkpoint")
+    stored = spans.read(spark, schema="feed string, first_arrival timestamp, first_newest timestamp, "
+                                      "fresh_from timestamp, fresh_until timestamp")
+    return stale_alerts(stored, max_delay_seconds, as_of)
+
+
 STREAM_WINDOWED_VOLUME_SQL = """
 SELECT host, make_timestamp((epoch_us("timestamp") // 300000000) * 300000000) AS window_start,
   make_timestamp((epoch_us("timestamp") // 300000000) * 300000000 + 300000000) AS window_end,
@@ -315,3 +361,31 @@ s AS (SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS prev FROM
 SELECT host, prev AT TIME ZONE 'UTC' AS silent_from, ts AT TIME ZONE 'UTC' AS silent_until,
   date_sub('second', prev, ts) AS silent_seconds
 FROM s WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > 3600000000"""
+
+STREAM_FRESHNESS_ALERTS_SQL = """
+WITH a AS (SELECT feed, ingested_at AS arrived, max("timestamp") AS newest FROM security_events
+           WHERE "timestamp" <= ingested_at AND ingested_at <= TIMESTAMPTZ '2026-03-30 00:00:00+00' GROUP BY 1, 2),
+r AS (SELECT feed, arrived, max(newest) OVER (PARTITION BY feed ORDER BY arrived) AS newest FROM a),
+g AS (SELECT *, count(*) FILTER (WHERE arrived - newest <= INTERVAL 1 HOUR) OVER (PARTITION BY feed ORDER BY arrived) AS k
+      FROM r),
+p AS (SELECT feed, k, min(arrived) AS arrived, arg_min(newest, arrived) AS newest FROM g GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN k = 0 THEN arrived ELSE newest + INTERVAL 1 HOUR END AS started_at,
+        lead(arrived) OVER (PARTITION BY feed ORDER BY k) AS resolved_at FROM p)
+SELECT feed, started_at AT TIME ZONE 'UTC' AS started_at, resolved_at AT TIME ZONE 'UTC' AS resolved_at,
+  CASE WHEN resolved_at IS NULL THEN 'active' ELSE 'resolved' END AS status, 'degradation' AS alert_type,
+  newest AT TIME ZONE 'UTC' AS newest_event_at
+FROM s
+WHERE coalesce(resolved_at, TIMESTAMPTZ '2026-03-30 00:00:00+00') > started_at OR (k = 0 AND resolved_at IS NULL)"""
+
+SECURITY_EVENTS_DEDUPLICATED_SQL = r"""
+WITH ip AS (SELECT *, trim(source_ip) AS s, trim(dest_ip) AS d,
+    '^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\.|$)){4}$' AS v4, '^[0-9a-fA-F:]*:[0-9a-fA-F:]*$' AS v6 FROM security_events),
+c AS (SELECT event_id, "timestamp" AS ts, nullif(lower(trim(host)), '') AS host,
+    CASE WHEN regexp_matches(s, v4) AND s NOT LIKE '%.' OR regexp_matches(s, v6) THEN s END AS source_ip,
+    CASE WHEN regexp_matches(d, v4) AND d NOT LIKE '%.' OR regexp_matches(d, v6) THEN d END AS dest_ip,
+    nullif(lower(trim(event_type)), '') AS event_type, nullif(lower(trim(severity)), '') AS severity, feed, ingested_at,
+    min(ingested_at) OVER (PARTITION BY event_id) AS first_at, count(*) OVER (PARTITION BY event_id) AS deliveries FROM ip)
+SELECT event_id, min(ts) AT TIME ZONE 'UTC' AS "timestamp", min(host) AS host, min(source_ip) AS source_ip,
+  min(dest_ip) AS dest_ip, min(event_type) AS event_type, min(severity) AS severity, min(feed) AS feed,
+  first_at AT TIME ZONE 'UTC' AS first_ingested_at, deliveries
+FROM c WHERE ingested_at = first_at GROUP BY event_id, first_at, deliveries"""
