@@ -84,7 +84,29 @@ def alerts_stream_read(spark, tables_dir, root: str | None = None, source: str |
     of an alert is thus landed however long after its start it arrives.
     """
     ensure_utc(spark)
-    root = root or work_path(spark, "alerts_stream_read")
+    stream = file_stream(spark, source or table_path(tables_dir, "alerts"), resource_schema("alerts"),
+                         max_files_per_trigger=max_files_per_trigger)
+    return land_alert_stream(stream, root or work_path(spark, "alerts_stream_read"))
+
+
+def pull_alerts_stream(spark, options: dict, root: str | None = None) -> DataFrame:
+    """Read alerts from the monitoring API as a stream and land every distinct state once.
+
+    ``options`` are those of the ``monitoring_api`` source. The checkpoint under
+    ``root`` keeps the position in ``started_at``; the next run goes on from there.
+    Unless ``lookback_seconds`` says how long an alert stays open at most, every
+    range looks back to the first alert, so that no later state is missed.
+    """
+    ensure_utc(spark)
+    register_sources(spark)
+    options = {"lookback_seconds": "all", **options, "resource": "alerts"}
+    stream = spark.readStream.format("monitoring_api").options(**options).load()
+    return land_alert_stream(stream, root or work_path(spark, "pull_alerts_stream"))
+
+
+def land_alert_stream(stream: DataFrame, root: str) -> DataFrame:
+    """Append to the landed alerts under ``root`` those rows of a stream that differ from all before."""
+    spark = stream.sparkSession
     landed = BatchTable(f"{root}/landed", stream="alerts")
     schema = resource_schema("alerts").add("sink_batch", T.IntegerType())
 
@@ -94,8 +116,6 @@ def alerts_stream_read(spark, tables_dir, root: str | None = None, source: str |
                .join(before.select(row_key(ALERT_COLUMNS).alias("_state")), "_state", "left_anti"))
         landed.write(new.select(*ALERT_COLUMNS).sortWithinPartitions("started_at"), batch_id)
 
-    stream = file_stream(spark, source or table_path(tables_dir, "alerts"), resource_schema("alerts"),
-                         max_files_per_trigger=max_files_per_trigger)
     (stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return landed.read(spark, schema=resource_schema("alerts")).select(*ALERT_COLUMNS)

@@ -9,8 +9,6 @@ stopped; a replayed micro-batch overwrites its own partitions.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -229,21 +227,53 @@ def security_events_silver(spark, tables_dir, root: str | None = None, source: s
     return silver.read(spark).select(*SILVER_COLUMNS)
 
 
+def host_hours(events: DataFrame) -> DataFrame:
+    """Per host and hour of event time: first and last event, events, and events without a type."""
+    rows = events.where(F.col("host").isNotNull() & F.col("timestamp").isNotNull())
+    return rows.groupBy("host", F.date_trunc("HOUR", "timestamp").alias("hour")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type").isNull()).alias("untyped"))
+
+
+def host_hour_telemetry(hours: DataFrame) -> DataFrame:
+    """Telemetry of host-hours, dated by the events: two heartbeats, volume and completeness.
+
+    No silence of an hour or more fits between an hour's first and last event, so
+    these two heartbeats show every such silence.
+    """
+    def event(kind, at, **fields):
+        known = {"interval_seconds": "int", "row_count": "bigint", "null_counts": "map<string,bigint>", "total_rows": "bigint"}
+        return F.struct(F.lit(kind).alias("type"), F.col(at).alias("timestamp"),
+                        *[fields.get(n, F.lit(None)).cast(t).alias(n) for n, t in known.items()])
+
+    reports = F.array(event("heartbeat", "first", interval_seconds=F.lit(3600)),
+                      event("heartbeat", "last", interval_seconds=F.lit(3600)),
+                      event("volume", "last", row_count=F.col("events")),
+                      event("completeness", "last", total_rows=F.col("events"),
+                            null_counts=F.create_map(F.lit("event_type"), F.col("untyped"))))
+    return to_telemetry(hours.select(F.lit(RAW_POINT).alias("integration_point"), F.col("host").alias("table_name"),
+                                     F.explode(reports).alias("_r")).select("integration_point", "table_name", "_r.*"))
+
+
 def events_to_alert_metrics(spark, tables_dir, root: str | None = None, source: str | None = None,
                             max_files_per_trigger: int | None = None, as_of=None) -> DataFrame:
     """End to end: stream events into per-host telemetry, evaluate alerts, report metrics.
 
-    The stream writes per-host telemetry; the alert lifecycle is evaluated on
-    it at ``as_of`` (default: now, after the stream) and the alert metric view
-    is queried by severity and alert type.
+    Each micro-batch stores its figures per host and hour of event time. Added up,
+    they are the telemetry from which alerts are evaluated at ``as_of``, so neither
+    the size of the batches nor the time of the run changes the result.
     """
     root = root or work_path(spark, "events_to_alert_metrics")
-    sink = TelemetryTable(f"{root}/telemetry", stream=RAW_POINT)
-    _run(_events_stream(spark, tables_dir, source, max_files_per_trigger), streaming_sink(sink, **_raw_report_params("host")),
-         f"{root}/checkpoint")
-    when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    alerts = ev.lifecycle_to_alerts(ev.alert_lifecycle(sink.events(spark), when))
-    return ALERT_VISIBILITY.bind(alerts, when).query(["severity", "alert_type"], ALERT_MEASURES)
+    stored = BatchTable(f"{root}/host_hours", stream=RAW_POINT)
+    _run(_events_stream(spark, tables_dir, source, max_files_per_trigger),
+         lambda batch, batch_id: stored.write(host_hours(batch), batch_id), f"{root}/checkpoint")
+    parts = stored.read(spark, schema="host string, hour timestamp, first timestamp, last timestamp, events bigint, untyped bigint")
+    hours = parts.groupBy("host", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                              F.sum("events").alias("events"), F.sum("untyped").alias("untyped"))
+    telemetry = TelemetryTable(f"{root}/telemetry", stream=RAW_POINT)
+    telemetry.write(host_hour_telemetry(hours), 0)
+    alerts = ev.lifecycle_to_alerts(ev.alert_lifecycle(telemetry.events(spark), as_of))
+    return ALERT_VISIBILITY.bind(alerts, as_of).query(["severity", "alert_type"], ALERT_MEASURES)
 
 
 def security_events_deduplicated(spark, tables_dir, root: str | None = None, source: str | None = None,

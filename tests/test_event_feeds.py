@@ -54,3 +54,20 @@ def test_feed_that_is_never_fresh(spark, tmp_path):
     alert = streams.stream_freshness_alerts(spark, str(tmp_path)).first()
     assert alert.started_at == dt.datetime(2026, 3, 1, 2) and alert.newest_event_at == dt.datetime(2026, 3, 1, 0)
     assert alert.status == "active" and alert.resolved_at is None
+
+
+def test_alert_metrics_show_a_known_silence_whatever_the_batches(spark, tmp_path):
+    # Made-up events for the test: one host reports every half hour, with a silence of ten hours.
+    times = [dt.datetime(2026, 3, 29) + dt.timedelta(minutes=30 * i) for i in range(49) if not 8 < i < 28]
+    rows = spark.createDataFrame([(f"e{i}", t, "host-a", "login", t) for i, t in enumerate(times)],
+                                 "event_id string, timestamp timestamp, host string, event_type string, ingested_at timestamp")
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in SECURITY_EVENTS_SCHEMA.fields])
+    found = []
+    for files in (1, 4):
+        rows.repartition(files).write.parquet(str(tmp_path / f"landing{files}"))
+        found.append(streams.events_to_alert_metrics(spark, "", source=str(tmp_path / f"landing{files}"),
+                                                     max_files_per_trigger=1).collect())
+    assert found[0] == found[1] and len(found[0]) == 1
+    assert found[0][0].alert_type == "silence" and found[0][0].resolved_alerts == 1
+    assert found[0][0].max_gap_hours == 9
