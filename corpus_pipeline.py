@@ -33,11 +33,11 @@ def near_copies_removed(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents sampled at their mixing rates, each once at most.
 
-    A surplus of a tenth puts the rates of clean documents above one, so all of
-    them stay; junk and toxic text is thinned out.
+    All clean documents stay; junk and toxic text is thinned out where it
+    exceeds its share.
     """
     labels = read_table(spark, tables_dir, "labels").select("doc_id", mixing.label_domain().alias("domain"))
-    rates = mixing.mix(docs, labels, surplus=1.1).where("copies > 0").select(F.col("id").alias("doc_id"))
+    rates = mixing.mix(docs, labels, whole="clean").where("copies > 0").select(F.col("id").alias("doc_id"))
     return docs.join(rates.distinct().hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -106,20 +106,26 @@ def memberships(docs: DataFrame, model: np.ndarray, id_column: str = "doc_id", t
     return docs.select(id_column, text_column).mapInArrow(predict, f"id {kind}, n_tokens long, posterior array<double>")
 
 
-def _rates(posterior: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Rates after the given gradient steps: each moves a rate by the steps of its domains, then to zero at least."""
+def _rates(posterior: np.ndarray, steps: np.ndarray, whole: str | None = None) -> np.ndarray:
+    """Rates after the given gradient steps: each moves a rate by the steps of its domains, then to its least value.
+
+    That is one for documents whose likeliest domain is ``whole``, and zero for all others.
+    """
     rates = np.ones(len(posterior))
+    least = np.zeros(len(posterior)) if whole is None else (posterior.argmax(axis=1) == DOMAINS.index(whole)).astype(float)
     for step in steps:
-        rates = np.maximum(0, rates - posterior @ step)
+        rates = np.maximum(least, rates - posterior @ step)
     return rates
 
 
-def fit_rates(members: DataFrame, weights: Mapping[str, float], surplus: float = 1.0, tolerance: float = 0.002,
+def fit_rates(members: DataFrame, weights: Mapping[str, float], whole: str | None = None, tolerance: float = 0.002,
               most_steps: int = 60) -> np.ndarray:
     """Gradient steps (steps x domains) that lead from equal rates to the target weights.
 
     The target total is the most that the scarcest wanted domain can supply
-    without repeating documents, times ``surplus``. A pass sums the expected
+    without repeating documents. With ``whole``, that domain alone sets the
+    total and keeps all its documents; the weights of the others are upper
+    limits, so a domain below its limit stays as it is. A pass sums the expected
     tokens by domain on Spark; a document's rate follows from its posterior and
     the steps so far, so only a few numbers are exchanged. The step size of one
     suits any data, because posteriors add up to one.
@@ -132,7 +138,7 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], surplus: float =
             total = np.zeros(len(DOMAINS))
             for batch in batches:
                 posterior = batch.column(1).flatten().to_numpy().reshape(-1, len(DOMAINS))
-                total += (batch.column(0).to_numpy() * _rates(posterior, steps)) @ posterior
+                total += (batch.column(0).to_numpy() * _rates(posterior, steps, whole)) @ posterior
             yield pa.RecordBatch.from_arrays([pa.array(range(len(DOMAINS))), pa.array(total)], names=["domain", "n"])
 
         found = members.select("n_tokens", "posterior").mapInArrow(add, "domain long, n double").groupBy("domain").agg(
@@ -143,38 +149,44 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], surplus: float =
     steps = np.zeros((0, len(DOMAINS)))
     held = expected(steps)
     size = np.maximum(held, 1e-6 * max(1.0, held.sum()))
-    supply = [h / w for h, w in zip(held, wanted / wanted.sum(), strict=True) if w > 0 and h > 0]
-    target = surplus * min(supply, key=lambda s: s, default=0.0) * wanted / wanted.sum()
+    if whole is None:
+        supply = [h / w for h, w in zip(held, wanted / wanted.sum(), strict=True) if w > 0 and h > 0]
+        target = min(supply, default=0.0) * wanted / wanted.sum()
+    else:
+        target = np.minimum(held, held[DOMAINS.index(whole)] * wanted / weights[whole])
     now = held
     for _ in range(most_steps):
         if np.abs(now - target).max() <= tolerance * max(1.0, target.sum()):
             break
         steps = np.vstack([steps, (now - target) / size])
-        now = expected(steps)
+        before, now = now, expected(steps)
+        if whole is not None and np.abs(now - before).max() <= 0.01 * tolerance * target.sum():
+            break  # what is left over the limits belongs to documents that stay
     return steps
 
 
-def with_rates(members: DataFrame, steps: np.ndarray) -> DataFrame:
+def with_rates(members: DataFrame, steps: np.ndarray, whole: str | None = None) -> DataFrame:
     """``members`` with ``rate`` and ``copies``, a whole number whose expectation is the rate."""
     @F.pandas_udf("double")
     def rate(posterior: pd.Series) -> pd.Series:
-        return pd.Series(_rates(np.array(posterior.tolist(), float).reshape(-1, len(DOMAINS)), steps))
+        return pd.Series(_rates(np.array(posterior.tolist(), float).reshape(-1, len(DOMAINS)), steps, whole))
 
     luck = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return members.withColumn("rate", rate("posterior")).withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
 
-def mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = WEIGHTS, surplus: float = 1.0,
+def mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float] = WEIGHTS, whole: str | None = None,
         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_tokens``, ``posterior``, ``rate`` and ``copies`` of every document under the target weights.
 
     The scarcest domain's supply sets the total; a wanted domain without any
-    tokens is left out. Null texts have no tokens. Rows that repeat an id are
+    tokens is left out. With ``whole``, no document of that domain is rated
+    below one, and the other weights are upper limits. Null texts have no tokens. Rows that repeat an id are
     rated alike.
     """
     ship_package(docs.sparkSession)
     members = written(memberships(docs, fit_domains(docs, labels, id_column, text_column), id_column, text_column), "memberships")
-    return with_rates(members, fit_rates(members, weights, surplus))
+    return with_rates(members, fit_rates(members, weights, whole), whole)
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from feedhealth.llm import language, language_model, mixing, quality, sentencepiece_codec
 
 GOOD = "The keeper walked along the shore, counted the boats and wrote the number down. Nobody asked why it mattered.\n"
@@ -79,6 +80,17 @@ def test_mixing_meets_its_targets(spark):
     assert all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in got) and len(got) == 302
 
 
+@pytest.mark.parametrize("toxic", [0, 1, 100])
+def test_corpus_keeps_clean_documents_however_rare_toxic_text_is(spark, tmp_path, toxic):
+    rng = random.Random(5)  # the insults are made up for the test
+    words = ["harbour lamp winter carried letters".split(), "fool idiot shut moron ugly".split()]
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(words[k < toxic], k=20))) for k in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < toxic), 1) for k in range(1000)], "doc_id long, toxic int, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.mixed(spark, docs, str(tmp_path)).collect()}
+    assert kept >= set(range(toxic, 1000)) and len(kept) - (1000 - toxic) <= 20
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     import sentencepiece
 
