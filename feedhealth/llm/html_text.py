@@ -1,19 +1,22 @@
 """Main text of web pages, by deducing the template that pages of a host share.
 
-Tokens are elements in their context (the path of tags and classes to them).
-Tokens with the same number of occurrences on every page of a host form an
-equivalence class; classes that occur on enough pages make up the host's
-template, nested by path. The class that holds the article is the template's
-content slot. A page's main text is what fills that slot, without the menus,
-notices, adverts, forms and comments inside it.
+Tokens are elements in their context (the path of tags and classes to them) and
+the texts inside them. Tokens with the same number of occurrences on every page
+of a host form an equivalence class; classes that occur on enough pages make up
+the host's template, nested by path. A text in one class with an element around
+it belongs to the template. The element that holds the text that varies is the
+content slot. A page's main text is what fills that slot, without the template's
+texts. Names of tags and classes help with menus, adverts, forms and comments
+whose text varies.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +45,9 @@ APART_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb b
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 
+#: Pages with a text that makes it part of a template, at least.
+LEAST_PAGES = 3
+
 
 def _segment(name: str, rest: str, in_article: bool) -> str:
     """An element's part of a path: its tag and class words, after ``!`` if it stands apart from the main text."""
@@ -54,8 +60,11 @@ def _segment(name: str, rest: str, in_article: bool) -> str:
     return ("!" if apart else "") + ".".join([name, *words[:3]])
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """The path and the text of each block of a page, in page order; blocks without text included."""
+def blocks(page: str, times: dict[str, int] | None = None) -> Iterator[tuple[str, str]]:
+    """The path and the text of each block of a page, in page order; blocks without text included.
+
+    ``times`` receives the number of elements by path.
+    """
     stack: list[tuple[str, str]] = []
     path, text, at = "", [], 0
 
@@ -85,6 +94,8 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                 stack.pop()
             above = stack[-1][1] if stack else ""
             stack.append((name, f"{above}/{_segment(name, found['rest'], '/article' in above)}"))
+            if times is not None:
+                times[stack[-1][1]] += 1
         path = stack[-1][1] if stack else ""
     text.append(page[at:])
     yield from block()
@@ -113,10 +124,9 @@ def content_slot(tokens: list[tuple[str, int]]) -> str:
 
 def _held(page: str) -> tuple[list[tuple[str, str]], dict[str, int], dict[str, int]]:
     """The blocks of a page; occurrences by path; characters of text in each path and below."""
-    found = list(blocks(page))
-    times, chars = defaultdict(int), defaultdict(int)
+    times, chars = defaultdict(int, {"": 1}), defaultdict(int)
+    found = list(blocks(page, times))
     for path, text in found:
-        times[path] += 1
         while True:
             chars[path] += len(text)
             if not path:
@@ -125,22 +135,52 @@ def _held(page: str) -> tuple[list[tuple[str, str]], dict[str, int], dict[str, i
     return found, times, chars
 
 
-def main_text(page: str, slot: str | None) -> str:
-    """What fills the content slot, block by block; a page without that slot is judged by itself."""
+def _text_key(path: str, text: str) -> int:
+    """64 bits that stand for a text in its element."""
+    return int.from_bytes(hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str, slot: str | None, fixed: Collection[int] = ()) -> str:
+    """What fills the content slot, block by block, without the template's ``fixed`` texts (by key).
+
+    A page without that slot is judged by itself.
+    """
     found, _, chars = _held(page)
     if slot is None or not chars.get(slot):
         slot = content_slot(list(chars.items()))
+    fixed = frozenset(fixed)
     return "\n".join(text for path, text in found
-                     if text and "/!" not in path and (path == slot or path.startswith(f"{slot}/")))
+                     if text and (path == slot or path.startswith(f"{slot}/")) and "/!" not in path[len(slot):]
+                     and not (fixed and _text_key(path, text) in fixed))
+
+
+def _template(classes: list) -> tuple[str, list[int]]:
+    """The content slot and the keys of the template's texts, from a host's equivalence classes."""
+    varying = {t["path"]: t["chars"] for c in classes for t in c["tokens"] if t["text"] is None}
+    fixed = []
+    for found in classes:
+        around = {t["path"] for t in found["tokens"] if t["text"] is None}
+        for token in found["tokens"]:
+            if token["text"] is None:
+                continue
+            above = [token["path"]]
+            while above[-1]:
+                above.append(above[-1].rpartition("/")[0])
+            if not around.isdisjoint(above):
+                fixed.append(token["text"])
+                for path in above:
+                    varying[path] = varying.get(path, 0) - token["chars"]
+    return content_slot(list(varying.items())), sorted(fixed)
 
 
 def templates(pages: DataFrame, least_share: float = 0.2) -> DataFrame:
-    """The template of every ``host``: its equivalence ``classes`` (paths, pages) and its content ``slot``.
+    """The template of every ``host``: its equivalence ``classes``, its content ``slot`` and its ``fixed`` texts (keys).
 
     ``pages`` has ``host``, ``page_id`` and ``html``. Occurrence vectors are
     compared by the sum of a hash of page and count, so a host's pages never
     meet in one task. Classes on less than ``least_share`` of the pages are no
-    part of a template; that also bounds what is gathered for a host.
+    part of a template; that also bounds what is gathered for a host. Texts that
+    only copies of one page share are no part of it either.
     """
     ship_package(pages.sparkSession)
 
@@ -148,25 +188,30 @@ def templates(pages: DataFrame, least_share: float = 0.2) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                _, times, chars = _held(page)
-                rows += [(host, page_id, path, times.get(path, 0), n) for path, n in chars.items()]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
+                found, times, chars = _held(page)
+                texts = Counter((path, text) for path, text in found if text)
+                keys = {token: _text_key(*token) for token in texts}
+                whole = sum(keys.values()) % (1 << 62)
+                rows += [(host, page_id, path, None, times.get(path, 0), n, whole) for path, n in chars.items()]
+                rows += [(host, page_id, token[0], keys[token], n, n * len(token[1]), whole) for token, n in texts.items()]
+            columns = list(zip(*rows, strict=True)) or [()] * 7
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()), strict=True)],
-                names=["host", "page_id", "path", "times", "chars"])
+                [pa.array(c, pa.string() if k in (0, 2) else pa.int64()) for k, c in enumerate(columns)],
+                names=["host", "page_id", "path", "text", "times", "chars", "whole"])
 
     seen = pages.select("host", F.col("page_id").cast("long"), F.coalesce("html", F.lit(""))).mapInArrow(
-        count, "host string, page_id long, path string, times long, chars long")
-    tokens = seen.groupBy("host", "path").agg(
+        count, "host string, page_id long, path string, text long, times long, chars long, whole long")
+    tokens = seen.groupBy("host", "path", "text").agg(
         F.count("*").alias("pages"), F.sum("chars").alias("chars"),
-        F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)")).alias("vector"))
-    sizes = tokens.where("path = ''").select("host", F.col("pages").alias("host_pages"))
+        F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)")).alias("vector"),
+        (F.min("whole") < F.max("whole")).alias("differ")).where((F.col("pages") >= LEAST_PAGES) & F.col("differ") | F.col("text").isNull())
+    sizes = tokens.where("path = '' and text is null").select("host", F.col("pages").alias("host_pages"))
     frequent = tokens.join(sizes, "host").where(F.col("pages") >= least_share * F.col("host_pages"))
     classes = frequent.groupBy("host", "pages", "vector").agg(
-        F.sort_array(F.collect_list(F.struct("path", "chars"))).alias("tokens"))
-    slot = F.udf(lambda found: content_slot([(t["path"], t["chars"]) for c in found for t in c["tokens"]]), "string")
+        F.sort_array(F.collect_list(F.struct("path", "text", "chars"))).alias("tokens"))
+    template = F.udf(_template, "slot string, fixed array<long>")
     return classes.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("pages", "tokens")), asc=False).alias("classes")) \
-        .withColumn("slot", slot("classes"))
+        .withColumn("_template", template("classes")).select("host", "classes", "_template.*")
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id") -> DataFrame:
@@ -177,15 +222,15 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"://([^/?#]*)", 1))
     found = written(templates(pages.select(host.alias("host"), F.col(id_column).alias("page_id"), F.col(html_column).alias("html")))
-                    .select(F.col("host").alias("_host"), F.col("slot").alias("_slot")), "page_templates")
+                    .select(F.col("host").alias("_host"), F.col("slot").alias("_slot"), F.col("fixed").alias("_fixed")), "page_templates")
 
     @F.pandas_udf("string")
-    def text_of(page, slot):  # noqa: ANN001
+    def text_of(page, slot, fixed):
         import pandas as pd
-        return pd.Series([main_text(p or "", s) for p, s in zip(page, slot, strict=True)], dtype=object)
+        return pd.Series([main_text(p or "", s, () if f is None else f) for p, s, f in zip(page, slot, fixed, strict=True)], dtype=object)
 
     return (pages.withColumn("_host", host).join(found, "_host", "left")
-            .withColumn("text", text_of(F.col(html_column), F.col("_slot"))).drop("_host", "_slot"))
+            .withColumn("text", text_of(F.col(html_column), F.col("_slot"), F.col("_fixed"))).drop("_host", "_slot", "_fixed"))
 
 
 def page_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,17 @@ def test_template_groups_elements_with_equal_occurrences(spark):
     assert row.slot == "/body/article" and {"/body/article/p"} in classes
 
 
+def test_texts_of_the_template_leave_the_article(spark):
+    page = ("<html><body><article><h1>Title {k}</h1><p>Story {k} of the harbour.</p><div class=zone><p>Win a boat today!</p></div>"
+            "<p>More on {k}.</p><p>Written by the harbour desk.</p></article></body></html>")
+    copied = "<html><body><article><h1>Copy</h1><p>One text at many addresses.</p></article></body></html>"
+    rows = [(k, f"https://a.example/{k}", page.replace("{k}", str(k))) for k in range(6)]
+    rows += [(10 + k, f"https://b.example/{k}", copied) for k in range(6)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(6)] == [f"Title {k}\nStory {k} of the harbour.\nMore on {k}." for k in range(6)]
+    assert {got[10 + k] for k in range(6)} == {"Copy\nOne text at many addresses."}
+
+
 @pytest.mark.parametrize(("url", "rule", "verdict"), [
     ("http://x.org/a", "org/", "allow"), ("http://EXAMPLE.org/es/1", "example.org/es/", "block"),
     ("https://m.example.org/en/12?q", "example.org/en/1", "block"), ("http://a.com/de/x", "com/de/", "block"),
