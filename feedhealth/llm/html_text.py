@@ -42,22 +42,31 @@ APART_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb b
                         "cookies discussion footer login menu modal nav navbar navigation newsletter notice pagination popup "
                         "promo promotion related replies reply respond search share sharing sidebar social sponsor sponsored "
                         "subscribe toolbar widget".split())
+#: Words that may stand beside those in the name of a class, as in ``site-footer`` or ``related-posts``.
+PART_WORDS = frozenset("area articles bar block box button buttons container entry form inner item items link links list main "
+                       "message page post posts section site text wrap wrapper".split())
+#: Elements that never hold an article, however much text they have.
+CLOSED = tuple(f"!{tag}" for tag in sorted(APART_TAGS - {"form", "dialog"}))
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
-
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
+UNSEEN = re.compile(r"\sstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none|\saria-hidden\s*=\s*[\"']?true", re.I)
 #: Pages with a text that makes it part of a template, at least.
 LEAST_PAGES = 3
 
 
 def _segment(name: str, rest: str, in_article: bool) -> str:
     """An element's part of a path: its tag and class words, after ``!`` if it stands apart from the main text."""
-    words: list[str] = []
+    names: list[list[str]] = []
     if rest:
         for found in NAMES.findall(rest):
-            words += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(found)).lower())
-    apart = (name in APART_TAGS or not APART_WORDS.isdisjoint(words) or bool(rest and HIDDEN.search(rest))
-             or not in_article and (name == "header" or "header" in words))
-    return ("!" if apart else "") + ".".join([name, *words[:3]])
+            names += [re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", n).lower()) for n in "".join(found).split()]
+    marks = APART_WORDS if in_article else APART_WORDS | {"header"}
+    apart = name not in ("html", "body") and (
+        name in APART_TAGS or name == "header" and not in_article
+        or any(not marks.isdisjoint(n) and all(w in marks or w in PART_WORDS for w in n) for n in names)
+        or bool(rest and (HIDDEN.search(QUOTED.sub("''", rest)) or UNSEEN.search(rest))))
+    return ("!" if apart else "") + ".".join([name, *[w for n in names for w in n][:3]])
 
 
 def blocks(page: str, times: dict[str, int] | None = None) -> Iterator[tuple[str, str]]:
@@ -105,15 +114,24 @@ def content_slot(tokens: list[tuple[str, int]]) -> str:
     """The path of the element that holds the article, from element paths and the amount of text in each.
 
     An ``article`` with at least a tenth of the text, else ``main``, else the
-    innermost element that holds seven tenths of its parent's text.
+    innermost element that holds seven tenths of its parent's text. An element
+    that stands apart by its name, but has nearly all text, holds the article.
     """
-    useful = {p: n for p, n in tokens if "/!" not in p}
+    held, top = dict(tokens), ""
+    while True:
+        inside = {p: n for p, n in held.items() if p == top or p.startswith(f"{top}/")}
+        apart = {p: n for p, n in inside.items() if p.rfind("/!") >= len(top) and p.find("/!", len(top)) == p.rfind("/")}
+        best = max((p for p in apart if p.rpartition("/")[2].split(".")[0] not in CLOSED), key=lambda p: (apart[p], p), default=None)
+        if best is None or 20 * (inside.get(top, 0) - sum(apart.values())) >= apart[best]:
+            break
+        top = best
+    useful = {p: n for p, n in inside.items() if "/!" not in p[len(top):]}
     total = max(useful.values(), default=0)
     for mark in ("article", "articlebody", "main"):
         named = [p for p, n in useful.items() if mark in p.rpartition("/")[2].split(".") and 10 * n >= total and n]
         if named:
             return min(named, key=lambda p: (p.count("/"), -useful[p], p))
-    slot = ""
+    slot = top
     while True:
         below = [p for p in useful if p.rpartition("/")[0] == slot and p]
         best = max(below, key=lambda p: (useful[p], p), default=None)

@@ -40,6 +40,13 @@ def test_texts_of_the_template_leave_the_article(spark):
     assert {got[10 + k] for k in range(6)} == {"Copy\nOne text at many addresses."}
 
 
+@pytest.mark.parametrize("around", ['body class="has-sidebar"', 'body class="search"', 'div class="no-comments"', 'div class="overflow-hidden"',
+                                    'div data-state="hidden"', 'div class="widget"', 'form id="page"'])
+def test_elements_around_the_article_do_not_stand_apart(around):
+    page = f"<html><{around}><nav>Home</nav><div><p>A long story of the sea.</p><div class=site-footer>me</div><p hidden>x</p></div></html>"
+    assert html_text.main_text(page, None) == "A long story of the sea."
+
+
 @pytest.mark.parametrize(("url", "rule", "verdict"), [
     ("http://x.org/a", "org/", "allow"), ("http://EXAMPLE.org/es/1", "example.org/es/", "block"),
     ("https://m.example.org/en/12?q", "example.org/en/1", "block"), ("http://a.com/de/x", "com/de/", "block"),
