@@ -70,13 +70,32 @@ def bad_line(line: Column) -> Column:
         | ((n <= 30) & line.rlike("(?i)" + "|".join(BOILERPLATE)))))
 
 
+def without_bad_lines(text: Column) -> Column:
+    """A text without its bad lines and menus; blank lines go with the line before them.
+
+    A menu is a run of three lines or more that have at most four words and 40
+    characters each and no sentence mark. Single headings stay.
+    """
+    lines = F.split(text, r"\n(?=[^\n]*[^\x20\x09-\x0D])")
+    short = lambda x: (_count(x, r"[^\x20\x09-\x0D]+").between(1, 4) & (F.length(F.btrim(x, F.lit(" \t\n\x0b\f\r"))) <= 40)
+                       & ~x.rlike(r"[.!?:;,…。！？]"))
+
+    def cleaned(found: Column) -> Column:
+        at = lambda i: F.coalesce(F.get(found, i)["short"], F.lit(False))
+        kept = F.filter(found, lambda x, i: ~bad_line(x["line"]) & ~(x["short"] & (
+            at(i - 1) & at(i - 2) | at(i - 1) & at(i + 1) | at(i + 1) & at(i + 2))))
+        return F.array_join(F.transform(kept, lambda x: x["line"]), "\n")
+
+    return _bind(F.transform(lines, lambda x: F.struct(x.alias("line"), short(x).alias("short"))), cleaned)
+
+
 def quality(docs: DataFrame, text_column: str = "text", most_lost: float = 0.4) -> DataFrame:
     """``docs`` with word statistics, the cleaned text and the verdict.
 
     Added columns (they replace columns of the same name): ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``clean_text``, ``base_failed`` and ``kept``. Lines that fail a rule of
-    :func:`bad_line` are removed; a text is kept unless more than
+    ``clean_text``, ``base_failed`` and ``kept``. Menus and lines that fail a
+    rule of :func:`bad_line` are removed; a text is kept unless more than
     ``most_lost`` of its characters went, it has under ten words, or over a
     fifth of its words repeat. Null and empty texts have zero counts and fail.
     """
@@ -93,7 +112,7 @@ def quality(docs: DataFrame, text_column: str = "text", most_lost: float = 0.4)
         "n_symbols": _count(text, SYMBOLS).cast("long"),
         "n_dup_lines": _bind(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         "n_repeat_words": F.col("_stats.n_repeat_words"),
-        "clean_text": F.array_join(F.filter(lines, lambda x: ~bad_line(x)), "\n"),
+        "clean_text": without_bad_lines(text),
     }).drop("_stats")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn(

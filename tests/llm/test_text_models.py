@@ -26,6 +26,14 @@ def test_quality_counts_and_verdicts(spark):
     assert rows[5].clean_text == (GOOD + MORE).rstrip("\n")
 
 
+def test_menus_without_separators_go_and_headings_stay(spark):
+    menu = "Home\nAbout us\n\nContact\nOur shop\nJobs\nLatest news\nHelp\nMy account\n"
+    texts = [menu, "The shore\n\n" + GOOD + MORE, menu + GOOD + MORE + GOOD.replace("boats", "gulls")]
+    rows = quality.quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert not rows[0].kept and rows[1].kept and rows[1].clean_text == texts[1]
+    assert "Home" not in rows[2].clean_text and "Jobs" not in rows[2].clean_text and GOOD.strip() in rows[2].clean_text
+
+
 def samples(seed, n):
     rng = random.Random(seed)
     lists = {"en": "the of and to in that was his with this have from which".split(),
