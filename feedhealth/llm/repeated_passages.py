@@ -11,8 +11,9 @@ arrays of earlier batches, which are kept in levels: as soon as two levels are
 equally large, they merge. There are as many levels as the logarithm of the
 number of batches, and a suffix is rewritten as often at most.
 
-Where suffixes meet, the strings around their anchors are compared: as a whole
-first, then, where they differ, each string of ``LENGTH`` bytes by itself.
+Where suffixes meet, the passages around their anchors are compared: as a whole
+first, then, where they differ, in shorter and shorter parts, down to single
+strings of ``LENGTH`` bytes.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ LENGTH = 400
 SHARED = 250
 #: Batches that a whole table is added in.
 BATCHES = 4
+#: Strings in a part, each time that differing passages are split.
+PARTS = (16, 1)
 #: Bytes whose fingerprints are held in memory at a time.
 CHUNK = 1 << 20
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -71,8 +74,8 @@ class Fingerprints:
 def anchored_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Successive long strings with the same anchor, for texts at ``starts`` to ``ends`` of ``data``.
 
-    For each run: where its first and its last string begin, the fingerprint
-    of its anchor, and two of the whole passage that the run covers.
+    For each run: where its first and its last string begin, where its anchor
+    does, the anchor's fingerprint, and two of the whole passage it covers.
     """
     long = ends - starts >= LENGTH
     first, beyond = starts[long], ends[long] - LENGTH + 1
@@ -99,8 +102,16 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ite
         breaks = np.flatnonzero(np.diff(anchor)) + 1
         lo, hi = places[np.r_[0, breaks]], places[np.r_[breaks - 1, len(places) - 1]]
         anchor = anchor[np.r_[0, breaks]]
-        yield (lo + origin, hi + origin, prints.of(anchor, anchor + SHARED), prints.of(lo, hi + LENGTH),
-               prints.of(lo, hi + LENGTH, 1))
+        yield (lo + origin, hi + origin, anchor + origin, prints.of(anchor, anchor + SHARED),
+               prints.of(lo, hi + LENGTH), prints.of(lo, hi + LENGTH, 1))
+
+
+def _runs_schema(docs: DataFrame) -> str:
+    kind = docs.schema["id"].dataType.simpleString()
+    return f"id {kind}, version long, first long, last long, anchor long, beginning long, whole_a long, whole_b long"
+
+
+_RUN = ["id", "version", "first", "last", "anchor", "beginning", "whole_a", "whole_b"]
 
 
 def suffixes(docs: DataFrame) -> DataFrame:
@@ -110,17 +121,14 @@ def suffixes(docs: DataFrame) -> DataFrame:
             texts = [t.as_py() or b"" for t in batch.column(2)]
             ends = np.cumsum([len(t) for t in texts])
             starts = ends - [len(t) for t in texts]
-            for lo, hi, *prints in anchored_runs(np.frombuffer(b"".join(texts), np.uint8), starts, ends):
+            for lo, hi, anchor, *prints in anchored_runs(np.frombuffer(b"".join(texts), np.uint8), starts, ends):
                 owner = np.searchsorted(starts, lo, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)),
                      pa.array(lo - starts[owner], pa.int64()), pa.array(hi - starts[owner], pa.int64()),
-                     *[pa.array(p.view(np.int64)) for p in prints]],
-                    names=["id", "version", "first", "last", "beginning", "whole_a", "whole_b"])
+                     pa.array(anchor - starts[owner], pa.int64()), *[pa.array(p.view(np.int64)) for p in prints]], names=_RUN)
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "version", F.col("text").cast("binary")).mapInArrow(
-        find, f"id {kind}, version long, first long, last long, beginning long, whole_a long, whole_b long")
+    return docs.select("id", "version", F.col("text").cast("binary")).mapInArrow(find, _runs_schema(docs))
 
 
 class SuffixLevels:
@@ -146,54 +154,72 @@ class SuffixLevels:
         return matches
 
 
-def _strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Two fingerprints for each string of ``LENGTH`` bytes of the given runs, with its place."""
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(texts: DataFrame, step: int) -> DataFrame:
+    """The ``runs`` of ``texts`` in parts of ``step`` strings, counted from the anchor.
+
+    What all strings of a part have in common is its ``beginning``, however
+    much of the part lies within the run.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 100):
             for k in range(len(batch)):
                 data = np.frombuffer(batch.column(2)[k].as_py(), np.uint8)
-                places = np.sort(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in batch.column(3)[k].as_py()]))
-                for some in np.split(places, np.flatnonzero(np.diff(places // CHUNK)) + 1):
-                    prints = Fingerprints(data[some[0]:some[-1] + LENGTH])
-                    at = some - some[0]
+                runs = np.array([[r["first"], r["last"], r["anchor"]] for r in batch.column(3)[k].as_py()])
+                runs = runs[np.argsort(runs[:, 0])]
+                sizes = runs[:, 1] - runs[:, 0] + 1
+                places = np.arange(sizes.sum()) + np.repeat(runs[:, 0] - np.cumsum(sizes) + sizes, sizes)
+                anchor = np.repeat(runs[:, 2], sizes)
+                part = (anchor - places) // step
+                new = np.r_[True, (np.diff(anchor) != 0) | (np.diff(part) != 0) | (np.diff(places // CHUNK) != 0)]
+                lo, hi = places[new], places[np.r_[np.flatnonzero(new)[1:] - 1, len(places) - 1]]
+                anchor, core = anchor[new], (anchor - part * step)[new]
+                for own in np.split(np.arange(len(lo)), np.flatnonzero(np.diff(lo // CHUNK)) + 1):
+                    start = lo[own[0]]
+                    prints = Fingerprints(data[start:hi[own[-1]] + LENGTH])
+                    a, b, common = lo[own] - start, hi[own] - start + LENGTH, core[own] - start
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([batch.column(0)[k].as_py()] * len(at), batch.schema.types[0]),
-                         pa.array(np.full(len(at), batch.column(1)[k].as_py())), pa.array(some, pa.int64()),
-                         *[pa.array(prints.of(at, at + LENGTH, f).view(np.int64)) for f in range(2)]],
-                        names=["id", "version", "first", "string_a", "string_b"])
+                        [pa.array([batch.column(0)[k].as_py()] * len(own), batch.schema.types[0]),
+                         pa.array(np.full(len(own), batch.column(1)[k].as_py())),
+                         *[pa.array(x[own], pa.int64()) for x in (lo, hi, anchor)],
+                         *[pa.array(x.view(np.int64)) for x in (prints.of(common, common + LENGTH - step + 1),
+                                                                prints.of(a, b), prints.of(a, b, 1))]], names=_RUN)
 
-    kind = docs.schema["id"].dataType.simpleString()
-    lists = runs.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    joined = docs.join(lists.hint("merge"), docs.id.eqNullSafe(lists.id) & (docs.version == lists.version))
-    return joined.select(docs.id, docs.version, docs.text.cast("binary"), "runs").mapInArrow(
-        expand, f"id {kind}, version long, first long, string_a long, string_b long")
+    return texts.select("id", "version", "text", "runs").mapInArrow(split, _runs_schema(texts))
+
+
+def _with_runs(docs: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """``docs`` with the list of their ``runs``."""
+    lists = runs.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    same = docs.id.eqNullSafe(lists.id) & (docs.version == lists.version)
+    return docs.join(lists.hint("merge"), same, how).select(docs.id, docs.version, docs.text.cast("binary").alias("text"), "runs")
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Where strings of ``LENGTH`` bytes begin that also begin elsewhere: ``id``, ``version``, ``first`` to ``last``."""
-    entries = written(suffixes(docs).withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(BATCHES))), "suffixes")
+    runs = written(suffixes(docs).withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(BATCHES))), "suffixes")
     family = SuffixLevels()
-    shared = None
-    for k in range(BATCHES):
-        matches = family.add(entries.where(F.col("batch") == k))
-        shared = matches if shared is None else shared.unionByName(matches)
-    # Written apart, so that the joins below read a frequent passage's rows in several tasks.
-    met = written(entries.drop("batch").join(written(shared.distinct(), "suffix_matches").hint("merge"), "beginning"),
-                  "met_suffixes")
-
-    whole = ["beginning", "whole_a", "whole_b"]
-    classes = written(met.groupBy(*whole).agg(F.count("*").alias("n"), F.min(F.struct("id", "version", "first", "last"))
-                                              .alias("one")), "passages")
-    repeated = met.join(classes.where("n > 1").select(*whole).hint("merge"), whole, "left_semi")
-    varied = classes.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
-    compared = written(classes.join(varied.hint("merge"), "beginning").select("one.*", (F.col("n") == 1).alias("open")),
-                       "compared_passages")
-    strings = written(_strings(docs, compared), "compared_strings")
-    again = written(strings.groupBy("string_a", "string_b").agg(F.count("*").alias("n")).where("n > 1")
-                    .select("string_a", "string_b"), "repeated_strings")
-    single = strings.join(again.hint("merge"), ["string_a", "string_b"], "left_semi")
-    return repeated.select("id", "version", "first", "last").unionByName(
-        single.select("id", "version", "first", F.col("first").alias("last")))
+    shared = family.add(runs.where("batch = 0"))
+    for k in range(1, BATCHES):
+        shared = shared.unionByName(family.add(runs.where(F.col("batch") == k)))
+    shared = shared.distinct()
+
+    found = None
+    for step in (*PARTS, None):
+        # Written apart, so that the joins read a frequent passage's rows in several tasks.
+        met = written(runs.select(*_RUN).join(written(shared, "suffix_matches").hint("merge"), "beginning"), "met_suffixes")
+        whole = ["beginning", "whole_a", "whole_b"]
+        classes = written(met.groupBy(*whole).agg(
+            F.count("*").alias("n"), F.min(F.struct("id", "version", "first", "last", "anchor")).alias("one")), "passages")
+        repeated = met.join(classes.where("n > 1").select(*whole).hint("merge"), whole, "left_semi").select(*_RUN[:5])
+        found = repeated if found is None else found.unionByName(repeated)
+        if step:
+            varied = classes.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
+            compared = written(classes.join(varied.hint("merge"), "beginning").select("one.*"), "compared_passages")
+            texts = written(_with_runs(docs, compared), "compared_texts")
+            runs = written(_parts(texts, step), "suffixes")
+            docs = texts.drop("runs")
+            shared = runs.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
+    return found
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -227,10 +253,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    found = repeated_strings(texts).groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    joined = texts.join(found.hint("merge"), texts.id.eqNullSafe(found.id) & (texts.version == found.version), "left")
     kind = texts.schema["id"].dataType.simpleString()
-    return joined.select(texts.id, texts.text.cast("binary"), "runs").mapInArrow(
+    return _with_runs(texts, repeated_strings(texts), "left").select("id", "text", "runs").mapInArrow(
         cut, f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
 
 
