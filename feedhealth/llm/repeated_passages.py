@@ -33,7 +33,7 @@ from .text import slices, written
 #: Bytes of a repeated passage.
 LENGTH = 400
 #: Bytes by which suffixes are sorted.
-SHARED = 250
+SHARED = 200
 #: Batches that a whole table is added in.
 BATCHES = 4
 #: Strings in a part, each time that differing passages are split.
