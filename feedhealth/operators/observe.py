@@ -15,6 +15,12 @@ however many observers there are. Reporting never raises: a failing
 observer is logged and the table is still returned. ``observed`` applies
 all four kinds at once.
 
+Where the table is written next, its telemetry can come from that write, so
+that observing it costs no scan at all::
+
+    with observe.during_write():
+        security_events(spark).write.parquet(path)
+
 For a streaming DataFrame nothing can be counted when the table is
 defined: volume and freshness report a heartbeat without interval,
 completeness reports an event without counts, heartbeat ignores assets.
@@ -26,6 +32,8 @@ import contextvars
 import functools
 import logging
 from dataclasses import dataclass, field
+from collections.abc import Callable
+from contextlib import contextmanager
 from functools import reduce
 from typing import Protocol, Sequence
 
@@ -35,6 +43,7 @@ from pyspark.sql import functions as F
 from ..functions.time import report_time
 from .profile import EventRequest, Profile
 from .telemetry import event_fields, to_telemetry
+from .written_profile import WrittenProfile
 
 logger = logging.getLogger("feedhealth.observe")
 
@@ -113,6 +122,28 @@ class _Request:
 #: Requests of the observers wrapping the call in progress, per result DataFrame.
 _pending: contextvars.ContextVar = contextvars.ContextVar("feedhealth_observe_pending", default=None)
 
+#: Reports that wait for the writes of a ``during_write`` block.
+_deferred: contextvars.ContextVar = contextvars.ContextVar("feedhealth_observe_deferred", default=None)
+
+
+@contextmanager
+def during_write():
+    """Report the observers of tables defined and written in this block from those writes.
+
+    Inside, observed table functions return a table that counts itself at its
+    next action. Their events are reported when the block ends, unless it ends
+    in an error. Observers of single assets need groups, which Spark can't
+    count on the way; these profile the table as usual.
+    """
+    waiting: list[Callable[[], None]] = []
+    token = _deferred.set(waiting)
+    try:
+        yield
+    finally:
+        _deferred.reset(token)
+    for report in waiting:
+        report()
+
 
 def _streaming_events(result: DataFrame, req: _Request, name: str) -> DataFrame:
     if req.kind == "heartbeat":
@@ -124,14 +155,20 @@ def _streaming_events(result: DataFrame, req: _Request, name: str) -> DataFrame:
 
 
 def _events_for(result: DataFrame, name: str, requests: list[_Request]) -> DataFrame:
-    """Events of all requests on one result, from as few profiles as possible.
+    """Events of all requests on one result."""
+    if result.isStreaming:
+        return reduce(DataFrame.unionByName, [_streaming_events(result, r, name) for r in requests])
+    return reduce(DataFrame.unionByName, [profile.events(reqs) for profile, reqs in _profiles(result, name, requests)])
+
+
+def _profiles(result: DataFrame, name: str, requests: list[_Request],
+              kind: type[Profile] = Profile) -> list[tuple[Profile, list[EventRequest]]]:
+    """As few profiles of one result as possible, each with the events to take from it.
 
     Requests share a profile per asset column; table-level requests join the
     first asset profile (its table row is derived from the per-asset rows),
     so stacked observers read the data once.
     """
-    if result.isStreaming:
-        return reduce(DataFrame.unionByName, [_streaming_events(result, r, name) for r in requests])
     assets = [r.asset_column for r in requests if r.asset_column]
     default_asset = assets[0] if assets else None
     expected = []
@@ -150,28 +187,47 @@ def _events_for(result: DataFrame, name: str, requests: list[_Request]) -> DataF
         own_time = r.params.get("event_time_column")
         key = (asset, own_time if own_time and own_time != event_time else event_time)
         if key not in profiles:
-            profiles[key] = (Profile(result, r.integration_point, name, asset_column=asset,
-                                     expected_columns=expected, event_time_column=key[1], as_of=as_of,
-                                     missing=missing), [])
+            profiles[key] = (kind(result, r.integration_point, name, asset_column=asset,
+                                  expected_columns=expected, event_time_column=key[1], as_of=as_of,
+                                  missing=missing), [])
         profiles[key][1].append(EventRequest(
             r.kind, per_asset=r.asset_column is not None, integration_point=r.integration_point,
             interval_seconds=r.params.get("interval_seconds"), min_rows=r.params.get("min_rows"),
             max_rows=r.params.get("max_rows"), exact=r.params.get("exact", False),
             columns=r.params.get("expected_columns"),
             max_delay_seconds=r.params.get("max_delay_seconds")))
-    parts = [prof.events(reqs) for prof, reqs in profiles.values()]
-    return reduce(DataFrame.unionByName, parts)
+    return list(profiles.values())
 
 
-def _flush(result, name: str, requests: list[_Request]) -> None:
-    by_emitter: dict = {}
+def _by_emitter(requests: list[_Request]) -> list[tuple[Emitter | None, list[_Request]]]:
+    found: dict = {}
     for r in requests:
-        by_emitter.setdefault(id(r.emitter), (r.emitter, []))[1].append(r)
-    for emitter, reqs in by_emitter.values():
-        try:
-            (emitter or default_emitter()).emit(_events_for(result, name, reqs))
-        except Exception:
-            logger.warning("telemetry for %s failed", name, exc_info=True)
+        found.setdefault(id(r.emitter), (r.emitter, []))[1].append(r)
+    return list(found.values())
+
+
+def _report(emitter: Emitter | None, name: str, events: Callable[[], DataFrame]) -> None:
+    try:
+        (emitter or default_emitter()).emit(events())
+    except Exception:
+        logger.warning("telemetry for %s failed", name, exc_info=True)
+
+
+def _flush(result, name: str, requests: list[_Request]) -> None:
+    for emitter, reqs in _by_emitter(requests):
+        _report(emitter, name, lambda: _events_for(result, name, reqs))
+
+
+def _counting(result: DataFrame, name: str, requests: list[_Request], waiting: list) -> DataFrame:
+    """``result`` counting itself at its next action, for reports that wait until then."""
+    watched = result
+    for emitter, reqs in _by_emitter(requests):
+        profiles = _profiles(result, name, reqs, WrittenProfile)
+        for profile, _ in profiles:
+            watched = profile.watch(watched)
+        events = lambda profiles=profiles: reduce(DataFrame.unionByName, [p.events(wanted) for p, wanted in profiles])
+        waiting.append(functools.partial(_report, emitter, name, events))
+    return watched
 
 
 def _observer(request: _Request):
@@ -193,8 +249,12 @@ def _observer(request: _Request):
                 groups: dict = {}
                 for df, name, req in collected:
                     groups.setdefault((id(df), name), (df, name, []))[2].append(req)
+                waiting = _deferred.get()
                 for df, name, reqs in groups.values():
                     try:
+                        if waiting is not None and df is result and not df.isStreaming:
+                            result = _counting(df, name, [r for r in reqs if not r.asset_column], waiting)
+                            reqs = [r for r in reqs if r.asset_column]
                         _flush(df, name, reqs)
                     except Exception:
                         logger.warning("telemetry for %s failed", name, exc_info=True)

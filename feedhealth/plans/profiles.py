@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ..operators import observe
 from ..operators.profile import Profile
+from ..schemas import TELEMETRY_SCHEMA
 from ..session import work_path
 from ..tables import read_table
 
@@ -18,6 +19,10 @@ TABLE = "security_events"
 EXPECTED = ("event_id", "timestamp", "source_ip", "event_type")
 
 
+WRITE_COLUMNS = ["integration_point", "type", "table_name", "interval_seconds", "row_count", "min_rows", "max_rows",
+                 "null_counts", "total_rows", "max_delay_seconds", "latest_event_time", "lag_seconds"]
+
+
 def events_profile(spark, tables_dir, as_of=None, asset_column="host") -> Profile:
     events = read_table(spark, tables_dir, TABLE)
     return Profile(events, INTEGRATION_POINT, TABLE, asset_column=asset_column,
@@ -124,6 +129,28 @@ def observed_table_telemetry(spark, tables_dir, as_of=None, telemetry_path: str
     return spark.read.parquet(path).select(*OBSERVED_COLUMNS)
 
 
+def observed_table_write(spark, tables_dir, as_of=None, table_path: str | None = None,
+                         telemetry_path: str | None = None) -> DataFrame:
+    """Write the normalised events and return the telemetry that the write itself gave.
+
+    The events are read once, for the table at ``table_path`` and its four
+    telemetry events together. These are appended at ``telemetry_path``.
+    """
+    table_path = table_path or work_path(spark, "siem_normalized")
+    telemetry_path = telemetry_path or work_path(spark, "telemetry")
+
+    @observe.observed(integration_point=INTEGRATION_POINT, interval_seconds=300, min_rows=100,
+                      expected_columns=EXPECTED, max_delay_seconds=600, event_time_column="timestamp",
+                      as_of=as_of, emitter=observe.TableEmitter(telemetry_path))
+    def siem_normalized():
+        return read_table(spark, tables_dir, TABLE).select(
+            "event_id", "timestamp", "source_ip", "dest_ip", "event_type", "severity")
+
+    with observe.during_write():
+        siem_normalized().write.parquet(table_path)
+    return spark.read.schema(TELEMETRY_SCHEMA).parquet(telemetry_path).select(*WRITE_COLUMNS)
+
+
 _AS_OF = "TIMESTAMPTZ '2026-03-30 00:00:00+00'"
 _NULLS = ("MAP(['event_id', 'timestamp', 'source_ip', 'event_type'], ["
           "count(*) FILTER (WHERE event_id IS NULL), count(*) FILTER (WHERE \"timestamp\" IS NULL), "
@@ -197,3 +224,16 @@ UNION ALL
 SELECT {_HEAD}, 'freshness', 'security_events', NULL, NULL, NULL, NULL, NULL, NULL, 3600,
   max("timestamp") AT TIME ZONE 'UTC', date_sub('second', max("timestamp"), {_AS_OF})
 FROM security_events"""
+
+OBSERVED_TABLE_WRITE_SQL = f"""
+WITH t AS (SELECT count(*) AS n, max("timestamp") AS latest, {_NULLS} AS nulls FROM security_events)
+SELECT {_HEAD}, k.type, 'siem_normalized' AS table_name,
+  CASE k.type WHEN 'heartbeat' THEN 300 END AS interval_seconds,
+  CASE k.type WHEN 'volume' THEN n END AS row_count,
+  CASE k.type WHEN 'volume' THEN CAST(100 AS BIGINT) END AS min_rows, CAST(NULL AS BIGINT) AS max_rows,
+  CASE k.type WHEN 'completeness' THEN nulls END AS null_counts,
+  CASE k.type WHEN 'completeness' THEN n END AS total_rows,
+  CASE k.type WHEN 'freshness' THEN 600 END AS max_delay_seconds,
+  CASE k.type WHEN 'freshness' THEN latest AT TIME ZONE 'UTC' END AS latest_event_time,
+  CASE k.type WHEN 'freshness' THEN date_sub('second', latest, {_AS_OF}) END AS lag_seconds
+FROM t, (VALUES ('heartbeat'), ('volume'), ('completeness'), ('freshness')) AS k(type)"""
