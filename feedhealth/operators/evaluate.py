@@ -111,7 +111,7 @@ def freshness_breaches(telemetry: DataFrame) -> DataFrame:
                           F.lit("degradation").alias("alert_type")).distinct()
 
 
-def _rule_rows(telemetry: DataFrame, max_null_rate: float) -> DataFrame:
+def rule_rows(telemetry: DataFrame, max_null_rate: float) -> DataFrame:
     """(subject, rule, timestamp, breach) for every evaluated row of the run-based rules.
 
     One projection of the telemetry yields the rows of all four rules (an
@@ -172,14 +172,18 @@ def alert_lifecycle(telemetry: DataFrame, as_of=None, max_null_rate: float = DEF
     Rules: ``silence`` (heartbeat gaps and current silences), ``volume_low``,
     ``volume_high``, ``null_rate`` and ``freshness``.
     """
-    now = as_of_column(as_of)
-    upto = telemetry.filter(F.col("timestamp") <= now)
-    runs = _islands(_rule_rows(upto, max_null_rate), bucket_seconds)
-    gaps = silence_history(upto, bucket_seconds).select(
+    upto = telemetry.filter(F.col("timestamp") <= as_of_column(as_of))
+    return lifecycle_of_points(rule_rows(upto, max_null_rate), upto, as_of, bucket_seconds)
+
+
+def lifecycle_of_points(rows: DataFrame, heartbeats: DataFrame, as_of=None, bucket_seconds: int = 3600) -> DataFrame:
+    """The alerts of evaluated ``rows`` (subject, rule, timestamp, breach) and ``heartbeats``, none later than ``as_of``."""
+    runs = _islands(rows, bucket_seconds)
+    gaps = silence_history(heartbeats, bucket_seconds).select(
         *SUBJECT, F.lit("silence").alias("rule"),
         (F.col("gap_start") + F.make_dt_interval(secs=F.col("interval_seconds"))).alias("started_at"),
         F.col("gap_end").alias("resolved_at"))
-    current = silence_current(upto, as_of).select(
+    current = silence_current(heartbeats, as_of).select(
         *SUBJECT, F.lit("silence").alias("rule"),
         (F.col("last_heartbeat") + F.make_dt_interval(secs=F.col("interval_seconds"))).alias("started_at"),
         F.lit(None).cast("timestamp").alias("resolved_at"))

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import parse_as_of
+from ..functions.time import as_of_column, parse_as_of
 from ..operators import evaluate as ev
+from ..operators.alert_changes import AlertChanges
 from ..operators.upsert import AlertStateLog, EvaluatedAlertLog
 from ..session import work_path
 from ..tables import read_table, table_path
@@ -66,6 +67,24 @@ def current_evaluated_alerts(spark, alerts_log: str) -> DataFrame:
     return AlertStateLog(spark, alerts_log).current()
 
 
+def alert_change_notifications(spark, tables_dir, as_of=None, root: str | None = None, weeks: int = 3) -> DataFrame:
+    """Alerts opened and resolved, with the night whose evaluation first told so.
+
+    The log under ``root`` carries its state from run to run. Here it catches
+    up in one run over everything older than ``weeks`` weeks and one run for
+    each week since, each reading only the telemetry of its own time.
+    """
+    log = AlertChanges(spark, root or work_path(spark, "alert_changes"))
+    telemetry = _telemetry(spark, tables_dir)
+    since = None
+    for week in range(weeks, -1, -1):
+        night = parse_as_of(as_of).replace(hour=0, minute=0, second=0, microsecond=0) - dt.timedelta(weeks=week)
+        new = telemetry.where(F.col("timestamp") <= as_of_column(night))
+        log.evaluate(new if since is None else new.where(F.col("timestamp") > as_of_column(since)), night)
+        since = night
+    return log.current()
+
+
 def evaluated_alerts_current(spark, tables_dir, as_of=None, root: str | None = None, earlier_hours=(24, 6)) -> DataFrame:
     """Current state of all alerts evaluated from telemetry, over successive evaluations.
 
