@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .session import ensure_utc
+from .session import ensure_utc, work_path
 
 
 #: Marks a catalog database where jobs take a folder of tables.
@@ -29,6 +29,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, which cuts its lineage."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_catalog_table(spark: SparkSession, table: str, rows: DataFrame, folder: str) -> None:
     """Make ``rows`` the content of a catalog table, all at once for its readers.
 
