@@ -17,11 +17,12 @@ import logging
 from ..functions.time import as_of_column, report_time
 from ..operators import evaluate as ev
 from ..operators.clean_events import CLEAN_COLUMNS, cleaned, merge_deliveries
+from ..operators.maintained import MaintainedMetrics
 from ..operators.metrics import ALERT_MEASURES, ALERT_VISIBILITY
 from ..operators.profile import Profile
 from ..operators.staleness import fresh_spans, stale_alerts
 from ..operators.telemetry import to_telemetry
-from ..schemas import SECURITY_EVENTS_SCHEMA, TELEMETRY_SCHEMA
+from ..schemas import SECURITY_EVENTS_SCHEMA, TELEMETRY_SCHEMA, resource_schema
 from ..session import ensure_utc, ship_package, work_path
 from ..streaming.files import file_stream
 from ..streaming.report import report_and_append, report_batch, streaming_sink
@@ -346,6 +347,17 @@ FROM telemetry"""
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def alert_metrics_maintained(spark, tables_dir, as_of=None, root: str | None = None, source: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alert metrics per flow and severity, kept up to date while alert states stream in."""
+    ensure_utc(spark)
+    root = root or work_path(spark, "alert_metrics_maintained")
+    metrics = MaintainedMetrics(spark, root, as_of)
+    _run(file_stream(spark, source or table_path(tables_dir, "alerts"), resource_schema("alerts"),
+                     max_files_per_trigger=max_files_per_trigger), metrics.update, f"{root}/checkpoint")
+    return metrics.current()
+
+
 def stream_heartbeat_timeout(spark, tables_dir, root: str | None = None, source: str | None = None,
                              max_files_per_trigger: int | None = None, timeout_seconds: int = 3600,
                              watermark: str = "10 minutes") -> DataFrame:
@@ -419,3 +431,18 @@ SELECT event_id, min(ts) AT TIME ZONE 'UTC' AS "timestamp", min(host) AS host, m
   min(dest_ip) AS dest_ip, min(event_type) AS event_type, min(severity) AS severity, min(feed) AS feed,
   first_at AT TIME ZONE 'UTC' AS first_ingested_at, deliveries
 FROM c WHERE ingested_at = first_at GROUP BY event_id, first_at, deliveries"""
+
+ALERT_METRICS_MAINTAINED_SQL = """
+WITH c AS (
+  SELECT * FROM alerts WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY coalesce(status = 'resolved', false) DESC,
+    resolved_at DESC NULLS LAST, started_at DESC NULLS LAST, status NULLS LAST, flow_name NULLS LAST,
+    severity NULLS LAST, alert_type NULLS LAST) = 1),
+g AS (SELECT *, date_sub('hour', started_at, coalesce(resolved_at, TIMESTAMPTZ '2026-03-30 00:00:00+00')) AS gap FROM c)
+SELECT flow_name, severity, count_if(status = 'active')::BIGINT AS active_alerts,
+  count_if(status = 'active' AND alert_type = 'silence')::BIGINT AS silent_feeds,
+  count_if(status = 'active' AND alert_type = 'degradation')::BIGINT AS degraded_feeds,
+  count(*) AS total_alerts, count_if(status = 'resolved')::BIGINT AS resolved_alerts,
+  avg(date_sub('minute', started_at, resolved_at)) AS mttd_minutes,
+  sum(gap)::BIGINT AS blind_spot_hours, max(gap) AS max_gap_hours
+FROM g GROUP BY flow_name, severity"""
