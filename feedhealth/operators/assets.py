@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .crossref import host_key
 from .joins import join_null_safe
-from .sequence import place_among
+from .sequence import as_of
 
 EVENT = ["event_id", "timestamp", "host", "feed", "ingested_at"]
 _FOUND = ["asset_id", "tenant_id", "valid_from"]
@@ -53,12 +53,8 @@ def host_timeline(versions: DataFrame) -> DataFrame:
 def with_asset(events: DataFrame, timeline: DataFrame) -> DataFrame:
     """Events with the asset and tenant valid at their time, null where there is none; repeated events stay."""
     placeable = F.col("host").isNotNull() & F.col("timestamp").isNotNull()
-    # An asset holds from the very start of its row on, hence the microsecond.
-    points = events.where(placeable).select(*EVENT, host_key("host").alias("key"),
-                                            (F.col("timestamp") + F.expr("INTERVAL 1 MICROSECOND")).alias("at"))
-    placed = place_among(points, timeline.select("key", F.col("since").alias("at")), "key", "at")
-    found = (placed.withColumnRenamed("last_before", "since").join(timeline, ["key", "since"], "left")
-             .select(*EVENT, *_FOUND))
+    points = events.where(placeable).select(*EVENT, host_key("host").alias("key"))
+    found = as_of(points, timeline, "key", "timestamp").select(*EVENT, *_FOUND)
     return found.unionByName(events.where(~placeable).select(*EVENT), allowMissingColumns=True)
 
 

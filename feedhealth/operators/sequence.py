@@ -79,3 +79,15 @@ def place_among(points: DataFrame, times: DataFrame, key: str, at: str, sums: Se
         F.coalesce("_last", "_far_last").alias("last_before"),
         F.coalesce("_first", "_far_first").alias("first_from"),
         *[(F.coalesce(f"_near_{s}", F.lit(0)) + F.coalesce(f"_far_{s}", F.lit(0))).alias(s) for s in sums])
+
+
+def as_of(points: DataFrame, timeline: DataFrame, key: str, at: str, since: str = "since") -> DataFrame:
+    """``points`` with the other columns of their key's last ``timeline`` row at or before ``at``, null if there is none.
+
+    A timeline has one row per key and time. Keys and times must be non-null.
+    """
+    # Rows at the very time of a point count too, hence the microsecond.
+    later = points.withColumn("_at", F.col(at) + F.expr("INTERVAL 1 MICROSECOND"))
+    placed = place_among(later, timeline.select(key, F.col(since).alias("_at")), key, "_at")
+    found = placed.withColumnRenamed("last_before", since).join(timeline, [key, since], "left")
+    return found.select(*points.columns, *[c for c in timeline.columns if c not in (key, since)])

@@ -19,6 +19,7 @@ from ..operators import evaluate as ev
 from ..operators.clean_events import CLEAN_COLUMNS, cleaned, merge_deliveries
 from ..operators.maintained import MaintainedMetrics
 from ..operators.metrics import ALERT_MEASURES, ALERT_VISIBILITY
+from ..operators.open_alerts import LabelledEvents, together
 from ..operators.profile import Profile
 from ..operators.staleness import fresh_spans, stale_alerts
 from ..operators.telemetry import to_telemetry
@@ -358,6 +359,19 @@ def alert_metrics_maintained(spark, tables_dir, as_of=None, root: str | None = N
     return metrics.current()
 
 
+def events_with_alert_state(spark, tables_dir, root: str | None = None, events: str | None = None,
+                            alerts: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream events and alerts together and label each event with the alerts open on its host at its time."""
+    ensure_utc(spark)
+    root = root or work_path(spark, "events_with_alert_state")
+    labelled = LabelledEvents(spark, root)
+    alert_stream = file_stream(spark, alerts or table_path(tables_dir, "alerts"), resource_schema("alerts"),
+                               max_files_per_trigger=max_files_per_trigger)
+    _run(together(_events_stream(spark, tables_dir, events, max_files_per_trigger), alert_stream), labelled.update,
+         f"{root}/checkpoint")
+    return labelled.current()
+
+
 def stream_heartbeat_timeout(spark, tables_dir, root: str | None = None, source: str | None = None,
                              max_files_per_trigger: int | None = None, timeout_seconds: int = 3600,
                              watermark: str = "10 minutes") -> DataFrame:
@@ -446,3 +460,16 @@ SELECT flow_name, severity, count_if(status = 'active')::BIGINT AS active_alerts
   avg(date_sub('minute', started_at, resolved_at)) AS mttd_minutes,
   sum(gap)::BIGINT AS blind_spot_hours, max(gap) AS max_gap_hours
 FROM g GROUP BY flow_name, severity"""
+
+EVENTS_WITH_ALERT_STATE_SQL = """
+WITH a AS (SELECT id, lower(trim(asset_identifier)) AS host, min(started_at) AS s, max(resolved_at) AS e,
+             bool_or(coalesce(alert_type = 'silence', false)) AS silent
+           FROM alerts WHERE asset_identifier IS NOT NULL GROUP BY id, asset_identifier),
+n AS (SELECT *, row_number() OVER () AS k FROM security_events),
+j AS (SELECT n.k, count(*) AS open_alerts, count_if(silent)::BIGINT AS open_silences, min(s) AS open_since
+      FROM n JOIN a ON lower(trim(n.host)) = a.host AND a.s <= n."timestamp" AND (a.e IS NULL OR n."timestamp" < a.e)
+      GROUP BY n.k)
+SELECT event_id, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", n.host, feed, ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+  coalesce(open_alerts, 0) AS open_alerts, coalesce(open_silences, 0) AS open_silences,
+  open_since AT TIME ZONE 'UTC' AS open_since
+FROM n LEFT JOIN j USING (k)"""
