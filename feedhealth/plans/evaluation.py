@@ -67,7 +67,7 @@ def current_evaluated_alerts(spark, alerts_log: str) -> DataFrame:
     return AlertStateLog(spark, alerts_log).current()
 
 
-def alert_change_notifications(spark, tables_dir, as_of=None, root: str | None = None, weeks: int = 3) -> DataFrame:
+def alert_change_notifications(spark, tables_dir, as_of=None, root: str | None = None, weeks: int = 1) -> DataFrame:
     """Alerts opened and resolved, with the night whose evaluation first told so.
 
     The log under ``root`` carries its state from run to run. Here it catches
