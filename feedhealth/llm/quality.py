@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 from .text import word_array
 
-#: Phrases that mark a line as boilerplate, in the languages of the corpus.
-BOILERPLATE = ("cookie", "javascript", "all rights reserved", "terms of use", "privacy policy", "sign in", "log in",
-               "alle rechte vorbehalten", "datenschutz", "tous droits réservés", "mentions légales",
-               "todos los derechos reservados", "política de privacidad")
+#: Phrases that site notices hold, in the languages of the corpus.
+NOTICES = ("cookies?", "javascript", "all rights reserved", "terms of (?:use|service)", "privacy policy", "sign in", "log in",
+           "alle rechte vorbehalten", "datenschutz(?:erklärung)?", "tous droits réservés", "mentions légales",
+           "todos los derechos reservados", "política de privacidad")
+#: Words that notices are made of.
+NOTICE_WORDS = ("©", "accept", "accepting", "account", "agree", "all", "browser", "consent", "continue", "continuing", "cookie", "cookies",
+                "copyright", "disabled", "enable", "experience", "improve", "in", "javascript", "log", "password", "please", "policy",
+                "preferences", "privacy", "register", "reserved", "rights", "service", "settings", "sign", "site", "terms", "use",
+                "uses", "using", "website", "akzeptieren", "alle", "datenschutz", "datenschutzerklärung", "rechte", "vorbehalten",
+                "accepter", "droits", "légales", "mentions", "réservés", "tous", "utilise", "aceptar", "derechos", "los", "política",
+                "privacidad", "reservados", "todos")
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
@@ -54,20 +61,25 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) <= WINDOW, 0).otherwise(_bind(windows, covered))
 
 
+def _whole(words: tuple[str, ...]) -> str:
+    """A pattern for any of the words or phrases, not as parts of longer words."""
+    return r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(words) + r")(?![\p{L}\p{N}])"
+
+
 def bad_line(line: Column) -> Column:
     """Whether a line is navigation, symbols, shouting, unpunctuated filler or boilerplate.
 
     * navigation and symbols: one symbol or more for every four words;
     * shouting: one run of exclamation marks for every four words, twice at least;
     * punctuation: eight words or more without any sentence mark;
-    * boilerplate: a known phrase in a line of at most thirty words.
+    * boilerplate: a phrase of site notices, in a line that consists of their words by half or more.
     """
     words = _count(line, r"[^\x20\x09-\x0D]+")
     return _bind(words, lambda n: (
         (4 * _count(line, r"[#*$%&|<>»›]+") >= F.greatest(n, F.lit(5)))
         | (4 * _count(line, "!{2,}") >= F.greatest(n, F.lit(5)))
         | ((n >= 8) & ~line.rlike(r"[.!?:;,…。！？]"))
-        | ((n <= 30) & line.rlike("(?i)" + "|".join(BOILERPLATE)))))
+        | (line.rlike(_whole(NOTICES)) & (2 * _count(line, _whole(NOTICE_WORDS)) >= n))))
 
 
 def without_bad_lines(text: Column) -> Column:

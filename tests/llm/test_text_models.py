@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -34,6 +35,33 @@ def test_menus_without_separators_go_and_headings_stay(spark):
     assert "Home" not in rows[2].clean_text and "Jobs" not in rows[2].clean_text and GOOD.strip() in rows[2].clean_text
 
 
+def test_notices_go_and_prose_that_mentions_their_words_stays(spark):
+    prose = ("She found a job in design in the spring.", "There was a sign in the window, and nobody read it.",
+             "He ate the baked cookies, one after another.", "They talked about the privacy policy of the town for an hour.")
+    notices = ("We use cookies to improve your experience on our site.", "Please sign in to your account.", "Log in.",
+               "© 2020 Example Ltd. All rights reserved.", "Tous droits réservés.", "Please enable JavaScript in your browser.",
+               "By continuing you accept our terms of use and privacy policy.")
+    text = "\n".join(line for pair in zip(prose * 2, notices) for line in pair)
+    row = quality.quality(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.clean_text == "\n".join((prose * 2)[:7])
+
+
+def test_quality_counts_equal_a_plain_count(spark):
+    rng = random.Random(8)
+    space = [" ", "  ", "\n", "\t", "\n\n", "\r\n", "\x0b"]
+    texts = ["".join(rng.choice(["a", "b", "é", "#x", "$", "n|m", "\xa0"]) + rng.choice(space) for _ in range(rng.randrange(60)))
+             for _ in range(60)] + [None, "", " ", "a\n" * 30]
+    rows = quality.quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for row, text in zip(rows, texts, strict=True):
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
+        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        repeated = {k + j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated))
+        assert row.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
+
+
 def samples(seed, n):
     rng = random.Random(seed)
     lists = {"en": "the of and to in that was his with this have from which".split(),
