@@ -26,10 +26,11 @@ from ..session import ship_package
 from ..tables import read_table
 from .text import written
 
-#: Comments, elements whose content is no text, and tags.
+#: Comments, elements whose content is no text, and tags. What isn't closed ends with the page, so a page is read in one pass.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|svg|math|iframe|object|canvas|textarea)\b[^>]*>"
-    r".*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>",
+    r".*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)"
+    r"(?P<rest>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -51,6 +52,10 @@ NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)
 QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.I)
 UNSEEN = re.compile(r"\sstyle\s*=\s*(?:\"[^\"]*|'[^']*|\S*)display\s*:\s*none|\saria-hidden\s*=\s*[\"']?true", re.I)
+#: Elements deeper than this share the path of the one around them, unless they stand apart.
+DEPTH = 50
+#: Elements that name what follows them.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption legend summary".split())
 #: Pages with a text that makes it part of a template, at least.
 LEAST_PAGES = 3
 
@@ -75,17 +80,41 @@ def blocks(page: str, times: dict[str, int] | None = None) -> Iterator[tuple[str
     ``times`` receives the number of elements by path.
     """
     stack: list[tuple[str, str]] = []
+    opened: Counter = Counter()
     path, text, at = "", [], 0
+    unseen: list[str] = []  # an inline element that stands apart, and the elements open in it
 
     def block() -> Iterator[tuple[str, str]]:
         yield path, " ".join(html.unescape("".join(text)).split())
         text.clear()
 
+    def close() -> str:
+        name = stack.pop()[0]
+        opened[name] -= 1
+        return name
+
     for found in MARKUP.finditer(page):
-        text.append(page[at:found.start()])
+        if not unseen:
+            text.append(page[at:found.start()])
         at = found.end()
         name = (found["name"] or "").lower()
-        if not name or name in INLINE:
+        if not name:
+            continue
+        if unseen:
+            if not found["end"]:
+                if name not in EMPTY and not found["rest"].endswith("/"):
+                    unseen.append(name)
+                continue
+            if name in unseen:
+                while unseen.pop() != name:
+                    pass
+                continue
+            if name in INLINE or not opened[name]:
+                continue
+            unseen.clear()  # it was never closed, and ends with the block around it
+        if name in INLINE:
+            if found["rest"] and name not in EMPTY and not found["end"] and _segment(name, found["rest"], True)[0] == "!":
+                unseen.append(name)
             continue
         if name == "br":
             text.append(" ")
@@ -94,19 +123,23 @@ def blocks(page: str, times: dict[str, int] | None = None) -> Iterator[tuple[str
         if name in EMPTY:
             continue
         if found["end"]:
-            if any(n == name for n, _ in stack):
-                while stack and stack.pop()[0] != name:
+            if opened[name]:
+                while close() != name:
                     pass
         else:
             closed = CLOSES.get(name, {"p"})
             while stack and stack[-1][0] in closed:
-                stack.pop()
+                close()
             above = stack[-1][1] if stack else ""
-            stack.append((name, f"{above}/{_segment(name, found['rest'], '/article' in above)}"))
+            own = _segment(name, found["rest"], "/article" in above)
+            deep = len(stack) >= DEPTH and (own[0] != "!" or "/!" in above)
+            stack.append((name, above if deep else f"{above}/{own}"))
+            opened[name] += 1
             if times is not None:
                 times[stack[-1][1]] += 1
         path = stack[-1][1] if stack else ""
-    text.append(page[at:])
+    if not unseen:
+        text.append(page[at:])
     yield from block()
 
 
@@ -143,13 +176,14 @@ def content_slot(tokens: list[tuple[str, int]]) -> str:
 def _held(page: str) -> tuple[list[tuple[str, str]], dict[str, int], dict[str, int]]:
     """The blocks of a page; occurrences by path; characters of text in each path and below."""
     times, chars = defaultdict(int, {"": 1}), defaultdict(int)
-    found = list(blocks(page, times))
+    found, own = list(blocks(page, times)), defaultdict(int)
     for path, text in found:
-        while True:
-            chars[path] += len(text)
-            if not path:
-                break
+        own[path] += len(text)
+    for path, n in own.items():
+        while path:
+            chars[path] += n
             path = path.rpartition("/")[0]
+        chars[""] += n
     return found, times, chars
 
 
@@ -161,15 +195,19 @@ def _text_key(path: str, text: str) -> int:
 def main_text(page: str, slot: str | None, fixed: Collection[int] = ()) -> str:
     """What fills the content slot, block by block, without the template's ``fixed`` texts (by key).
 
-    A page without that slot is judged by itself.
+    A heading that recurs on every page stays if text of the article follows
+    it. A page without that slot is judged by itself.
     """
     found, _, chars = _held(page)
     if slot is None or not chars.get(slot):
         slot = content_slot(list(chars.items()))
-    fixed = frozenset(fixed)
-    return "\n".join(text for path, text in found
-                     if text and (path == slot or path.startswith(f"{slot}/")) and "/!" not in path[len(slot):]
-                     and not (fixed and _text_key(path, text) in fixed))
+    fixed, kept, own = frozenset(fixed), [], False
+    for path, text in reversed(found):
+        if text and (path == slot or path.startswith(f"{slot}/")) and "/!" not in path[len(slot):]:
+            own = not fixed or _text_key(path, text) not in fixed or (own and path.rpartition("/")[2].split(".")[0] in HEADINGS)
+            if own:
+                kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def _template(classes: list) -> tuple[str, list[int]]:

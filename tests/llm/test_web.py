@@ -1,6 +1,7 @@
 """Page text, URL verdicts and archives on pages made up for the tests."""
 
 import random
+import time
 
 import pytest
 
@@ -40,6 +41,29 @@ def test_texts_of_the_template_leave_the_article(spark):
     assert {got[10 + k] for k in range(6)} == {"Copy\nOne text at many addresses."}
 
 
+def test_recurring_headings_of_the_article_stay(spark):
+    page = ("<html><body><article><h1>Dish {k}</h1><h2>Ingredients</h2><ul><li>{k} eggs<li>{k} figs</ul><h2>Method</h2><p>Stir {k} times."
+            "<h2>Read next</h2><p>Our newest dishes</article></body></html>")
+    rows = [(k, f"https://a.example/{k}", page.replace("{k}", str(k))) for k in range(6)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Dish {k}\nIngredients\n{k} eggs\n{k} figs\nMethod\nStir {k} times." for k in range(6)}
+
+
+@pytest.mark.parametrize(("inside", "text"), [
+    ('The <span class="advert">buy <b>now</b> </span>sea', "The sea"), ('The <a class=share href=/>Share</a> sea', "The sea"),
+    ("The <span hidden>x</span><i>old</i> sea", "The old sea"), ("The <a title=Bob's href=/>sea</a>, Ann's too", "The sea, Ann's too"),
+    ('The <i title="a > b">sea</i> 1 < 2', "The sea 1 < 2"), ('The sea<span class="ad">unclosed', "The sea")])
+def test_inline_elements_and_their_attributes(inside, text):
+    assert html_text.main_text(f"<body><article><p>{inside}</p><p>It ends here.</article>", None) == f"{text}\nIt ends here."
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", '<a ="', "<i class=ad>", "<p", "<script ", "<!-", "<div></b-x>", "<div class=ad><b>"])
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    start = time.monotonic()
+    assert html_text.main_text("<p>sea</p>" + part * (1_000_000 // len(part)), None) == "sea"
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("around", ['body class="has-sidebar"', 'body class="search"', 'div class="no-comments"', 'div class="overflow-hidden"',
                                     'div data-state="hidden"', 'div class="widget"', 'form id="page"'])
 def test_elements_around_the_article_do_not_stand_apart(around):
