@@ -2,9 +2,10 @@
 
 Concatenated host names are split into words by a unigram Viterbi search, with
 word counts from the pages' own text. A multinomial naive Bayes classifier then
-scores host words and path tokens. It learns from all URLs: those with a word
-from a list of unwanted topics count as examples to block, the others as
-examples to allow, so words that go with the listed ones count as well.
+scores host words and path tokens. It learns from all URLs. Examples to block
+are those whose page is about unwanted topics, by the words of its text, and
+those with such a word themselves; the others are examples to allow. So the
+host of a gambling site is blocked whatever its name.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ UNWANTED = ("casino", "poker", "bet", "bets", "betting", "jackpot", "slots", "lo
 #: Host and path of a rule, and its verdict.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"),
          ("com", "/de/", "block"))
+#: A page is about unwanted topics if one in so many of its words is listed, and so many are in all.
+ONE_WORD_IN, LEAST_WORDS = 50, 3
 BUCKETS = 1 << 16
 LONGEST_WORD = 24
 
@@ -68,10 +71,20 @@ def split_words(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
+def _page_text(html: Column) -> Column:
+    return F.regexp_replace(F.lower(F.coalesce(html, F.lit(""))), r"<[^>]*>", " ")
+
+
+def about_unwanted(html: Column) -> Column:
+    """Whether a page's text is about unwanted topics."""
+    text = _page_text(html)
+    listed = F.regexp_count(text, F.lit(rf"(?<![a-z])(?:{'|'.join(UNWANTED)})(?![a-z])"))
+    return (listed >= LEAST_WORDS) & (ONE_WORD_IN * listed >= F.regexp_count(text, F.lit("[a-z]+")))
+
+
 def page_word_counts(html: Column, pages: DataFrame) -> DataFrame:
     """``word`` and ``n``: words of the Latin alphabet in the pages' text."""
-    text = F.regexp_replace(F.lower(F.coalesce(html, F.lit(""))), r"<[^>]*>", " ")
-    return (pages.select(F.explode(F.split(text, "[^a-z]+")).alias("word"))
+    return (pages.select(F.explode(F.split(_page_text(html), "[^a-z]+")).alias("word"))
             .where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n")))
 
 
@@ -117,7 +130,7 @@ def judge_urls(pages: DataFrame, url_column: str = "url", html_column: str = "ht
              .withColumn("_buckets", buckets))
 
     unwanted = F.arrays_overlap("_tokens", F.array(*[F.lit(p + w) for w in UNWANTED for p in ("", "/")]))
-    examples = coded.select(F.coalesce(unwanted, F.lit(False)).alias("bad"), "_buckets")
+    examples = coded.select((F.coalesce(unwanted, F.lit(False)) | about_unwanted(F.col(html_column))).alias("bad"), "_buckets")
     counted = (examples.select("bad", F.explode(F.concat(F.array(F.lit(-1)), "_buckets")).alias("bucket"))
                .groupBy("bucket").agg(F.count_if(F.col("bad")).alias("bad"), F.count_if(~F.col("bad")).alias("good")).toPandas())
     counts = np.zeros((BUCKETS + 1, 2))

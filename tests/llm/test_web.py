@@ -84,6 +84,15 @@ def test_url_verdicts(spark, url, rule, verdict):
     assert (got.rule, got.verdict) == (rule, verdict)
 
 
+def test_host_without_a_listed_word_is_blocked_by_its_pages(spark):
+    prose = "<p>" + "the keeper of the garden house walked along the shore " * 9
+    rows = [(k, f"http://garden{k % 5}.net/en/{k}", prose) for k in range(60)]
+    rows += [(100 + k, f"http://riverkeeper.net/en/{k}", "<p>play poker at the casino and win the jackpot " + "today " * 20) for k in range(30)]
+    rows += [(200, "http://riverkeeper.net/en/rules", prose), (201, "http://garden9.net/en/1", "<p>he once lost a bet " + prose)]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {k for k, v in got.items() if v == "block"} == {*range(100, 130), 200}
+
+
 def test_host_names_are_split_into_words():
     counts = {"garden": 50, "house": 40, "a": 100, "den": 5}
     assert url_filter.split_words("gardenhouseq", counts, 1000) == ["garden", "house", "q"]
