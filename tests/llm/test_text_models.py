@@ -127,6 +127,16 @@ def test_corpus_keeps_clean_documents_however_rare_toxic_text_is(spark, tmp_path
     assert kept >= set(range(toxic, 1000)) and len(kept) - (1000 - toxic) <= 20
 
 
+def test_mixing_takes_any_domains_and_columns(spark):
+    words = {"code": "def return import class while", "law": "court shall section party clause", "verse": "rose moon heart sigh dew"}
+    rows = [(k, " ".join(random.Random(k).choices(words[d].split(), k=40)), "x", 1.0) for k in range(300) for d in [sorted(words)[k % 3]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, rate double")
+    labels = spark.createDataFrame([(k, [*sorted(words), "other"][k % 3]) for k in range(150)], "doc_id long, domain string")
+    got = mixing.mix(docs, labels, {"verse": 0.5, "code": 0.3, "law": 0.2}).collect()
+    held = [sum(r.n_tokens * r.rate * r.posterior[k] for r in got) for k in range(3)]
+    assert [round(h / sum(held), 2) for h in held] == [0.5, 0.3, 0.2]
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     import sentencepiece
 
