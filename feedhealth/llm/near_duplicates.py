@@ -178,6 +178,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     the leader's component are then compared with the whole family, so no link
     is lost and a group of copies isn't spread into all its pairs.
 
+    Signatures estimate similarity. Of pairs at exactly 0.8, up to 0.28% differ in
+    more than ``MOST_DIFFERENCES`` entries (0.01% at 0.85). Such a link is missed
+    unless the two share a key by chance or other documents connect them.
+
     Null, empty and wordless texts have no shingles and link with nothing;
     rows without an id are left out of the links and keep a null id; rows that
     repeat an id are one node.

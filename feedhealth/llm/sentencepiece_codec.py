@@ -25,6 +25,8 @@ from ..tables import read_table
 
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: So many words of one length make a batch worth its overhead; fewer advance one by one.
+WORTH = 16
 #: Documents encoded at a time within a task.
 SLICE = 2000
 
@@ -63,6 +65,7 @@ class PieceModel:
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
         self.scores = np.array([p.score for p in model.pieces], np.float64)
         self.rank = {self.texts[i]: -self.scores[i] for i in ordinary}
+        self.id_of = {self.texts[i]: i for i in ordinary}
         self.longest = max(len(self.texts[i]) for i in ordinary)
         hashes = np.array([_prefix_hashes(_codes([self.texts[i]], len(self.texts[i])))[-1, 0] for i in ordinary])
         order = np.argsort(hashes)
@@ -90,6 +93,13 @@ class PieceModel:
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
+    def _apart(self, pair: int) -> bool:
+        """Whether merging leaves the two pieces of ``left * pieces + right`` as they are."""
+        if pair not in self.apart:
+            both = [self.texts[pair // len(self.texts)], self.texts[pair % len(self.texts)]]
+            self.apart[pair] = self.merged("".join(both)) == both
+        return self.apart[pair]
+
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging leaves the pieces ``left`` and ``right`` as neighbours; each pair is worked out once."""
         size = len(self.texts)
@@ -99,11 +109,7 @@ class PieceModel:
         missed = np.flatnonzero(self.slot_pair[slots] != asked)
         if len(missed):
             pairs, back = np.unique(asked[missed], return_inverse=True)
-            for pair in pairs.tolist():
-                if pair not in self.apart:
-                    both = [self.texts[pair // size], self.texts[pair % size]]
-                    self.apart[pair] = self.merged("".join(both)) == both
-            results = np.array([self.apart[pair] for pair in pairs.tolist()])
+            results = np.array([self._apart(pair) for pair in pairs.tolist()])
             found[missed] = results[back]
             self.slot_pair[slots[missed]], self.slot_apart[slots[missed]] = asked[missed], found[missed]
         return found
@@ -144,6 +150,29 @@ class PieceModel:
         piece[1:][spelled] = self.byte_of[codes.T[spelled]]
         return piece, back
 
+    def _path(self, word: str) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a single word, such as a whole text in a script without spaces."""
+        best, piece, back = [0.0], [self.unknown], [1]
+        for end in range(1, len(word) + 1):
+            most, last, length = best[end - 1] + self.unknown_score, self.unknown, 1
+            for size in range(min(self.longest, end), 0, -1):
+                found = self.id_of.get(word[end - size:end])
+                if found is None:
+                    continue
+                before = piece[end - size]
+                if self.bpe:
+                    free = size == end or before == self.unknown or self._apart(before * len(self.texts) + found)
+                    score = 0.0 if free else -np.inf
+                else:
+                    score = best[end - size] + self.scores[found]
+                if score > most:
+                    most, last, length = score, found, size
+            best.append(most)
+            piece.append(last)
+            back.append(length)
+        spelled = [self.byte_of[ord(c)] if i == self.unknown and c < "\x80" else i for i, c in zip(piece[1:], word, strict=True)]
+        return np.array([self.unknown, *spelled])[:, None], np.array(back)[:, None]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all words in one array, with the start and the number of ids of each word."""
         lengths = np.array([len(w) for w in words], np.int64)
@@ -151,11 +180,11 @@ class PieceModel:
         parts, total = [], 0
         for length in np.unique(lengths[lengths > 0]).tolist():
             members = np.flatnonzero(lengths == length)
-            step = max(1, (1 << 20) // length)
+            step = max(1, (1 << 20) // length) if len(members) >= WORTH else 1
             for first in range(0, len(members), step):
                 rows = members[first:first + step]
                 own = [words[r] for r in rows]
-                piece, back = self._paths(own, length)
+                piece, back = self._path(own[0]) if len(own) == 1 else self._paths(own, length)
                 path = np.full((len(rows), length), -1, np.int32)
                 at, alive = np.full(len(rows), length), np.arange(len(rows))
                 while len(alive):

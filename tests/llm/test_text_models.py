@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -151,6 +152,17 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert model.decode(pa.array([[5000, -3, 10 ** 6], None], pa.list_(pa.int32()))).to_pylist()[1] is None
 
 
+@pytest.mark.parametrize("alphabet", ["的是不了人我在有他这日本国会", "กขคงจฉชซญดตถทธนบปผ", "ABCDEFGHabcdefgh0123456789+/"])
+def test_long_texts_without_spaces_are_encoded_in_seconds(alphabet):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "".join(random.Random(2).choices(alphabet, k=100_000))
+    model, start = sentencepiece_codec.PieceModel(path), time.monotonic()
+    assert model.encode(pa.array([text])).to_pylist()[0] == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
+    assert time.monotonic() - start < 30
+
+
 def test_unigram_models_take_the_best_path(tmp_path):
     import sentencepiece
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
