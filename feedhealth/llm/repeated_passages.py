@@ -7,8 +7,8 @@ begin at anchors are indexed, about one in a hundred bytes. A suffix array
 sorts them by the fingerprint of their first ``SHARED`` bytes.
 
 Documents come in batches. A new batch's array is merge-scanned against the
-arrays of earlier batches, which are kept in levels: as soon as two levels are
-equally large, they merge. There are as many levels as the logarithm of the
+arrays of earlier batches, which are kept in levels: two levels that are
+equally large merge before the next batch comes. There are as many levels as the logarithm of the
 number of batches, and a suffix is rewritten as often at most.
 
 Where suffixes meet, the passages around their anchors are compared: as a whole
@@ -132,26 +132,24 @@ def suffixes(docs: DataFrame) -> DataFrame:
 
 
 class SuffixLevels:
-    """Suffix arrays of the batches added so far, each level as large as all smaller ones together or larger."""
+    """Suffix arrays of the batches added so far, in levels that each hold a power of two of them."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, batch: DataFrame) -> DataFrame:
         """Add a batch of suffixes; returns the beginnings that it shares within itself or with earlier batches."""
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, one), (_, other) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, written(one.unionByName(other).distinct().sortWithinPartitions("beginning"), "suffix_array")))
         array = written(batch.groupBy("beginning").agg((F.count("*") > 1).alias("again"))
                         .sortWithinPartitions("beginning"), "suffix_array")
         matches = array.where("again").select("beginning")
         new = array.select("beginning")
         for _, level in self.levels:
             matches = matches.unionByName(new.join(level.hint("merge"), "beginning"))
-        matches = written(matches.distinct(), "suffix_matches")
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            new = written(new.unionByName(self.levels.pop()[1]).distinct().sortWithinPartitions("beginning"), "suffix_array")
-            size *= 2
-        self.levels.append((size, new))
-        return matches
+        self.levels.append((1, new))
+        return written(matches.distinct(), "suffix_matches")
 
 
 def _parts(texts: DataFrame, step: int) -> DataFrame:
@@ -215,9 +213,11 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         if step:
             varied = classes.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
             compared = written(classes.join(varied.hint("merge"), "beginning").select("one.*"), "compared_passages")
-            texts = written(_with_runs(docs, compared), "compared_texts")
+            texts = _with_runs(docs, compared)
+            if step != PARTS[-1]:  # the next, shorter parts lie in the same texts
+                texts = written(texts, "compared_texts")
+                docs = texts.drop("runs")
             runs = written(_parts(texts, step), "suffixes")
-            docs = texts.drop("runs")
             shared = runs.groupBy("beginning").agg(F.count("*").alias("n")).where("n > 1").select("beginning")
     return found
 
