@@ -96,6 +96,41 @@ def test_perplexity_base_score_and_order(spark):
     assert got[201].score / 4 < got[70].score / 31
 
 
+def test_perplexity_takes_any_column_names(spark):
+    docs = spark.createDataFrame([(1, "a b a", "x", 2, 3.0)], "known long, text string, model string, rest int, `base.x` double")
+    row = language_model.score(docs, language_model.fit(docs)).first()
+    assert row[:4] == (1, "x", 2, 3.0) and (row.n_tokens, row.n_known) == (4, 4)
+
+
+def test_context_words_are_exact_and_grow_with_the_corpus(spark):
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(40)]
+    texts = [" ".join(rng.choices(words, [1 / (k + 1) for k in range(40)], k=rng.randrange(80))) for _ in range(400)]
+    counts = collections.Counter()
+    for text in texts:
+        own = collections.Counter(text.split())
+        counts.update({w: n for w, n in own.items() if n > 1 and 50 * n >= own.total()})
+    expected = sorted(counts, key=lambda w: (-counts[w], w))
+    few, many = (language_model.context_words(spark.createDataFrame([(t,) for t in texts[:n]], "text string").repartition(p), "text")
+                 for n, p in ((20, 1), (400, 7)))
+    assert len(few) < len(many) and many.to_pylist() == expected[:len(many)]
+
+
+def test_every_gram_counts_and_spellings_add_up(spark):
+    np = language_model.np
+    rng = random.Random(9)
+    words = {"".join(rng.choices("abcdeé", k=rng.randrange(1, 9))) for _ in range(3000)}
+    spelling = language_model.Spelling(np.array(sorted(map(ord, "abcdeé")), np.uint32), [])
+    table = spark.createDataFrame([(w, 1) for w in words], "word string, laid long")
+    for sweep in range(2):
+        spelling = language_model.seat_characters(table, spelling, [1, sweep])
+    size, order = language_model.SYMBOLS, language_model.ORDER
+    grams = set(spelling.grams(pa.array(sorted(words)))[0].tolist())
+    assert set(spelling.levels[-1].grams.tolist()) == grams and len(spelling.levels) == order
+    for context in {g // size for g in grams} | {size ** (order - 1) - 1}:
+        assert spelling.probability(context * size + np.arange(size)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_seating_opens_tables_as_the_process_expects():
     np = language_model.np
     tables = language_model.seat(np.full(4000, 10), np.full(4000, 2.0), 0.5, np.random.default_rng(1))
