@@ -1,7 +1,7 @@
 """Near-duplicate documents: b-bit MinHash signatures, a multi-index Hamming join, exact confirmation.
 
 A document is the set of its distinct word shingles. Its signature has
-``CHUNKS * ENTRIES`` MinHash values of eight bits. Two signatures that differ
+``CHUNKS * ENTRIES`` MinHash values of sixteen bits. Two signatures that differ
 in at most ``2 * CHUNKS - 1`` entries have, by the pigeonhole principle, a
 chunk with at most one difference. Each chunk is therefore indexed once for
 every entry left out, and every pair under the distance threshold meets under
@@ -25,8 +25,10 @@ from .text import batch_words, written
 
 CHUNKS = 8
 ENTRIES = 5
-#: Signatures of linked documents may differ in so many entries.
+#: Signatures that differ in so many entries at most always share a key.
 MOST_DIFFERENCES = 2 * CHUNKS - 1
+#: Pairs that share a key are compared by their texts if no more entries differ.
+MOST_COMPARED = 20
 #: Members of a family that are compared at a time, on either side.
 CELL = 1000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD,
@@ -63,26 +65,26 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The low eight bits of each of the signature's minima."""
+    """The low sixteen bits of each of the signature's minima."""
     n = CHUNKS * ENTRIES
     seeds = np.random.default_rng(20).integers(1, 1 << 63, size=(2, n), dtype=np.uint64) | np.uint64(1)
     least = np.full(n, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 2048):
         part = shingles[start:start + 2048, None] * seeds[0] + seeds[1]
         np.minimum(least, (part ^ (part >> np.uint64(31))).min(axis=0), out=least)
-    return (_mixed(least) & np.uint64(255)).astype(np.uint8)
+    return (_mixed(least) & np.uint64(0xFFFF)).astype(">u2")
 
 
 def index_keys(signature: np.ndarray) -> np.ndarray:
-    """One key for each chunk and each of its entries left out."""
-    chunks = signature.reshape(CHUNKS, ENTRIES).astype(np.int64)
+    """One key of 64 bits for each chunk and each of its entries left out."""
+    chunks = signature.reshape(CHUNKS, ENTRIES).astype(np.uint64)
     keys = []
     for left_out in range(ENTRIES):
-        rest = np.delete(chunks, left_out, axis=1)
-        value = np.arange(CHUNKS, dtype=np.int64) * ENTRIES + left_out
-        for k in range(ENTRIES - 1):
-            value = (value << 8) | rest[:, k]
-        keys.append(value)
+        value = np.zeros(CHUNKS, np.uint64)
+        for entry in np.delete(chunks, left_out, axis=1).T:
+            value = (value << np.uint64(16)) | entry
+        place = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(ENTRIES) + np.uint64(left_out + 1)
+        keys.append(_mixed(value ^ _mixed(place * _ODD[0])).view(np.int64))
     return np.concatenate(keys)
 
 
@@ -178,9 +180,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     the leader's component are then compared with the whole family, so no link
     is lost and a group of copies isn't spread into all its pairs.
 
-    Signatures estimate similarity. Of pairs at exactly 0.8, up to 0.28% differ in
-    more than ``MOST_DIFFERENCES`` entries (0.01% at 0.85). Such a link is missed
-    unless the two share a key by chance or other documents connect them.
+    Signatures estimate similarity. Pairs that differ in more than
+    ``MOST_DIFFERENCES`` entries mostly share a key as well. Of pairs at exactly
+    0.8, about 3 in 100,000 share none or differ in more than ``MOST_COMPARED``
+    entries. Such a link is missed unless other documents connect the two.
 
     Null, empty and wordless texts have no shingles and link with nothing;
     rows without an id are left out of the links and keep a null id; rows that
@@ -209,7 +212,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = (families.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
              .join(signs.select(F.col("node").alias("a"), F.col("signature").alias("sign_a")), "a")
              .join(signs.select(F.col("node").alias("b"), F.col("signature").alias("sign_b")), "b")
-             .where(differences("sign_a", "sign_b") <= MOST_DIFFERENCES).select("a", "b"))
+             .where(differences("sign_a", "sign_b") <= MOST_COMPARED).select("a", "b"))
     links = written(_confirmed(stars, texts, width, similarity), "near_links")
     parts = written(components(links).withColumnRenamed("id", "node"), "near_parts")
 
@@ -230,18 +233,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def differences(left: str, right: str):
-    """In how many bytes two signatures differ."""
-    parts = []
-    for start in range(0, CHUNKS * ENTRIES, 7):
-        length = min(7, CHUNKS * ENTRIES - start)
-        number = lambda c: F.conv(F.hex(F.substring(F.col(c), start + 1, length)), 16, 10).cast("long")  # noqa: B023
-        parts.append((number(left), number(right)))
+    """In how many entries of two bytes two signatures differ."""
     total = F.lit(0)
-    for x, y in parts:
-        bits = x.bitwiseXOR(y)
-        for shift in (4, 2, 1):
+    for start in range(0, 2 * CHUNKS * ENTRIES, 6):
+        number = lambda c: F.conv(F.hex(F.substring(F.col(c), start + 1, 6)), 16, 10).cast("long")
+        bits = number(left).bitwiseXOR(number(right))
+        for shift in (8, 4, 2, 1):
             bits = bits.bitwiseOR(F.shiftright(bits, shift))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x01010101010101)))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x000100010001)))
     return total
 
 

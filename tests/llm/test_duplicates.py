@@ -75,7 +75,7 @@ def test_signatures_within_the_threshold_share_a_key():
         two = bytearray(one)
         for k in rng.sample(range(len(two)), near_duplicates.MOST_DIFFERENCES):
             two[k] ^= rng.randrange(1, 256)
-        keys = [set(near_duplicates.index_keys(near_duplicates.np.frombuffer(bytes(s), "uint8")).tolist()) for s in (one, two)]
+        keys = [set(near_duplicates.index_keys(near_duplicates.np.array(s, "uint16")).tolist()) for s in (one, two)]
         assert keys[0] & keys[1]
 
 
