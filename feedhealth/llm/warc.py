@@ -4,7 +4,7 @@ Pages with a payload that was archived before become revisit records. Reading
 an archive file yields its captures, sorted by URL key and time: a run. Runs
 are cut at common boundaries, and each range of the index merges its parts of
 all runs with a loser tree, which gives the capture history of every URL in
-global order.
+global order. The index names the file of each capture and its place there.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from .text import written
 CRLF = "\r\n"
 #: Fields of a capture in index order: the first three are its place in the history.
 CAPTURE = ("url_key string, captured string, page_id long, url string, payload_bytes long, payload_digest string, "
-           "record_type string, refers_to long")
+           "record_type string, refers_to long, file string, start long")
 
 
 def payload_digest(payload: Column) -> Column:
@@ -45,14 +46,15 @@ def _one_line(text: Column) -> Column:
     return value
 
 
-def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0, records_per_file: int = 5000) -> None:
+def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0, file_bytes: int = 128 << 20) -> None:
     """Write a WARC record for every row of ``pages`` (page_id, url, html) as gzipped files in folder ``path``.
 
     Of the pages with equal payloads of at least ``least_revisit_bytes`` bytes,
     the one with the largest id keeps the payload; the others revisit it. A
     null payload is empty, a null URL becomes ``about:blank``. A column
     ``captured`` (timestamp) is used if present; otherwise the capture time is
-    the page id in seconds. Rows without an id are numbered -1.
+    the page id in seconds. Rows without an id are numbered -1. Files hold as
+    many records as make ``file_bytes`` bytes of average payloads.
     """
     html = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     page_id = F.coalesce("page_id", F.lit(-1)).cast("long")
@@ -64,6 +66,7 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0, rec
     latest = (prints.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("response")))
     marks = written(prints.join(latest, "digest", "left").distinct(), "payload_digests")
 
+    average = marks.agg(F.avg(F.col("size") + 500)).first()[0] or file_bytes  # 500: headers
     revisit = F.coalesce(F.col("response") != F.col("page_id"), F.lit(False))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("size"), F.lit(CRLF * 2))
@@ -80,7 +83,7 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0, rec
         F.lit(f"{CRLF}Content-Type: application/http;msgtype=response{CRLF}Content-Length: "), F.octet_length(block),
         F.lit(CRLF * 2), block)
     (records.join(marks.hint("merge"), ["page_id", "digest"]).select(record.alias("value")).write.option("lineSep", CRLF * 2)
-     .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
+     .option("compression", "gzip").option("maxRecordsPerFile", max(1, int(file_bytes / average))).text(path))
 
 
 def url_key(url: str) -> str:
@@ -92,29 +95,31 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (found[2] or "/").lower()
 
 
-def parse_records(content: bytes) -> Iterator[dict]:
-    """The captures of one archive file. Payloads that don't match their digest raise an error."""
-    data = memoryview(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content)
-    at = 0
-    while at < len(data):
-        head = bytes(data[at:at + 65536])
-        while (end := head.find(b"\r\n\r\n")) < 0 and at + len(head) < len(data):
-            head = bytes(data[at:at + 2 * len(head)])
-        fields = dict(line.split(": ", 1) for line in head[:end].decode("utf-8", "replace").split(CRLF)[1:])
-        start = at + end + 4
-        block = data[start:start + int(fields["Content-Length"])]
-        opening = bytes(block[:4096]).partition(b"\r\n\r\n")[0]
+def parse_records(content: BinaryIO, file: str | None = None) -> Iterator[dict]:
+    """The captures of one unpacked archive file, read record by record.
+
+    ``start`` is the place of a record in the unpacked file. Payloads that don't
+    match their digest raise an error.
+    """
+    start = content.tell()
+    while content.readline():  # the version
+        fields = {}
+        while line := content.readline().decode("utf-8", "replace").removesuffix(CRLF):
+            name, value = line.split(": ", 1)
+            fields[name] = value
+        opening, _, payload = content.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")
+        content.read(4)
         size = int(re.search(rb"Content-Length: (\d+)", opening)[1])
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-        if fields["WARC-Type"] == "response":
-            payload = block[len(opening) + 4:]
-            if len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-                raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
+        if fields["WARC-Type"] == "response" and (
+                len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+            raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
         refers = fields.get("WARC-Refers-To")
         yield {"url_key": url_key(fields["WARC-Target-URI"]), "captured": fields["WARC-Date"],
                "page_id": int(fields["WARC-Record-ID"][10:-1]), "url": fields["WARC-Target-URI"], "payload_bytes": size,
-               "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": int(refers[10:-1]) if refers else None}
-        at = start + len(block) + 4
+               "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": int(refers[10:-1]) if refers else None,
+               "file": file, "start": start}
+        start = content.tell()
 
 
 def _place(capture: dict) -> tuple:
@@ -152,7 +157,8 @@ def capture_index(spark: SparkSession, path: str, captures_per_range: int = 20_0
 
     ``position`` is the range of the index, and ``place`` the place within it.
     Ranges hold about ``captures_per_range`` captures, also where one URL has
-    more than that.
+    more than that. ``file`` and ``start`` tell where the record is: the archive
+    file, and the byte at which the record starts once the file is unpacked.
     """
     ship_package(spark)
     names = [f.split()[0] for f in CAPTURE.split(", ")]
@@ -160,41 +166,31 @@ def capture_index(spark: SparkSession, path: str, captures_per_range: int = 20_0
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                captures = sorted(parse_records(content.as_buffer().to_pybytes()), key=_place)
+                with gzip.open(pa.BufferReader(content.as_buffer())) as unpacked:
+                    captures = sorted(parse_records(unpacked, run), key=_place)
                 columns = {n: [c[n] for c in captures] for n in names}
                 yield pa.RecordBatch.from_pydict(
-                    {"run": [run] * len(captures), "turn": list(range(len(captures))), **columns},
-                    schema=pa.schema([("run", pa.string()), ("turn", pa.int64())] + [
+                    {"turn": list(range(len(captures))), **columns}, schema=pa.schema([("turn", pa.int64())] + [
                         (f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in CAPTURE.split(", ")]))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
-    runs = written(files.mapInArrow(read, f"run string, turn long, {CAPTURE}"), "capture_runs")
-    count = runs.count()
-    ranges = max(1, -(-count // captures_per_range))
-    sampled = runs.select("url_key", "captured", "page_id").where(
-        F.pmod(F.xxhash64("page_id"), F.lit(max(1, count // (100 * ranges)))) == 0).limit(200 * ranges).collect()
-    ordered = sorted(map(tuple, sampled))
-    bounds = [ordered[len(ordered) * k // ranges] for k in range(1, ranges)] if ordered else []
-    shared = spark.sparkContext.broadcast(bounds)
-
-    @F.pandas_udf("int")
-    def range_of(key, captured, page):  # noqa: ANN001
-        import bisect
-
-        import pandas as pd
-        return pd.Series([bisect.bisect_right(shared.value, x) for x in zip(key, captured, page, strict=True)], dtype="int32")
-
-    def merge(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("run", "ascending"), ("turn", "ascending")])
-        run = np.array(table.column("run").dictionary_encode().combine_chunks().indices)
+    runs = written(files.mapInArrow(read, f"turn long, {CAPTURE}"), "capture_runs")
+    ranges = max(1, -(-runs.count() // captures_per_range))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts).sort_by([("file", "ascending"), ("turn", "ascending")])
+        run = np.array(table.column("file").combine_chunks().dictionary_encode().indices)
         cuts = [0, *(np.flatnonzero(run[1:] != run[:-1]) + 1).tolist(), len(table)]
         merged = list(merge_runs([table.slice(a, b - a).to_pylist() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]))
-        return pa.Table.from_pydict({
+        yield pa.RecordBatch.from_pydict({
             "position": pa.array([c["position"] for c in merged], pa.int32()), "place": pa.array(range(len(merged)), pa.int64()),
             **{n: pa.array([c[n] for c in merged], table.schema.field(n).type) for n in names}})
 
-    return runs.withColumn("position", range_of("url_key", "captured", "page_id")).groupBy("position").applyInArrow(
-        merge, f"position int, place long, {CAPTURE}")
+    return (runs.repartitionByRange(ranges, "url_key", "captured", "page_id").withColumn("position", F.spark_partition_id())
+            .mapInArrow(merge, f"position int, place long, {CAPTURE}"))
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:

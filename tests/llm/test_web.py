@@ -1,5 +1,6 @@
 """Page text, URL verdicts and archives on pages made up for the tests."""
 
+import gzip
 import random
 import time
 
@@ -110,10 +111,14 @@ def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://b.example/x\r\ny", "same"), (5, "http://a.example/", "same"), (3, None, None), (4, "http://a.example/", ""),
             (7, "http://www.a.example/", "WARC/1.1\r\n\r\nContent-Length: 3\r\n\r\n é" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    warc.write_archive(pages, str(tmp_path / "archive"), records_per_file=2)
+    warc.write_archive(pages, str(tmp_path / "archive"), file_bytes=40_000)
     got = warc.capture_index(spark, str(tmp_path / "archive"), captures_per_range=2).collect()
     assert {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in got} == {
         1: (4, "revisit", 5), 5: (4, "response", None), 3: (0, "revisit", 4), 4: (0, "response", None),
         7: (len(rows[4][2].encode()), "response", None)}
     history = [(r.url_key, r.captured, r.page_id) for r in sorted(got, key=lambda r: (r.position, r.place))]
-    assert history == sorted(history)
+    assert history == sorted(history) and len({r.position for r in got}) > 1 and len({r.file for r in got}) > 1
+    for row in got:
+        with gzip.open(row.file.removeprefix("file:")) as unpacked:
+            unpacked.seek(row.start)
+            assert next(warc.parse_records(unpacked))["page_id"] == row.page_id
