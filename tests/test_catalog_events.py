@@ -1,5 +1,6 @@
 import json
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,23 @@ def test_lineage_cycles_and_leaves(spark):
                    ("c.s.d", "c.s.a"): 1, ("c.s.d", "c.s.b"): 2, ("c.s.d", "x.y.gone"): 3}
 
 
+def test_lineage_of_a_long_chain_takes_work_like_its_result(spark):
+    n, t = 2000, dt.datetime(2026, 3, 2, 3)
+    rows = [(t, "c", "s", f"t{k}", "TABLE", "o", "f", [f"c.s.t{k - 1}"]) for k in range(1, n)]
+    start = time.monotonic()
+    got = inv.lineage_closure(_inventory(spark, rows))
+    apart = F.regexp_extract("full_name", r"(\d+)$", 1).cast("int") - F.regexp_extract("ancestor", r"(\d+)$", 1).cast("int")
+    assert tuple(got.agg(F.count("*"), F.count_if(apart == F.col("depth"))).first()) == (n * (n - 1) // 2,) * 2
+    assert time.monotonic() - start < 60  # joining every pair with every other along the chain takes minutes
+
+
+@pytest.mark.parametrize("max_depth", [1, 2, 3, 6])
+def test_lineage_up_to_a_depth(spark, sf001, max_depth):
+    inventory = spark.read.parquet(f"{sf001}/inventory.parquet")
+    whole = inv.lineage_closure(inventory).where(F.col("depth") <= max_depth)
+    assert sorted(inv.lineage_closure(inventory, max_depth).collect()) == sorted(whole.collect())
+
+
 def test_sync_registry_upserts(spark, sf001):
     def tables(name):
         return spark.read.parquet(f"{sf001}/{name}.parquet")
