@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import Observation
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedhealth.functions.enrich import ModelExtractor
 from feedhealth.operators.evaluate import alert_lifecycle, lifecycle_to_alerts
+from feedhealth.operators.inventory import schema_change_impact
 from feedhealth.operators.upsert import EvaluatedAlertLog
 from feedhealth.plans import alert_metrics, catalog, enrichment, evaluation, ingest
 from feedhealth.sources import pages
@@ -20,6 +22,19 @@ def test_schema_change_impact_matches_sql(spark, request, folder):
     assert_same(out, tables_dir, catalog.SCHEMA_CHANGE_IMPACT_SQL)
 
 
+def test_schema_change_reaches_the_end_of_a_long_chain(spark):
+    # A made-up catalog in which only the first table changes.
+    n, new, old = 2000, dt.datetime(2026, 3, 9, 3), dt.datetime(2026, 3, 2, 3)
+    rows = [(t, "c", "s", f"t{k}", "TABLE", "o", "new" if (t, k) == (new, 0) else "f", [f"c.s.t{k - 1}"] if k else None)
+            for t in (old, new) for k in range(n)]
+    inventory = spark.createDataFrame(rows, "snapshot_time timestamp, catalog string, schema_name string, name string, "
+                                            "kind string, owner string, fingerprint string, upstream array<string>")
+    start = time.monotonic()
+    got = {r.full_name: (r.changed_sources, r.removed_sources, r.nearest) for r in schema_change_impact(inventory).collect()}
+    assert got == {f"c.s.t{k}": (1, 0, k) for k in range(1, n)}
+    assert time.monotonic() - start < 60  # joining every pair with every other along the chain takes minutes
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_worklist_covers_every_open_alert_once(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
