@@ -10,6 +10,7 @@ from ..operators.crossref import row_key
 from ..schemas import ALERT_COLUMNS, TELEMETRY_SCHEMA, resource_schema
 from ..session import ensure_utc, local_path, ship_package, work_path
 from ..sources.api import MonitoringApiSource
+from ..sources.transport import ARCHIVE_BLOCK
 from ..streaming.files import file_stream
 from ..streaming.sinks import BatchTable
 from ..tables import read_table, table_path
@@ -26,9 +27,10 @@ def register_sources(spark) -> None:
 
 def archive_responses(api_pages: DataFrame, root: str) -> str:
     """Store recorded API responses as an archive the ``archive`` transport can replay."""
-    (api_pages.select("resource", "fetch_id", "response_id", "page", "status_code", "body")
-     .repartition("resource", "fetch_id")
-     .write.mode("overwrite").partitionBy("resource", "fetch_id").json(root))
+    folders = ["resource", "fetch_id", "block"]
+    (api_pages.select("resource", "fetch_id", F.floor(F.col("page") / ARCHIVE_BLOCK).alias("block"),
+                      "response_id", "page", "status_code", "body")
+     .repartition(*folders).write.mode("overwrite").partitionBy(*folders).json(root))
     return root
 
 

@@ -64,35 +64,46 @@ class HttpTransport:
         return Response(resp.status_code, resp.text, dict(resp.headers))
 
 
+#: Pages whose recorded responses an archive keeps in one folder.
+ARCHIVE_BLOCK = 100
+
+
 class ArchiveTransport:
-    """Replays recorded responses: ``<root>/resource=<r>/fetch_id=<f>/*.json`` lines.
+    """Replays recorded responses: ``<root>/resource=<r>/fetch_id=<f>/block=<page div 100>/*.json`` lines.
 
     Each line is one recorded response ``{response_id, page, status_code,
     body}``; successive requests for a page get that page's responses in
     recorded order, so recorded 429/5xx answers are retried like live ones.
+    Only the block of the page asked for is held in memory. Files right under
+    ``fetch_id=<f>`` may hold any pages; they are read through for each block.
     """
 
     def __init__(self, root: str, fetch_id: int):
         self.root, self.fetch_id = root.rstrip("/"), int(fetch_id)
-        self._queues = None
-
-    def _load(self, resource: str):
-        if self._queues is None:
-            rows = []
-            pattern = f"{self.root}/resource={resource}/fetch_id={self.fetch_id}/*.json"
-            for path in glob.glob(pattern):
+        self._held, self._pages, self._served = None, {}, {}
+
+    def _responses(self, resource: str, page: int) -> list[dict]:
+        block = page // ARCHIVE_BLOCK
+        if self._held != (resource, block):
+            folder = f"{self.root}/resource={resource}/fetch_id={self.fetch_id}"
+            self._held, self._pages = (resource, block), {}
+            for path in glob.glob(f"{folder}/*.json") + glob.glob(f"{folder}/block={block}/*.json"):
                 with open(path) as fh:
-                    rows.extend(json.loads(line) for line in fh if line.strip())
-            self._queues = {}
-            for row in sorted(rows, key=lambda r: r["response_id"]):
-                self._queues.setdefault(int(row["page"]), []).append(row)
-        return self._queues
+                    for row in (json.loads(line) for line in fh if line.strip()):
+                        if int(row["page"]) // ARCHIVE_BLOCK == block:
+                            self._pages.setdefault(int(row["page"]), []).append(row)
+            for rows in self._pages.values():
+                rows.sort(key=lambda r: r["response_id"])
+        return self._pages.get(page, [])
 
     def get(self, resource: str, params: dict) -> Response:
-        queue = self._load(resource).get(int(params.get("page", 1)), [])
-        if not queue:
+        page = int(params.get("page", 1))
+        responses = self._responses(resource, page)
+        if not responses:
             return Response(404, json.dumps({"error": "no recorded response"}))
-        row = queue.pop(0) if len(queue) > 1 else queue[0]
+        served = self._served.get((resource, page), 0)
+        self._served[resource, page] = served + 1
+        row = responses[min(served, len(responses) - 1)]
         body = row.get("body")
         if "started_after" in params or "started_before" in params:
             body = _window(body, params.get("started_after"), params.get("started_before"))

@@ -1,12 +1,13 @@
 import json
 import os
+import tracemalloc
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedhealth.plans import api_jobs
 from feedhealth.sources.api import ApiError, with_retries
-from feedhealth.sources.transport import Response
+from feedhealth.sources.transport import ArchiveTransport, Response
 from tests.compare import assert_same, norm, sort_key
 from tests.test_ingest import brute_force_rows
 
@@ -49,6 +50,29 @@ def test_pull_matches_landed_reading(spark, sf001, tmp_path, resource):
     assert sorted(map(key, got), key=sort_key) == sorted(map(key, want), key=sort_key)
 
 
+@pytest.mark.parametrize("blocks", [True, False])
+def test_archive_is_not_held_in_memory(spark, tmp_path, blocks):
+    # Made-up answers of 10 KB; every seventh page fails once first.
+    pages = spark.range(1, 1001).selectExpr(
+        "'alerts' AS resource", "0 AS fetch_id", "explode(IF(id % 7 = 1, array(503, 200), array(200))) AS status_code", "id AS page").selectExpr(
+        "*", "page * 2 + IF(status_code = 200, 1, 0) AS response_id", "IF(status_code = 200, repeat(CAST(page AS string), 10000 DIV length(page)), NULL) AS body")
+    root = str(tmp_path / "archive")
+    if blocks:
+        api_jobs.archive_responses(pages, root)
+    else:
+        pages.coalesce(1).write.partitionBy("resource", "fetch_id").json(root)
+    transport = ArchiveTransport(root, 0)
+    tracemalloc.start()
+    statuses = []
+    for page in (1, 2, 99, 100, 750, 1000, 1):
+        statuses.append(transport.get("alerts", {"page": page}).status_code)
+        assert transport.get("alerts", {"page": page}).body.startswith(str(page))
+    assert statuses == [503 if page % 7 == 1 else 200 for page in (1, 2, 99, 100, 750, 1000)] + [200]  # page 1 failed before
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+
+
 def test_push_posts_every_event_in_batches(spark, sf001, tmp_path):
     out = api_jobs.telemetry_http_push(spark, sf001, outbox=str(tmp_path / "outbox"))
     rows = out.collect()
