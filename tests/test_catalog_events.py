@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhealth.operators import inventory as inv
+from feedhealth.operators import lineage
 from feedhealth.plans import catalog, events
 from tests.compare import assert_same, duckdb_rows
 
@@ -71,6 +72,31 @@ def test_lineage_of_a_long_chain_takes_work_like_its_result(spark):
     assert time.monotonic() - start < 60  # joining every pair with every other along the chain takes minutes
 
 
+def test_lineage_across_neighbourhoods_matches_sql(spark, sf001, monkeypatch):
+    monkeypatch.setattr(lineage, "AREA", 40)
+    monkeypatch.setattr(lineage, "SOURCES", 30)
+    assert_same(catalog.inventory_lineage_closure(spark, sf001), sf001, catalog.INVENTORY_LINEAGE_CLOSURE_SQL)
+
+
+def test_circle_across_neighbourhoods(spark, monkeypatch):
+    monkeypatch.setattr(lineage, "AREA", 4)
+    n, t = 12, dt.datetime(2026, 3, 2, 3)
+    rows = [(t, "c", "s", f"t{k}", "TABLE", "o", "f", [f"c.s.t{(k - 1) % n}"]) for k in range(n)]
+    got = {(r.full_name, r.ancestor): r.depth for r in inv.lineage_closure(_inventory(spark, rows)).collect()}
+    assert got == {(f"c.s.t{k}", f"c.s.t{(k - d) % n}"): d for k in range(n) for d in range(1, n + 1)}
+
+
+def test_closure_of_a_wide_lineage_takes_work_like_its_result(spark):
+    # A made-up catalog of 150 layers with 40 tables each; every table reads three of the layer before.
+    wide, deep, t = 40, 150, dt.datetime(2026, 3, 2, 3)
+    rows = [(t, "c", "s", f"t{k}_{i}", "TABLE", "o", "f", [f"c.s.t{k - 1}_{(i + j) % wide}" for j in (0, 1, 7)])
+            for k in range(1, deep) for i in range(wide)]
+    start = time.monotonic()
+    found = inv.lineage_closure(_inventory(spark, rows)).groupBy("depth").count().where("depth > 20").collect()
+    assert {r["depth"]: r["count"] for r in found} == {d: (deep - d) * wide * wide for d in range(21, deep)}
+    assert time.monotonic() - start < 30  # pairs that are joined with pairs take minutes
+
+
 @pytest.mark.parametrize("max_depth", [1, 2, 3, 6])
 def test_lineage_up_to_a_depth(spark, sf001, max_depth):
     inventory = spark.read.parquet(f"{sf001}/inventory.parquet")
