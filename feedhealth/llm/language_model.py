@@ -1,8 +1,8 @@
 """Perplexity of texts under a hierarchical Pitman-Yor language model.
 
 Tokens are the words of a text and one end mark. The context of a token is the
-last of the context words before it: words that texts repeat most, in prose
-mostly function words. Their number grows with the corpus.
+token before it; the first follows the end mark of another text. Every token
+that occurs is a context with a restaurant of its own, however rare.
 The restaurants of all contexts share a parent that knows no context. Each
 table of the parent sends the spelling of its word to restaurants for
 characters: one for every context of up to three characters, again sharing the
@@ -11,9 +11,10 @@ distribution. Words that never occurred get a probability that way.
 
 Seatings are sampled by Gibbs sweeps; in a sweep, all customers of a dish are
 seated anew given the tables of all other dishes. Predictive probabilities are
-averaged over the sweeps after the first. Words and the longest character
-contexts are counted and seated on Spark. All grams count; an alphabet of
-``SYMBOLS`` bounds them to ``SYMBOLS ** ORDER``, however large the corpus.
+averaged over the sweeps after the first. Pairs of context and word, words, and
+the longest character contexts are counted and seated on Spark. All grams count;
+an alphabet of ``SYMBOLS`` bounds them to ``SYMBOLS ** ORDER``, however large the
+corpus. Tables of pairs hold 64-bit fingerprints in place of words.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..session import ship_package
 from ..tables import read_table
@@ -180,203 +183,187 @@ def seat_characters(words: DataFrame, before: Spelling, seed: list[int]) -> Spel
     return model
 
 
-def batch_tokens(texts: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words of the texts, then an end mark for each text; the text of each token, and its context (0: none)."""
-    rows = len(texts)
+def batch_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens of the texts; for every token its place among them, that of its context, and its text."""
     words, owner = batch_words(texts, lower=True)
-    number = pc.fill_null(pc.index_in(words, frequent), -1).to_numpy(zero_copy_only=False) + 1
-    latest = np.concatenate([[-1], np.maximum.accumulate(np.where(number > 0, np.arange(len(words)), -1))]).astype(np.int64)
+    rows = len(texts)
+    coded = pa.concat_arrays([words, pa.array([END] * rows, pa.string())]).dictionary_encode()
+    token = coded.indices.to_numpy().astype(np.int64)
     starts, ends = (np.searchsorted(owner, np.arange(rows), side=s) for s in ("left", "right"))
-    before = np.concatenate([latest[:-1], latest[ends]])
+    before = np.concatenate([np.arange(len(words)), ends]) - 1
     owner = np.concatenate([owner, np.arange(rows)])
-    context = np.where(before >= starts[owner], np.append(number, 0)[before], 0)
-    return pa.concat_arrays([words, pa.array([END] * rows, pa.string())]), owner, context
+    return coded.dictionary, token, np.where(before >= starts[owner], token[before], token[-1]), owner
 
 
-def context_words(docs: DataFrame, text_column: str, contexts: int | None = None) -> pa.Array:
-    """The words that texts repeat most: counted where a word repeats and makes up a fiftieth of its text or more.
+def fingerprints(words: pa.Array) -> np.ndarray:
+    """A 64-bit number for each word."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
 
-    There are sixteen and the sixth root of the number of tokens, unless ``contexts`` is given.
-    """
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def distinct_words(docs: DataFrame, text_column: str) -> DataFrame:
+    """Every ``word`` of the texts, end mark included, and its fingerprint ``key``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, owner = batch_words(batch.column(0), lower=True)
-            coded = words.dictionary_encode()
-            size = max(1, len(coded.dictionary))
-            pairs, n = np.unique(owner.astype(np.int64) * size + coded.indices.to_numpy(), return_counts=True)
-            often = (n > 1) & (50 * n >= np.bincount(owner, minlength=len(batch))[pairs // size])
-            total = np.bincount(pairs[often] % size, n[often]).astype(np.int64)
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([coded.dictionary.take(pa.array(found)), pa.array([END], pa.string())]),
-                pa.array(np.append(total[found], len(words) + len(batch)))], names=["word", "n"])
-
-    number = lambda tokens: contexts or 16 + round(tokens ** (1 / 6))
-    top = (docs.select(text_column).mapInArrow(repeated, "word string, n long").groupBy("word")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(1 + number(1 << 63)).collect())  # all tokens come first
-    return pa.array([r["word"] for r in top[1:1 + number(top[0]["n"])]] if top else [], pa.string())
-
-
-def word_counts(docs: DataFrame, text_column: str, learn: Column, frequent: pa.Array) -> DataFrame:
-    """Every ``word`` of the texts, with the ``contexts`` it was learnt in and its ``customers`` in each."""
+            words = batch_tokens(batch.column(0))[0]
+            yield pa.RecordBatch.from_arrays([words, pa.array(fingerprints(words))], names=["word", "key"])
+
+    return docs.select(text_column).mapInArrow(find, "word string, key long").distinct()
+
+
+def pair_counts(docs: DataFrame, text_column: str, learn: Column) -> DataFrame:
+    """Every ``context`` and ``key`` of a word after it, as fingerprints, and how often it was learnt (``n``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             known = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            words, owner, context = batch_tokens(batch.column(0), frequent)
-            coded = words.dictionary_encode()
-            pairs = coded.indices.to_numpy().astype(np.int64) * (len(frequent) + 1) + context
+            words, token, context, owner = batch_tokens(batch.column(0))
+            keys, pairs = fingerprints(words), context * len(words) + token
             for learnt in (True, False):
                 distinct, n = np.unique(pairs[known[owner] == learnt], return_counts=True)
-                yield pa.RecordBatch.from_arrays([
-                    coded.dictionary.take(pa.array(distinct // (len(frequent) + 1))),
-                    pa.array((distinct % (len(frequent) + 1)).astype(np.int32) if learnt else np.zeros(len(n), np.int32)),
-                    pa.array(n * learnt)], names=["word", "context", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[distinct // len(words)]), pa.array(keys[distinct % len(words)]),
+                                                  pa.array(n * learnt)], names=["context", "key", "n"])
+
+    return (docs.select(F.col(text_column).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+            .mapInArrow(count, "context long, key long, n long").groupBy("context", "key").agg(F.sum("n").alias("n")))
+
 
-    pairs = (docs.select(F.col(text_column).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-             .mapInArrow(count, "word string, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n")))
-    return (pairs.groupBy("word").agg(F.collect_list(F.when(F.col("n") > 0, F.struct("context", "n"))).alias("seen"))
-            .select("word", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("customers")))
+def served(words: DataFrame, spelling: Spelling, arrived: int, laid: int) -> DataFrame:
+    """``words`` with their probability in the parent restaurant (``parent``) and the weight of a new table there."""
+    shared = words.sparkSession.sparkContext.broadcast(spelling)
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            customers, tables = (batch.column(c).to_numpy() for c in ("arrived", "laid"))
+            spelt = np.maximum(np.exp(shared.value.log_probability(batch.column("word"))), 1e-300)
+            opening = (STRENGTH + DISCOUNT * laid) * spelt
+            parent = (customers - DISCOUNT * tables + opening) / (STRENGTH + arrived)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parent), pa.array(opening)],
+                                             names=[*batch.schema.names, "parent", "opening"])
+
+    added = [StructField(c, DoubleType()) for c in ("parent", "opening")]
+    return words.mapInArrow(serve, StructType([*words.schema, *added]))
+
+
+def seated(dishes: DataFrame, customers: str, tables: str, seed: list[int]) -> DataFrame:
+    """``dishes`` with new ``tables`` for their ``customers``, given the weight of a new table (``opening``)."""
+    def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draws = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            found = seat(batch.column(customers).to_numpy(), batch.column("opening").to_numpy(), DISCOUNT, draws)
+            yield batch.set_column(batch.schema.get_field_index(tables), tables, pa.array(found))
+
+    return dishes.mapInArrow(sit, dishes.schema)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``words`` has for each word its count ``n``, its ``contexts`` with its ``mass`` in each, and its
-    probability in the parent restaurant after each sweep (``parents``); ``backing`` is the parent's share by
-    sweep and context."""
+    """``pairs`` has for each ``pair`` of context and word how often it was learnt (``n``), how often the word
+    was (``word_n``), and the probability of the word in the context (``chance``)."""
 
-    words: DataFrame
-    frequent: pa.Array
-    backing: np.ndarray
+    pairs: DataFrame
     tokens: int
     types: int
 
 
-def _lists(offsets: pa.Array, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets, pa.array(values))
-
-
-def fit(docs: DataFrame, text_column: str = "text", learn: Column | None = None, sweeps: int = 3,
-        contexts: int | None = None, seed: int = 7) -> LanguageModel:
+def fit(docs: DataFrame, text_column: str = "text", learn: Column | None = None, sweeps: int = 3, seed: int = 7) -> LanguageModel:
     """Learn from the rows of ``docs`` where ``learn`` holds; words of the other rows are scored by spelling.
 
-    Null and empty texts hold their end mark only. ``contexts`` is the number of
-    context words, by default one that grows with the corpus.
+    Null and empty texts hold their end mark only.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    learn = F.lit(True) if learn is None else learn
-    frequent = context_words(docs.where(learn), text_column, contexts)
-    size = len(frequent) + 1
-    ones = F.transform("customers", lambda n: F.lit(1).cast("long"))
-    state = written(word_counts(docs, text_column, learn, frequent).select(
-        "word", "contexts", "customers", ones.alias("tables"), F.least(F.size("customers"), F.lit(1)).cast("long").alias("laid"),
-        F.transform("customers", lambda n: F.lit(0.0).cast("float")).alias("mass"), F.array().cast("array<double>").alias("parents")),
-        "word_counts")
-    letters = (state.where("laid > 0").select(F.explode(F.split("word", "")).alias("c")).where("c != ''")
+    pairs = written(pair_counts(docs, text_column, F.lit(True) if learn is None else learn), "word_pairs")
+    count = (F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("pairs"))
+    none = F.array().cast("array<double>")
+    # At first, every pair has one table. Pairs learnt once keep it, so only the others are seated.
+    contexts = written(pairs.groupBy("context").agg(*count).withColumn("tables", F.col("pairs")).withColumn("backing", none), "contexts")
+    words = written(distinct_words(docs, text_column).join(pairs.groupBy("key").agg(*count), "key")
+                    .withColumn("arrived", F.col("pairs")).withColumn("laid", F.least("pairs", F.lit(1)).cast("long"))
+                    .withColumn("parents", none), "words")
+    repeated = pairs.where("n > 1").withColumn("tables", F.lit(1).cast("long")).withColumn("all_tables", F.lit(0).cast("long"))
+    backing = (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
+    letters = (words.where("laid > 0").select(F.explode(F.split("word", "")).alias("c")).where("c != ''")
                .groupBy("c").count().orderBy(F.desc("count"), "c").limit(SYMBOLS - 2).collect())
-    alphabet = np.array(sorted(ord(r["c"][0]) for r in letters) or [0], np.uint32)
-    spelling = Spelling(alphabet, [])
-    backing, types = [], 0
+    spelling = Spelling(np.array(sorted(ord(r["c"][0]) for r in letters) or [0], np.uint32), [])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     for sweep in range(sweeps):
-        spelling = seat_characters(state.where("laid > 0"), spelling, [seed, sweep])
-        held, tables = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        for row in (state.select(F.explode(F.arrays_zip("contexts", "customers", "tables")).alias("x")).groupBy("x.contexts")
-                    .agg(F.sum("x.customers").alias("n"), F.sum("x.tables").alias("t")).collect()):
-            held[row["contexts"]], tables[row["contexts"]] = row["n"], row["t"]
-        types, laid = state.agg(F.count_if(F.col("laid") > 0), F.coalesce(F.sum("laid"), F.lit(0))).first()
-        share = (STRENGTH + DISCOUNT * tables) / (STRENGTH + held)
-        counted = bool(sweep) or sweeps == 1
-        if counted:
-            backing.append(share)
-        shared = spark.sparkContext.broadcast((spelling, held, tables, laid))
-
-        def step(batches: Iterator[pa.RecordBatch], last=sweep == sweeps - 1, counted=counted, shared=shared, sweep=sweep):
-            spelling, held, tables, laid = shared.value
-            draws = np.random.default_rng([seed, sweep])
-            for batch in batches:
-                lists = {n: batch.column(n) for n in ("contexts", "customers", "tables", "mass")}
-                context, n, t, mass = (x.flatten().to_numpy() for x in lists.values())
-                sizes = pc.list_value_length(lists["contexts"]).to_numpy()
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                word = np.repeat(np.arange(len(batch)), sizes)
-                own = batch.column("laid").to_numpy()
-                arrived = np.bincount(word, t, minlength=len(batch)).astype(np.int64)
-                opening = (STRENGTH + DISCOUNT * laid) * np.maximum(np.exp(spelling.log_probability(batch.column("word"))), 1e-300)
-                parent = (arrived - DISCOUNT * own + opening) / (STRENGTH + tables.sum())
-                parents = batch.column("parents")
-                if counted:
-                    mass = (mass + (n - DISCOUNT * t) / (STRENGTH + held[context])).astype(np.float32)
-                    before = parents.flatten().to_numpy().reshape(len(batch), -1)
-                    after = np.column_stack([before, parent])
-                    parents = _lists(pa.array((np.arange(len(batch) + 1) * after.shape[1]).astype(np.int32)), after.reshape(-1))
-                if not last:
-                    t = seat(n, (STRENGTH + DISCOUNT * tables[context]) * parent[word], DISCOUNT, draws)
-                    own = seat(np.bincount(word, t, minlength=len(batch)).astype(np.int64), opening, DISCOUNT, draws)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("word"), _lists(offsets, context), _lists(offsets, n), _lists(offsets, t), pa.array(own),
-                     _lists(offsets, mass), parents], names=batch.schema.names)
-
-        state = written(state.mapInArrow(step, state.schema), "seated_words")
-    count = F.aggregate("customers", F.lit(0).cast("long"), lambda a, n: a + n)
-    return LanguageModel(state.select("word", count.alias("n"), "contexts", "mass", "parents"), frequent,
-                         np.array(backing), int(held.sum()), types)
-
-
-def score(docs: DataFrame, model: LanguageModel, text_column: str = "text", common: int = 50_000) -> DataFrame:
+        spelling = seat_characters(words.where("laid > 0"), spelling, [seed, sweep])
+        tokens, types, arrived, laid = words.agg(total("n"), F.count_if(F.col("n") > 0), total("arrived"), total("laid")).first()
+        now = served(words, spelling, arrived, laid)
+        if sweep or sweeps == 1:
+            now = now.withColumn("parents", F.concat("parents", F.array("parent")))
+        if sweep == sweeps - 1:
+            break
+        weighed = (repeated.join(contexts.select("context", (STRENGTH + DISCOUNT * F.col("tables")).alias("weight")), "context")
+                   .join(now.select("key", "parent"), "key")
+                   .select("context", "key", "n", "tables", "all_tables", (F.col("weight") * F.col("parent")).alias("opening")))
+        repeated = written(seated(weighed, "n", "tables", [seed, sweep, 0]).drop("opening")
+                           .withColumn("all_tables", F.col("all_tables") + F.col("tables")), "seated_pairs")
+        more = lambda by, pairs=repeated: pairs.groupBy(by).agg(F.sum(F.col("tables") - 1).alias("more"))
+        opened = F.col("pairs") + F.coalesce("more", F.lit(0))
+        contexts = written(contexts.join(more("context"), "context", "left").withColumn("tables", opened).drop("more")
+                           .withColumn("backing", F.concat("backing", F.array(backing))), "contexts")
+        words = written(seated(now.join(more("key"), "key", "left").withColumn("arrived", opened).drop("more"),
+                               "arrived", "laid", [seed, sweep, 1]).drop("parent", "opening"), "words")
+    if sweeps == 1:
+        contexts, repeated = contexts.withColumn("backing", F.array(backing)), repeated.withColumn("all_tables", F.col("tables"))
+    samples = max(1, sweeps - 1)
+    own = F.col("n") * samples - DISCOUNT * F.col("all_tables")
+    shared = F.aggregate(F.zip_with("backing", "parents", lambda b, p: b * p), F.lit(0.0).cast("double"), lambda a, x: a + x)
+    chances = (pairs.where("n < 2").withColumn("all_tables", F.col("n") * samples)
+               .unionByName(repeated.select("context", "key", "n", "all_tables"))
+               .join(contexts.select("context", F.col("n").alias("held"), "backing"), "context")
+               .select("context", "key", "n", (own / (STRENGTH + F.col("held"))).alias("own"), "backing")
+               .join(now.select("key", F.col("n").alias("word_n"), "parents"), "key")
+               .select(F.col("context").bitwiseXOR(F.shiftleft("key", 1)).bitwiseXOR(F.shiftrightunsigned("key", 63)).alias("pair"),
+                       "n", "word_n", ((F.col("own") + shared) / samples).cast("float").alias("chance")))
+    return LanguageModel(written(chances, "pair_chances"), tokens, types)
+
+
+def score(docs: DataFrame, model: LanguageModel, text_column: str = "text", common: int = 1_000_000) -> DataFrame:
     """``docs`` without the text, with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
-    of an add-0.1 unigram model. The ``common`` most frequent words (of up to
-    40 characters) are broadcast; the others of each text are joined with the
-    table of words. Every word must have been seen by :func:`fit`, to learn
-    from or not.
+    of an add-0.1 unigram model. Pairs of words that make up one in ``common``
+    tokens or more are broadcast; the others of each text are joined with the
+    table of pairs. Every pair must have been seen by :func:`fit`, to learn from
+    or not.
     """
     spark = docs.sparkSession
-    samples, size = model.backing.shape
-    base = F.log10((F.col("n") + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-    top = (model.words.where((F.length("word") <= 40) & (F.col("n") > 0)).orderBy(F.desc("n"), "word").limit(common)
-           .select("word", base.alias("base"), "contexts", "mass", "parents").toArrow().combine_chunks())
-    column = lambda c: top.column(c).combine_chunks() if len(top) else pa.array([], top.schema.field(c).type)
-    parents = column("parents").flatten().to_numpy().reshape(-1, samples)
-    chance = parents @ model.backing
-    chance[np.repeat(np.arange(len(top)), pc.list_value_length(column("contexts")).to_numpy()),
-           column("contexts").flatten().to_numpy()] += column("mass").flatten().to_numpy()
+    values = ((F.col("word_n") > 0).cast("double").alias("known"),
+              F.log10((F.col("word_n") + 0.1) / (model.tokens + 0.1 * (model.types + 1))).alias("base"),
+              F.log10(F.col("chance").cast("double")).alias("model"))
+    top = model.pairs.where(F.col("n") * common >= max(1, model.tokens)).select("pair", *values).toArrow().sort_by("pair")
     shared = spark.sparkContext.broadcast((
-        column("word"), np.append(column("base").to_numpy(), 0.0),
-        np.vstack([np.log10(chance / samples), np.zeros(size)]).astype(np.float32), model.frequent))
+        top.column("pair").to_numpy(), [np.append(top.column(c).to_numpy(), 0.0) for c in ("known", "base", "model")]))
     added = (text_column, "n_tokens", "n_known", "base_score", "score")
     names = {f"kept_{k}": f for k, f in enumerate(f for f in docs.schema if f.name not in added)}
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, base, chance, frequent = shared.value
+        frequent, values = shared.value
         for batch in slices(batches):
             rows = len(batch)
-            words, owner, context = batch_tokens(batch.column("text"), frequent)
-            at = pc.fill_null(pc.index_in(words, known_words), len(known_words)).to_numpy()
-            rest = np.flatnonzero(at == len(known_words))
+            words, token, context, owner = batch_tokens(batch.column("text"))
+            keys = fingerprints(words).view(np.uint64)
+            turned = (keys << np.uint64(1)) ^ (keys >> np.uint64(63))
+            pairs = (keys[context] ^ turned[token]).view(np.int64)
+            at = _place(frequent, pairs)
+            rest = np.flatnonzero(at == len(frequent))
             rest = rest[np.argsort(owner[rest], kind="stable")]
             offsets = pa.array(np.searchsorted(owner[rest], np.arange(rows + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(n) for n in names]
-                + [pa.array(np.bincount(owner, minlength=rows))]
-                + [pa.array(np.bincount(owner, v, minlength=rows)) for v in (at < len(known_words), base[at], chance[at, context])]
-                + [pa.ListArray.from_arrays(offsets, words.take(pa.array(rest))), _lists(offsets, context[rest].astype(np.int32))],
-                names=[*names, "n_tokens", "known", "base", "model", "rest", "rest_context"])
+                [batch.column(n) for n in names] + [pa.array(np.bincount(owner, minlength=rows))]
+                + [pa.array(np.bincount(owner, v[at], minlength=rows)) for v in values]
+                + [pa.ListArray.from_arrays(offsets, pa.array(pairs[rest]))],
+                names=[*names, "n_tokens", "known", "base", "model", "rest"])
 
     kept = "".join(f"{n} {f.dataType.simpleString()}, " for n, f in names.items())
     first = written(docs.select(*[docs[f"`{f.name}`"].alias(n) for n, f in names.items()], docs[text_column].alias("text")).mapInArrow(
-        sums, f"{kept}n_tokens long, known double, base double, model double, rest array<string>, rest_context array<int>")
+        sums, f"{kept}n_tokens long, known double, base double, model double, rest array<long>")
         .withColumn("_row", F.monotonically_increasing_id()), "text_scores")
-    by_context = lambda values: F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("context"))
-    mass = F.coalesce(F.get("mass", F.array_position("contexts", F.col("context")).cast("int") - 1), F.lit(0.0))
-    for k in range(samples):
-        mass = mass + F.get("parents", F.lit(k)) * by_context(model.backing[k])
-    rest = (first.select("_row", F.explode(F.arrays_zip("rest", "rest_context")).alias("x"))
-            .select("_row", F.col("x.rest").alias("word"), F.col("x.rest_context").alias("context")).join(model.words, "word")
-            .groupBy("_row").agg(F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(base).alias("more_base"),
-                                 F.sum(F.log10(mass / samples)).alias("more_model")))
+    rest = (first.select("_row", F.explode("rest").alias("pair")).join(model.pairs, "pair").select("_row", *values)
+            .groupBy("_row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "model")]))
     whole = lambda c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0))
-    return first.drop("rest", "rest_context").join(rest, "_row", "left").select(
+    return first.drop("rest").join(rest, "_row", "left").select(
         *[F.col(n).alias(f.name) for n, f in names.items()], "n_tokens", whole("known").cast("long").alias("n_known"), whole("base").alias("base_score"),
         whole("model").alias("score"))
 

@@ -106,14 +106,30 @@ def test_context_words_are_exact_and_grow_with_the_corpus(spark):
     rng = random.Random(3)
     words = [f"w{k}" for k in range(40)]
     texts = [" ".join(rng.choices(words, [1 / (k + 1) for k in range(40)], k=rng.randrange(80))) for _ in range(400)]
-    counts = collections.Counter()
-    for text in texts:
-        own = collections.Counter(text.split())
-        counts.update({w: n for w, n in own.items() if n > 1 and 50 * n >= own.total()})
-    expected = sorted(counts, key=lambda w: (-counts[w], w))
-    few, many = (language_model.context_words(spark.createDataFrame([(t,) for t in texts[:n]], "text string").repartition(p), "text")
-                 for n, p in ((20, 1), (400, 7)))
-    assert len(few) < len(many) and many.to_pylist() == expected[:len(many)]
+    docs = [spark.createDataFrame([(t,) for t in texts[:n]], "text string").repartition(p) for n, p in ((20, 1), (400, 7))]
+    few, many = ({(r.context, r.key): r.n for r in language_model.pair_counts(d, "text", language_model.F.lit(True)).collect()} for d in docs)
+    tokens = [["\n", *t.split(), "\n"] for t in texts]
+    counts = collections.Counter(pair for own in tokens for pair in zip(own, own[1:], strict=False))
+    keys = dict(zip([*words, "\n"], language_model.fingerprints(pa.array([*words, "\n"])).tolist(), strict=True))
+    assert len(few) < len(many) and many == {(keys[a], keys[b]): n for (a, b), n in counts.items()}
+    assert {a for a, _ in many} == set(keys.values()), "every word is a context"
+
+
+def test_rare_words_are_contexts_and_chances_add_up(spark):
+    rng = random.Random(8)
+    nouns = [f"noun{k}" for k in range(150)]
+    learnt = [" ".join(f"{w} after{w}" for w in rng.sample(nouns, 8)) for _ in range(120)]
+    asked = [f"{a} after{b}" for a in nouns[:3] for b in nouns]
+    docs = spark.createDataFrame([(k, t, k < 120) for k, t in enumerate([*learnt, *asked])], "id long, text string, learn boolean")
+    model = language_model.fit(docs, learn=docs.learn)
+    scores = [{r.id: r for r in language_model.score(docs, model, common=c).collect()} for c in (1, 500)]
+    for k in range(len(learnt) + len(asked)):
+        assert scores[0][k].score == pytest.approx(scores[1][k].score)
+    for a in range(3):
+        after = [scores[0][120 + 150 * a + b].score for b in range(150)]
+        assert max(after) == after[a] and after[a] > 1 + sorted(after)[-2], "the word before tells the next one"
+    chances = model.pairs.agg({"chance": "min"}).first()[0], model.pairs.agg({"chance": "max"}).first()[0]
+    assert 0 < chances[0] < chances[1] < 1
 
 
 def test_every_gram_counts_and_spellings_add_up(spark):
