@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..session import ship_package
 from ..tables import read_table
-from .text import batch_words, slices, written
+from .text import batch_words, discard, slices, written
 
 #: The end of a text, as a word; words proper never hold white space.
 END = "\n"
@@ -44,6 +45,10 @@ ORDER = 4
 #: Parts in which the restaurants of the longest contexts are seated, of ``SYMBOLS ** ORDER / BLOCKS`` grams at most.
 BLOCKS = 32
 DISCOUNT, STRENGTH = 0.6, 1.0
+#: Words that make up one in so many tokens or more are broadcast when pairs look up their words.
+FREQUENT = 2_000_000
+#: Parts of the table of pairs that are shuffled one after another, so that disks never hold the whole shuffle.
+PORTIONS = 4
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -226,6 +231,20 @@ def pair_counts(docs: DataFrame, text_column: str, learn: Column) -> DataFrame:
             .mapInArrow(count, "context long, key long, n long").groupBy("context", "key").agg(F.sum("n").alias("n")))
 
 
+def in_portion(k: int) -> Column:
+    """Whether a ``pair`` belongs to part ``k`` of ``PORTIONS``."""
+    return F.pmod("pair", F.lit(PORTIONS)) == k
+
+
+def looked_up(pairs: DataFrame, contexts: DataFrame, words: DataFrame, tokens: int) -> DataFrame:
+    """``pairs`` with the columns of ``contexts`` (by ``context``; ``held`` is how often it was learnt) and of
+    ``words`` (by ``key``; ``word_n`` likewise). Only pairs with a rare word are shuffled."""
+    common = [F.broadcast(t.where(F.col(c) * FREQUENT >= max(1, tokens))) for t, c in ((contexts, "held"), (words, "word_n"))]
+    found = pairs.join(common[0], "context", "left").join(common[1], "key", "left")
+    rare = F.col("held").isNull() | F.col("word_n").isNull()
+    return found.where(~rare).unionByName(found.where(rare).select(*pairs.columns).join(contexts, "context").join(words, "key"))
+
+
 def served(words: DataFrame, spelling: Spelling, arrived: int, laid: int) -> DataFrame:
     """``words`` with their probability in the parent restaurant (``parent``) and the weight of a new table there."""
     shared = words.sparkSession.sparkContext.broadcast(spelling)
@@ -291,12 +310,16 @@ def fit(docs: DataFrame, text_column: str = "text", learn: Column | None = None,
         now = served(words, spelling, arrived, laid)
         if sweep or sweeps == 1:
             now = now.withColumn("parents", F.concat("parents", F.array("parent")))
+        now = written(now, "served_words")
+        discard(words)
         if sweep == sweeps - 1:
             break
-        weighed = (repeated.join(contexts.select("context", (STRENGTH + DISCOUNT * F.col("tables")).alias("weight")), "context")
-                   .join(now.select("key", "parent"), "key")
-                   .select("context", "key", "n", "tables", "all_tables", (F.col("weight") * F.col("parent")).alias("opening")))
-        repeated = written(seated(weighed, "n", "tables", [seed, sweep, 0]).drop("opening")
+        weighed = looked_up(repeated, contexts.select("context", F.col("n").alias("held"), F.col("tables").alias("laid")),
+                            now.select("key", F.col("n").alias("word_n"), "parent"), tokens)
+        opening = (STRENGTH + DISCOUNT * F.col("laid")) * F.col("parent")
+        before = contexts, now, repeated
+        repeated = written(seated(weighed.select("context", "key", "n", "tables", "all_tables", opening.alias("opening")),
+                                  "n", "tables", [seed, sweep, 0]).drop("opening")
                            .withColumn("all_tables", F.col("all_tables") + F.col("tables")), "seated_pairs")
         more = lambda by, pairs=repeated: pairs.groupBy(by).agg(F.sum(F.col("tables") - 1).alias("more"))
         opened = F.col("pairs") + F.coalesce("more", F.lit(0))
@@ -304,19 +327,21 @@ def fit(docs: DataFrame, text_column: str = "text", learn: Column | None = None,
                            .withColumn("backing", F.concat("backing", F.array(backing))), "contexts")
         words = written(seated(now.join(more("key"), "key", "left").withColumn("arrived", opened).drop("more"),
                                "arrived", "laid", [seed, sweep, 1]).drop("parent", "opening"), "words")
+        discard(*before)
     if sweeps == 1:
         contexts, repeated = contexts.withColumn("backing", F.array(backing)), repeated.withColumn("all_tables", F.col("tables"))
     samples = max(1, sweeps - 1)
     own = F.col("n") * samples - DISCOUNT * F.col("all_tables")
-    shared = F.aggregate(F.zip_with("backing", "parents", lambda b, p: b * p), F.lit(0.0).cast("double"), lambda a, x: a + x)
-    chances = (pairs.where("n < 2").withColumn("all_tables", F.col("n") * samples)
-               .unionByName(repeated.select("context", "key", "n", "all_tables"))
-               .join(contexts.select("context", F.col("n").alias("held"), "backing"), "context")
-               .select("context", "key", "n", (own / (STRENGTH + F.col("held"))).alias("own"), "backing")
-               .join(now.select("key", F.col("n").alias("word_n"), "parents"), "key")
+    shared = sum((F.col("backing")[k] * F.col("parents")[k] for k in range(samples)), F.lit(0.0))
+    tabled = (pairs.where("n < 2").withColumn("all_tables", F.col("n") * samples)
+              .unionByName(repeated.select("context", "key", "n", "all_tables")))
+    chances = (looked_up(tabled, contexts.select("context", F.col("n").alias("held"), "backing"),
+                         now.select("key", F.col("n").alias("word_n"), "parents"), tokens)
                .select(F.col("context").bitwiseXOR(F.shiftleft("key", 1)).bitwiseXOR(F.shiftrightunsigned("key", 63)).alias("pair"),
-                       "n", "word_n", ((F.col("own") + shared) / samples).cast("float").alias("chance")))
-    return LanguageModel(written(chances, "pair_chances"), tokens, types)
+                       "n", "word_n", ((own / (STRENGTH + F.col("held")) + shared) / samples).cast("float").alias("chance")))
+    portions = [written(chances.where(in_portion(k)), "pair_chances") for k in range(PORTIONS)]
+    discard(pairs, contexts, now, repeated)
+    return LanguageModel(reduce(DataFrame.unionByName, portions), tokens, types)
 
 
 def score(docs: DataFrame, model: LanguageModel, text_column: str = "text", common: int = 1_000_000) -> DataFrame:
@@ -337,6 +362,7 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text", comm
         top.column("pair").to_numpy(), [np.append(top.column(c).to_numpy(), 0.0) for c in ("known", "base", "model")]))
     added = (text_column, "n_tokens", "n_known", "base_score", "score")
     names = {f"kept_{k}": f for k, f in enumerate(f for f in docs.schema if f.name not in added)}
+    rests = [f"rest_{k}" for k in range(PORTIONS)]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, values = shared.value
@@ -349,21 +375,24 @@ def score(docs: DataFrame, model: LanguageModel, text_column: str = "text", comm
             at = _place(frequent, pairs)
             rest = np.flatnonzero(at == len(frequent))
             rest = rest[np.argsort(owner[rest], kind="stable")]
-            offsets = pa.array(np.searchsorted(owner[rest], np.arange(rows + 1)).astype(np.int32))
+            parts = [rest[pairs[rest] % PORTIONS == k] for k in range(PORTIONS)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(n) for n in names] + [pa.array(np.bincount(owner, minlength=rows))]
                 + [pa.array(np.bincount(owner, v[at], minlength=rows)) for v in values]
-                + [pa.ListArray.from_arrays(offsets, pa.array(pairs[rest]))],
-                names=[*names, "n_tokens", "known", "base", "model", "rest"])
+                + [pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[part], np.arange(rows + 1)).astype(np.int32)), pa.array(pairs[part]))
+                   for part in parts],
+                names=[*names, "n_tokens", "known", "base", "model", *rests])
 
     kept = "".join(f"{n} {f.dataType.simpleString()}, " for n, f in names.items())
     first = written(docs.select(*[docs[f"`{f.name}`"].alias(n) for n, f in names.items()], docs[text_column].alias("text")).mapInArrow(
-        sums, f"{kept}n_tokens long, known double, base double, model double, rest array<long>")
+        sums, f"{kept}n_tokens long, known double, base double, model double, {', '.join(f'{r} array<long>' for r in rests)}")
         .withColumn("_row", F.monotonically_increasing_id()), "text_scores")
-    rest = (first.select("_row", F.explode("rest").alias("pair")).join(model.pairs, "pair").select("_row", *values)
-            .groupBy("_row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "model")]))
+    met = [written(first.select("_row", F.explode(rest).alias("pair"))
+                   .join(model.pairs.where(in_portion(k)).select("pair", *values).hint("shuffle_hash"), "pair")
+                   .groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "model")]), "rest_scores") for k, rest in enumerate(rests)]
+    rest = reduce(DataFrame.unionByName, met).groupBy("_row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "model")])
     whole = lambda c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0))
-    return first.drop("rest").join(rest, "_row", "left").select(
+    return first.drop(*rests).join(rest, "_row", "left").select(
         *[F.col(n).alias(f.name) for n, f in names.items()], "n_tokens", whole("known").cast("long").alias("n_known"), whole("base").alias("base_score"),
         whole("model").alias("score"))
 

@@ -6,12 +6,14 @@ import os
 import random
 import re
 import time
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from feedhealth.llm import language, language_model, mixing, quality, sentencepiece_codec
+from feedhealth.session import checkpoint_root, local_path
 
 GOOD = "The keeper walked along the shore, counted the boats and wrote the number down. Nobody asked why it mattered.\n"
 MORE = "Later she told the whole story again to her younger brother, who laughed.\n"
@@ -132,6 +134,14 @@ def test_rare_words_are_contexts_and_chances_add_up(spark):
     assert 0 < chances[0] < chances[1] < 1
 
 
+def test_fitting_leaves_only_the_table_of_pairs_on_disk(spark):
+    root = Path(local_path(checkpoint_root(spark))) / "feedhealth"
+    before = set(root.glob("*/*"))
+    model = language_model.fit(spark.createDataFrame(samples(4, 20), SCHEMA))
+    assert {path.parent.name for path in set(root.glob("*/*")) - before} == {"pair_chances"}
+    assert model.pairs.count() > 0
+
+
 def test_every_gram_counts_and_spellings_add_up(spark):
     np = language_model.np
     rng = random.Random(9)
